@@ -34,7 +34,7 @@ def exact_mean(c: Column, digits: int = 2, input_digits: int = 2) -> Column:
 
     Values are read as decimals with ``input_digits`` places (money in cents by default)."""
     dec = decimal_of(c, input_digits)
-    return rounded_ratio(F.sum(dec), F.count(dec), digits)
+    return rounded_ratio(F.sum(dec), F.count(dec), digits, input_digits)
 
 
 def floor_divide(num: Column, den: Column) -> Column:
@@ -46,15 +46,15 @@ def floor_divide(num: Column, den: Column) -> Column:
     return F.when(approx * den > num, approx - F.lit(1)).otherwise(approx)
 
 
-def rounded_ratio(num: Column, den: Column, digits: int) -> Column:
+def rounded_ratio(num: Column, den: Column, digits: int, num_digits: int = 6) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` places, as a double.
 
-    ``den`` is a count. Computed as ``floor((2·|num|·10^d + den) / (2·den))`` units of
-    ``10^-d``, so no intermediate rounding can move a half. NULL when ``den`` is 0 or NULL or
-    ``num`` is NULL."""
+    ``den`` is a count and ``num`` is exact at ``num_digits`` places. Computed as
+    ``floor((2·|num|·10^d + den) / (2·den))`` units of ``10^-d``, so no intermediate rounding
+    can move a half. NULL when ``den`` is 0 or NULL or ``num`` is NULL."""
     scale = 10**digits
     den_dec = den.cast("decimal(20,0)")
-    numerator = F.abs(num).cast("decimal(38,6)") * F.lit(2 * scale) + den_dec
+    numerator = F.abs(num).cast(f"decimal(38,{num_digits})") * F.lit(2 * scale) + den_dec
     units = floor_divide(numerator, den_dec * F.lit(2))
     signed = F.when(num < 0, -units).otherwise(units)
     return F.when(den.isNull() | (den == 0) | num.isNull(), F.lit(None).cast("double")).otherwise(

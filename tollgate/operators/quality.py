@@ -86,9 +86,7 @@ def check_freshness(df: DataFrame, column: str, as_of, warn_after_hours: float =
 
     newest = F.max(F.col(column))
     out = df.agg(newest.alias("max_loaded_at"))
-    age = (F.unix_micros(date_bound(as_of).cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp"))) / F.lit(
-        3_600_000_000.0
-    )
+    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), date_bound(as_of)) / F.lit(3_600_000_000.0)
     out = out.withColumn("age_hours", age.cast("double"))
     status = first_match_label(
         [(F.col("age_hours") > error_after_hours, "error"), (F.col("age_hours") > warn_after_hours, "warn")], "pass"

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tollgate.functions.casts import (
     MONEY_TYPE,
@@ -35,6 +34,7 @@ from tollgate.operators.filters import filter_time_window
 from tollgate.operators.joins import left_join_dimension, lookup_with_default
 from tollgate.operators.unions import union_aligned
 from tollgate.sources.files import read_table
+from tollgate.sources.schemas import columns
 
 # Money columns of a trip, in report order.
 MONEY_COLUMNS = [
@@ -67,7 +67,7 @@ FACT_COLUMNS = [
 ]
 
 # The declared column contract of the trip fact table.
-FACT_CONTRACT = StructType.fromDDL(
+FACT_CONTRACT = columns(
     "trip_id string, vendor_id bigint, service_type string, rate_code_id bigint, pickup_location_id bigint, "
     "pickup_borough string, pickup_zone string, dropoff_location_id bigint, dropoff_borough string, "
     "dropoff_zone string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, store_and_fwd_flag string, "
