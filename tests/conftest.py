@@ -37,9 +37,10 @@ def spark() -> SparkSession:
     yield session
 
 
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return data_dir("sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def small_dir(request) -> str:
+    """The sf0.01 tables, and a small copy with NULLs, repeated rows and repeated keys."""
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="session")

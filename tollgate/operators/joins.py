@@ -24,20 +24,36 @@ def sized_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
     return F.broadcast(lookup) if n <= max_rows else lookup
 
 
-def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, columns: dict[str, str]) -> DataFrame:
+class Lookup:
+    """A lookup table whose size has been checked once: ``frame`` carries a broadcast hint when
+    the lookup is within the bound, and is a plain frame (shuffle join) otherwise. Reusing one
+    ``Lookup`` for several joins (a dimension in several roles) checks it once."""
+
+    def __init__(self, frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
+        self.frame = sized_broadcast(frame, max_rows)
+
+
+def _dimension_side(dim: DataFrame | Lookup, dim_key: str, columns: dict[str, str]) -> DataFrame:
+    lookup = dim if isinstance(dim, Lookup) else Lookup(dim)
+    return lookup.frame.select(F.col(dim_key).alias("__dim_key"), *[F.col(k).alias(v) for k, v in columns.items()])
+
+
+def left_join_dimension(fact: DataFrame, dim: DataFrame | Lookup, fact_key: str, dim_key: str,
+                        columns: dict[str, str]) -> DataFrame:
     """Attach ``columns`` (dimension column → output name) to every fact row; unmatched facts
     keep NULLs. The dimension key must be unique."""
-    d = sized_broadcast(dim.select(F.col(dim_key).alias("__dim_key"), *[F.col(k).alias(v) for k, v in columns.items()]))
+    d = _dimension_side(dim, dim_key, columns)
     return fact.join(d, F.col(fact_key) == F.col("__dim_key"), "left").drop("__dim_key")
 
 
-def inner_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, columns: dict[str, str]) -> DataFrame:
+def inner_join_dimension(fact: DataFrame, dim: DataFrame | Lookup, fact_key: str, dim_key: str,
+                         columns: dict[str, str]) -> DataFrame:
     """As :func:`left_join_dimension`, dropping facts without a dimension row."""
-    d = sized_broadcast(dim.select(F.col(dim_key).alias("__dim_key"), *[F.col(k).alias(v) for k, v in columns.items()]))
+    d = _dimension_side(dim, dim_key, columns)
     return fact.join(d, F.col(fact_key) == F.col("__dim_key"), "inner").drop("__dim_key")
 
 
-def lookup_with_default(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, label_column: str,
+def lookup_with_default(fact: DataFrame, dim: DataFrame | Lookup, fact_key: str, dim_key: str, label_column: str,
                         output: str, null_key: int = 0, default_label: str = "Unknown") -> DataFrame:
     """Replace a NULL key by ``null_key`` and attach the dimension's label, ``default_label``
     when no dimension row matches."""

@@ -16,7 +16,7 @@ from tollgate.functions.fingerprints import fingerprint_bytes, fingerprint_hex,
 from tollgate.functions.temporal import date_bound, month_label_from_filename, service_from_filename
 from tollgate.operators.aggregates import approx_quantiles
 from tollgate.operators.filters import filter_between, filter_time_window
-from tollgate.operators.joins import inner_join_dimension, left_join_dimension
+from tollgate.operators.joins import Lookup, inner_join_dimension, left_join_dimension
 from tollgate.operators.ordering import top_k
 from tollgate.operators.quality import check_freshness
 from tollgate.session import use_wall_clock_time
@@ -85,11 +85,12 @@ def largest_tip_dropoff(spark: SparkSession, tables_dir: str, pickup_zone: str |
     an unknown zone at either end are dropped; ties go to the smaller zone name."""
     green = _tables(spark, tables_dir, "green_trips")
     zones = _tables(spark, tables_dir, "taxi_zones")
+    zone_lookup = Lookup(zones)
     trips = filter_time_window(green, "lpep_pickup_datetime", start, end).withColumns({
         "__pu": F.col("PULocationID").try_cast("bigint"), "__do": F.col("DOLocationID").try_cast("bigint"),
     })
-    trips = inner_join_dimension(trips, zones, "__pu", "LocationID", {"Zone": "__pickup_zone"})
-    trips = inner_join_dimension(trips, zones, "__do", "LocationID", {"Zone": "dropoff_zone"})
+    trips = inner_join_dimension(trips, zone_lookup, "__pu", "LocationID", {"Zone": "__pickup_zone"})
+    trips = inner_join_dimension(trips, zone_lookup, "__do", "LocationID", {"Zone": "dropoff_zone"})
     wanted = F.lit(pickup_zone) if pickup_zone is not None else zones.where(
         F.col("LocationID") == F.lit(pickup_zone_id)).select("Zone").scalar()
     per_zone = trips.where(F.col("__pickup_zone") == wanted).groupBy("dropoff_zone").agg(F.max("tip_amount").alias("max_tip"))

@@ -31,7 +31,7 @@ from tollgate.functions.labels import code_to_label
 from tollgate.functions.temporal import duration_minutes, month_start
 from tollgate.operators.dedup import dedupe_keep_first
 from tollgate.operators.filters import filter_time_window
-from tollgate.operators.joins import left_join_dimension, lookup_with_default
+from tollgate.operators.joins import Lookup, left_join_dimension, lookup_with_default
 from tollgate.operators.unions import union_aligned
 from tollgate.sources.files import read_table
 from tollgate.sources.schemas import columns
@@ -181,9 +181,10 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
     )
 
 
-def trip_facts(cleaned: DataFrame, zone_dim: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def trip_facts(cleaned: DataFrame, zone_dim: DataFrame | Lookup, carry: Sequence[str] = ()) -> DataFrame:
     """Cleaned trips with borough and zone at both ends (NULL when the id has no zone) and the
-    duration in whole minutes crossed."""
+    duration in whole minutes crossed. The zone lookup's size is checked once for both roles."""
+    zone_dim = zone_dim if isinstance(zone_dim, Lookup) else Lookup(zone_dim)
     with_zones = left_join_dimension(cleaned, zone_dim, "pickup_location_id", "location_id",
                                      {"borough": "pickup_borough", "zone": "pickup_zone"})
     with_zones = left_join_dimension(with_zones, zone_dim, "dropoff_location_id", "location_id",

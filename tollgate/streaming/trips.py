@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.fingerprints import surrogate_key
 from tollgate.functions.temporal import month_start
-from tollgate.operators.joins import lookup_with_default
+from tollgate.operators.joins import Lookup, lookup_with_default
 from tollgate.plans.trips import (
     CLEANED_COLUMNS,
     DEDUP_KEY,
@@ -58,14 +58,14 @@ def best_trip_per_key(unioned: DataFrame) -> DataFrame:
     return best.select(*DEDUP_KEY, *[F.col(f"__best.{c}").alias(c) for c in ["dropoff_datetime", *rest]])
 
 
-def _cleaned(changed: DataFrame, payment_types: DataFrame) -> DataFrame:
+def _cleaned(changed: DataFrame, payment_types: Lookup) -> DataFrame:
     keyed = changed.withColumn("trip_id", surrogate_key([F.col(k) for k in DEDUP_KEY]))
     described = lookup_with_default(keyed, payment_types, "payment_type", "payment_type", "description",
                                     "payment_type_description")
     return described.select(*CLEANED_COLUMNS).withColumn(PARTITION, month_start(F.col("pickup_datetime")))
 
 
-def _refresh_revenue(spark: SparkSession, trips_path: str, revenue_path: str, months: DataFrame, zones: DataFrame) -> None:
+def _refresh_revenue(spark: SparkSession, trips_path: str, revenue_path: str, months: DataFrame, zones: Lookup) -> None:
     """Recompute the revenue rows of the months the micro-batch touched from the stored trips,
     and replace those months in the revenue table."""
     touched = [r[0] for r in months.distinct().collect()]
@@ -83,13 +83,14 @@ def dedup_trip_stream(spark: SparkSession, green_dir: str, yellow_dir: str, paym
     """Deduplicate trips from the files that arrived since the last run, then stop. With
     ``zones`` and ``revenue_path`` the monthly zone revenue is maintained as well. Returns the
     deduplicated trip table."""
-    zone_dim = zone_dimension(zones) if zones is not None else None
+    zone_dim = Lookup(zone_dimension(zones)) if zones is not None else None
+    payment_lookup = Lookup(payment_types)
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         # Store the micro-batch once: the merge reads it several times, and a stored copy does
         # not re-run the stateful aggregate.
         staged_path = fresh_location(spark, "dedup-batch")
-        _cleaned(changed, payment_types).write.parquet(staged_path)
+        _cleaned(changed, payment_lookup).write.parquet(staged_path)
         cleaned = spark.read.parquet(staged_path)
         incremental_upsert(spark, trips_path, cleaned, "trip_id", PARTITION)
         if zone_dim is not None and revenue_path is not None:
