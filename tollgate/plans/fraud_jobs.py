@@ -3,6 +3,8 @@ returns the job's result as a DataFrame."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tollgate.sources.files import csv_scan_inferred, read_table
 from tollgate.tables.locations import fresh_location
 from tollgate.tables.writers import materialize, parquet_overwrite, truncate_load
 
+log = logging.getLogger(__name__)
+
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_wall_clock_time(spark)
@@ -138,6 +142,7 @@ def run_fraud_batch(spark: SparkSession, ingested_path: str) -> tuple[DataFrame,
     use_wall_clock_time(spark)
     raw_path = fresh_location(spark, "raw_transactions")
     loaded = truncate_load(spark, ingested_path, raw_path)
+    log.info("reloaded raw transactions: %d rows", loaded.first()["row_count"])
     raw = spark.read.parquet(raw_path)
     staged = materialize(fraud.staged_transactions(raw), "stg_transactions")
     facts = materialize(fraud.transaction_facts(staged), "fct_transactions", "table", fresh_location(spark, "fct_transactions"))
@@ -150,4 +155,6 @@ def run_fraud_batch(spark: SparkSession, ingested_path: str) -> tuple[DataFrame,
     report = quality_report({"stg_transactions": staged}, fraud.staged_transaction_checks_list())
     stored["loaded_rows"] = loaded
     stored["test_report"] = materialize(report, "fraud_test_report", "table", fresh_location(spark, "fraud_test_report"))
+    for r in stored["test_report"].collect():
+        log.info("test %s(%s): %s, %d failures", r["test"], r["column_name"], r["status"], r["failures"])
     return facts, stored

@@ -19,13 +19,21 @@ from pyspark.sql import functions as F
 from tollgate.functions.temporal import calendar_date, month_label_from_filename, month_start
 from tollgate.plans.adhoc import binary_fingerprint, hex_fingerprint
 from tollgate.session import use_wall_clock_time
-from tollgate.sources.files import month_range, parquet_external_table, read_table, table_path
-from tollgate.sources.schemas import columns
-from tollgate.tables.locations import fresh_location
+from tollgate.sources.files import (
+    csv_scan_by_name,
+    month_range,
+    parquet_external_table,
+    parquet_scan,
+    read_table,
+    table_path,
+)
+from tollgate.sources.schemas import YELLOW_FILE_TYPES, columns
+from tollgate.tables.locations import fresh_location, single_writer
 from tollgate.tables.merge import earliest_file_rows, merge_insert_only
 from tollgate.tables.writers import (
     create_table_as,
     create_table_if_absent,
+    jdbc_batch_write,
     partitioned_clustered_write,
     read_stored,
     staging_reload,
@@ -155,11 +163,12 @@ def scheduled_month_load(spark: SparkSession, tables_dir: str, trigger_date="202
     wanted = f"yellow_tripdata_{label}.csv"
     raw = read_table(spark, tables_dir, "yellow_trips")
     table = MergedTripTable(spark, target_path or fresh_location(spark, "yellow_merged"), "yellow")
-    if target_path is None:
-        for name in monthly_filenames(raw):
-            if name < wanted:
-                table.load_file(file_rows(raw, name))
-    table.load_file(file_rows(raw, wanted))
+    with single_writer(spark, table.path):
+        if target_path is None:
+            for name in monthly_filenames(raw):
+                if name < wanted:
+                    table.load_file(file_rows(raw, name))
+        table.load_file(file_rows(raw, wanted))
     return table.table()
 
 
@@ -264,3 +273,23 @@ def yellow_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filename_month_at_most(month: int, year: int = 2024) -> Column:
     y, m = month_label_from_filename(F.col("filename"))
     return (y < year) | ((y == year) & (m <= month))
+
+
+def green_parquet_db_load(spark: SparkSession, parquet_path: str, zones: DataFrame, url: str,
+                          trip_table: str = "green_taxi_data", zone_table: str = "zones",
+                          batch_size: int = 100_000, properties: dict[str, str] | None = None) -> None:
+    """Read a green monthly Parquet file, make its two time columns timestamps, and recreate the
+    database trip table and zone table from them, filled in batches. Needs a reachable
+    relational database at ``url``."""
+    trips = parquet_scan(spark, parquet_path, ["lpep_pickup_datetime", "lpep_dropoff_datetime"])
+    jdbc_batch_write(trips, url, trip_table, batch_size, properties)
+    jdbc_batch_write(zones, url, zone_table, batch_size, properties)
+
+
+def yellow_file_db_load(spark: SparkSession, csv_path: str, url: str, table: str = "yellow_taxi_data",
+                        batch_size: int = 100_000, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read one yellow monthly CSV with column types declared by name and recreate the database
+    table from them, appending in batches of ``batch_size`` rows. Returns the typed rows."""
+    rows = csv_scan_by_name(spark, csv_path, YELLOW_FILE_TYPES)
+    jdbc_batch_write(rows, url, table, batch_size, properties)
+    return rows

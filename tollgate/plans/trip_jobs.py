@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tollgate.session import use_wall_clock_time
 from tollgate.tables.locations import fresh_location
 from tollgate.tables.writers import materialize
 
+log = logging.getLogger(__name__)
+
 
 def _warehouse(spark: SparkSession, tables_dir: str) -> TripWarehouse:
     use_wall_clock_time(spark)
@@ -159,7 +163,10 @@ def trip_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     tests do not remove published tables."""
     tables = build_trip_warehouse(spark, tables_dir)
     report = quality_report(tables, trip_warehouse_checks(tables))
-    materialize(report, "trip_quality_report", "table", fresh_location(spark, "trip_quality_report"))
+    stored = materialize(report, "trip_quality_report", "table", fresh_location(spark, "trip_quality_report"))
+    for r in stored.collect():
+        log.info("test %s %s(%s): %s, %d failures", r["table_name"], r["test"], r["column_name"], r["status"],
+                 r["failures"])
     return tables["fct_monthly_zone_revenue"]
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,26 @@ def work_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one table or checkpoint of one run."""
     return f"{work_root(spark)}/tollgate/{name}/{uuid.uuid4().hex}"
+
+
+class TargetBusy(RuntimeError):
+    """Another run is writing the same target."""
+
+
+@contextmanager
+def single_writer(spark: SparkSession, target_path: str):
+    """Hold an exclusive lock on ``target_path`` for the duration of a run.
+
+    The lock is a marker file created with the file system's create-if-absent, which fails when
+    another run holds it; the marker is removed when the run ends, successful or not."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{target_path.rstrip('/')}.lock")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        fs.create(marker, False).close()
+    except Exception as exc:  # the file system reports an existing marker as an error
+        raise TargetBusy(f"another run is writing {target_path}") from exc
+    try:
+        yield
+    finally:
+        fs.delete(marker, False)
