@@ -6,7 +6,19 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_matches_sql
-from tollgate.plans import adhoc, adhoc_sql, fraud_jobs, fraud_sql, product_sql, products, trip_jobs, trip_sql
+from tollgate.plans import (
+    adhoc,
+    adhoc_sql,
+    facts_incremental,
+    fraud_jobs,
+    fraud_sql,
+    load_sql,
+    loads,
+    product_sql,
+    products,
+    trip_jobs,
+    trip_sql,
+)
 
 CASES = [
     (trip_jobs.staged_green_trips, trip_sql.STAGED_GREEN_TRIPS),
@@ -62,3 +74,24 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql_twin(spark, duck, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), duck, sql)
+
+
+LOAD_CASES = [
+    (loads.yellow_monthly_merge_load, load_sql.YELLOW_MONTHLY_MERGE_LOAD),
+    (loads.trip_monthly_backfill, load_sql.YELLOW_MONTHLY_MERGE_LOAD),
+    (loads.scheduled_month_load, load_sql.SCHEDULED_MONTH_LOAD),
+    (loads.green_monthly_merge_load, load_sql.GREEN_MONTHLY_MERGE_LOAD),
+    (loads.raw_trip_table_reload, load_sql.RAW_TRIP_TABLE_RELOAD),
+    (loads.fhv_yearly_append, load_sql.FHV_YEARLY_APPEND),
+    (loads.lookup_tables_load, load_sql.LOOKUP_TABLES_LOAD),
+    (loads.yellow_warehouse_tables, load_sql.YELLOW_WAREHOUSE_TABLES),
+    (facts_incremental.trip_facts_incremental, trip_sql.TRIP_FACTS_INCREMENTAL),
+    (facts_incremental.trip_facts_new_columns, trip_sql.TRIP_FACTS_NEW_COLUMNS),
+    (facts_incremental.trip_facts_monthly_replay, trip_sql.TRIP_FACTS_MONTHLY_REPLAY),
+    (trip_jobs.trip_quality_report, trip_sql.TRIP_QUALITY_REPORT),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOAD_CASES, ids=[c[0].__name__ for c in LOAD_CASES])
+def test_load_matches_sql_twin(spark, duck, small_dir, job, sql):
+    assert_matches_sql(job(spark, small_dir), duck, sql)

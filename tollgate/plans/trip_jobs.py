@@ -15,6 +15,7 @@ from tollgate.plans.trips import (
     SERVICE_TYPES,
     TripWarehouse,
     monthly_zone_revenue,
+    trip_facts,
     vendor_dimension,
 )
 from tollgate.session import use_wall_clock_time
@@ -63,7 +64,7 @@ def build_trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the trip fact table, refuse it when its columns break the declared contract, write
     it and return the stored table."""
     facts = enforce_contract(_warehouse(spark, tables_dir).facts(), FACT_CONTRACT)
-    return materialize(facts, "fct_trips", "table", fresh_location(spark, "fct_trips"))
+    return materialize(facts, "trip_facts", "table", fresh_location(spark, "trip_facts"))
 
 
 def vendor_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,20 +116,20 @@ def unmatched_trip_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_warehouse_checks(tables: dict[str, DataFrame]) -> list[Check]:
     """The declared data tests of the trip warehouse tables (29 tests)."""
     checks: list[Check] = []
-    for t in ("trips_cleaned", "fct_trips"):
+    for t in ("trips_cleaned", "trip_facts"):
         checks.append(Check(t, "unique", ["trip_id"]))
         for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"):
             checks.append(Check(t, "not_null", [c]))
         checks.append(Check(t, "accepted_values", ["service_type"], SERVICE_TYPES))
     for c in ("pickup_location_id", "dropoff_location_id"):
-        checks.append(Check("fct_trips", "relationships", [c], parent=tables["dim_zones"], parent_key="location_id"))
-    for t, k in (("dim_zones", "location_id"), ("dim_vendors", "vendor_id"), ("payment_types", "payment_type")):
+        checks.append(Check("trip_facts", "relationships", [c], parent=tables["zone_dimension"], parent_key="location_id"))
+    for t, k in (("zone_dimension", "location_id"), ("vendor_dimension", "vendor_id"), ("payment_types", "payment_type")):
         checks.append(Check(t, "unique", [k]))
         checks.append(Check(t, "not_null", [k]))
     for c in ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips"):
-        checks.append(Check("fct_monthly_zone_revenue", "not_null", [c]))
-    checks.append(Check("fct_monthly_zone_revenue", "accepted_values", ["service_type"], SERVICE_TYPES))
-    checks.append(Check("fct_monthly_zone_revenue", "unique_combination", ["pickup_zone", "revenue_month", "service_type"]))
+        checks.append(Check("monthly_zone_revenue", "not_null", [c]))
+    checks.append(Check("monthly_zone_revenue", "accepted_values", ["service_type"], SERVICE_TYPES))
+    checks.append(Check("monthly_zone_revenue", "unique_combination", ["pickup_zone", "revenue_month", "service_type"]))
     return checks
 
 
@@ -139,21 +140,19 @@ def build_trip_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, Data
     (under their column contract) and the revenue report are written as tables, each computed
     from the stored table before it."""
     wh = _warehouse(spark, tables_dir)
-    materialize(wh.staged_green(), "stg_green_tripdata")
-    materialize(wh.staged_yellow(), "stg_yellow_tripdata")
-    materialize(wh.unioned(), "int_trips_unioned")
+    materialize(wh.staged_green(), "staged_green_trips")
+    materialize(wh.staged_yellow(), "staged_yellow_trips")
+    materialize(wh.unioned(), "trips_unioned")
     cleaned = materialize(wh.cleaned(), "trips_cleaned", "table", fresh_location(spark, "trips_cleaned"))
-    zones = materialize(wh.zones(), "dim_zones", "table", fresh_location(spark, "dim_zones"))
-    from tollgate.plans.trips import trip_facts
-
+    zones = materialize(wh.zones(), "zone_dimension", "table", fresh_location(spark, "zone_dimension"))
     facts = enforce_contract(trip_facts(cleaned, zones), FACT_CONTRACT)
-    facts = materialize(facts, "fct_trips", "table", fresh_location(spark, "fct_trips"))
-    vendors = materialize(vendor_dimension(facts), "dim_vendors", "table", fresh_location(spark, "dim_vendors"))
-    revenue = materialize(monthly_zone_revenue(facts), "fct_monthly_zone_revenue", "table",
-                          fresh_location(spark, "fct_monthly_zone_revenue"))
+    facts = materialize(facts, "trip_facts", "table", fresh_location(spark, "trip_facts"))
+    vendors = materialize(vendor_dimension(facts), "vendor_dimension", "table", fresh_location(spark, "vendor_dimension"))
+    revenue = materialize(monthly_zone_revenue(facts), "monthly_zone_revenue", "table",
+                          fresh_location(spark, "monthly_zone_revenue"))
     return {
-        "trips_cleaned": cleaned, "dim_zones": zones, "fct_trips": facts, "dim_vendors": vendors,
-        "fct_monthly_zone_revenue": revenue, "payment_types": wh.raw("payment_types"),
+        "trips_cleaned": cleaned, "zone_dimension": zones, "trip_facts": facts, "vendor_dimension": vendors,
+        "monthly_zone_revenue": revenue, "payment_types": wh.raw("payment_types"),
     }
 
 
@@ -167,7 +166,7 @@ def trip_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     for r in stored.collect():
         log.info("test %s %s(%s): %s, %d failures", r["table_name"], r["test"], r["column_name"], r["status"],
                  r["failures"])
-    return tables["fct_monthly_zone_revenue"]
+    return tables["monthly_zone_revenue"]
 
 
 def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,24 +18,44 @@ def _dec(c: str) -> str:
     return f"CAST({c} AS DECIMAL(38,9))"
 
 
-STAGED_GREEN_TRIPS = f"""
+def _file_filter(last_month: int | None) -> str:
+    """Rows of the files whose month (from the file name) is at most ``last_month`` of 2024."""
+    if last_month is None:
+        return "TRUE"
+    ym = ("CAST(regexp_extract(filename, '_(\\d{4})-(\\d{2})', 1) AS INTEGER) * 100 + "
+          "CAST(regexp_extract(filename, '_(\\d{4})-(\\d{2})', 2) AS INTEGER)")
+    return f"{ym} <= {202400 + last_month}"
+
+
+def _carried(carry) -> str:
+    return "".join(f", {_dec(c)} AS {c}" for c in carry)
+
+
+def staged_green_sql(last_month: int | None = None, carry=()) -> str:
+    return f"""
 SELECT CAST(VendorID AS BIGINT) AS vendor_id, {_whole('RatecodeID')} AS rate_code_id,
        CAST(PULocationID AS BIGINT) AS pickup_location_id, CAST(DOLocationID AS BIGINT) AS dropoff_location_id,
        lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
        store_and_fwd_flag, passenger_count, {_dec('trip_distance')} AS trip_distance, {_whole('trip_type')} AS trip_type,
-       {', '.join(f'{_dec(m)} AS {m}' for m in MONEY)}, {_whole('payment_type')} AS payment_type
-FROM green_trips WHERE VendorID IS NOT NULL
+       {', '.join(f'{_dec(m)} AS {m}' for m in MONEY)}, {_whole('payment_type')} AS payment_type{_carried(carry)}
+FROM green_trips WHERE VendorID IS NOT NULL AND {_file_filter(last_month)}
 """
 
-STAGED_YELLOW_TRIPS = f"""
+
+def staged_yellow_sql(last_month: int | None = None, carry=()) -> str:
+    return f"""
 SELECT CAST(VendorID AS BIGINT) AS vendor_id, CAST(RatecodeID AS BIGINT) AS rate_code_id,
        CAST(PULocationID AS BIGINT) AS pickup_location_id, CAST(DOLocationID AS BIGINT) AS dropoff_location_id,
        tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
        store_and_fwd_flag, passenger_count, {_dec('trip_distance')} AS trip_distance,
-       {', '.join(f'{_dec(m)} AS {m}' for m in MONEY if m != 'ehail_fee')}, payment_type
-FROM yellow_trips WHERE VendorID IS NOT NULL
+       {', '.join(f'{_dec(m)} AS {m}' for m in MONEY if m != 'ehail_fee')}, payment_type{_carried(carry)}
+FROM yellow_trips WHERE VendorID IS NOT NULL AND {_file_filter(last_month)}
 """
 
+
+STAGED_GREEN_TRIPS = staged_green_sql()
+STAGED_YELLOW_TRIPS = staged_yellow_sql()
+
 STAGED_FHV_TRIPS = """
 SELECT dispatching_base_num, CAST(round(PUlocationID) AS BIGINT) AS pickup_location_id,
        CAST(round(DOlocationID) AS BIGINT) AS dropoff_location_id,
@@ -49,52 +69,68 @@ FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
 _UNION_COLS = ("vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime, dropoff_datetime, "
                "store_and_fwd_flag, passenger_count, trip_distance")
 
-TRIPS_UNIONED = f"""
-SELECT {_UNION_COLS}, trip_type, {', '.join(MONEY)}, payment_type, 'Green' AS service_type
-FROM ({STAGED_GREEN_TRIPS}) g
+def trips_unioned_sql(last_month: int | None = None, carry=()) -> str:
+    extra = "".join(f", {c}" for c in carry)
+    return f"""
+SELECT {_UNION_COLS}, trip_type, {', '.join(MONEY)}, payment_type, 'Green' AS service_type{extra}
+FROM ({staged_green_sql(last_month, carry)}) g
 UNION ALL
 SELECT {_UNION_COLS}, CAST(1 AS BIGINT) AS trip_type,
        {', '.join(m if m != 'ehail_fee' else 'CAST(0 AS DECIMAL(38,9)) AS ehail_fee' for m in MONEY)},
-       payment_type, 'Yellow' AS service_type
-FROM ({STAGED_YELLOW_TRIPS}) y
+       payment_type, 'Yellow' AS service_type{extra}
+FROM ({staged_yellow_sql(last_month, carry)}) y
 """
 
-_TIE_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in [
-    "dropoff_datetime", "rate_code_id", "dropoff_location_id", "store_and_fwd_flag", "passenger_count",
-    "trip_distance", "trip_type", *MONEY, "payment_type"])
+
+TRIPS_UNIONED = trips_unioned_sql()
+
+_TIE_COLUMNS = ["dropoff_datetime", "rate_code_id", "dropoff_location_id", "store_and_fwd_flag", "passenger_count",
+                "trip_distance", "trip_type", *MONEY, "payment_type"]
 
 _KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 
-TRIPS_CLEANED = f"""
+
+def trips_cleaned_sql(last_month: int | None = None, carry=()) -> str:
+    tie_order = ", ".join(f"{c} ASC NULLS FIRST" for c in [*_TIE_COLUMNS, *carry])
+    extra = "".join(f", d.{c}" for c in carry)
+    return f"""
 SELECT md5(concat_ws('-', {', '.join(f"coalesce(CAST(d.{k} AS VARCHAR), '__null__')" for k in _KEY)})) AS trip_id,
        d.vendor_id, d.service_type, d.rate_code_id, d.pickup_location_id, d.dropoff_location_id, d.pickup_datetime,
        d.dropoff_datetime, d.store_and_fwd_flag, d.passenger_count, d.trip_distance, d.trip_type,
        {', '.join('d.' + m for m in MONEY)}, coalesce(d.payment_type, 0) AS payment_type,
-       coalesce(p.description, 'Unknown') AS payment_type_description
+       coalesce(p.description, 'Unknown') AS payment_type_description{extra}
 FROM (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY {', '.join(_KEY)} ORDER BY {_TIE_ORDER}) AS rn
-    FROM ({TRIPS_UNIONED}) u
+    SELECT *, row_number() OVER (PARTITION BY {', '.join(_KEY)} ORDER BY {tie_order}) AS rn
+    FROM ({trips_unioned_sql(last_month, carry)}) u
   ) WHERE rn = 1
 ) d LEFT JOIN payment_types p ON coalesce(d.payment_type, 0) = p.payment_type
 """
 
+
+TRIPS_CLEANED = trips_cleaned_sql()
+
 ZONE_DIMENSION = """
 SELECT CAST(LocationID AS BIGINT) AS location_id, Borough AS borough, Zone AS zone, service_zone FROM taxi_zones
 """
 
-TRIP_FACTS = f"""
+def trip_facts_sql(last_month: int | None = None, carry=()) -> str:
+    extra = "".join(f", c.{c}" for c in carry)
+    return f"""
 SELECT c.trip_id, c.vendor_id, c.service_type, c.rate_code_id, c.pickup_location_id,
        pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, c.dropoff_location_id,
        dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, c.pickup_datetime, c.dropoff_datetime,
        c.store_and_fwd_flag, c.passenger_count, c.trip_distance, c.trip_type,
        date_diff('minute', date_trunc('minute', c.pickup_datetime), date_trunc('minute', c.dropoff_datetime)) AS trip_duration_minutes,
-       {', '.join('c.' + m for m in MONEY)}, c.payment_type, c.payment_type_description
-FROM ({TRIPS_CLEANED}) c
+       {', '.join('c.' + m for m in MONEY)}, c.payment_type, c.payment_type_description{extra}
+FROM ({trips_cleaned_sql(last_month, carry)}) c
 LEFT JOIN taxi_zones pz ON c.pickup_location_id = pz.LocationID
 LEFT JOIN taxi_zones dz ON c.dropoff_location_id = dz.LocationID
 """
 
+
+TRIP_FACTS = trip_facts_sql()
+
 VENDOR_DIMENSION = f"""
 SELECT vendor_id, CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
                    WHEN 4 THEN 'Unknown/Other' END AS vendor_name
@@ -137,3 +173,71 @@ SELECT role, location_id, count(*) AS trips FROM used
 WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
 GROUP BY 1, 2
 """
+
+
+def _incremental(target: str, increment: str) -> str:
+    """The target after merging the increment's trips picked up strictly after the target's
+    latest pickup (all of them when the target is empty), matching trip_ids replaced."""
+    return f"""
+WITH t AS ({target}), a AS ({increment}),
+b AS (SELECT * FROM a WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM t)
+                        OR (SELECT max(pickup_datetime) FROM t) IS NULL)
+SELECT * FROM t WHERE trip_id NOT IN (SELECT trip_id FROM b)
+UNION ALL BY NAME
+SELECT * FROM b
+"""
+
+
+TRIP_FACTS_INCREMENTAL = _incremental(trip_facts_sql(3), TRIP_FACTS)
+
+TRIP_FACTS_NEW_COLUMNS = _incremental(trip_facts_sql(3), trip_facts_sql(None, ["congestion_surcharge"]))
+
+
+def _replay(passes: int) -> str:
+    table = f"SELECT *, CAST(1 AS INTEGER) AS loaded_in_pass FROM ({trip_facts_sql(1)}) p1"
+    for m in range(2, passes + 1):
+        increment = f"SELECT *, CAST({m} AS INTEGER) AS loaded_in_pass FROM ({trip_facts_sql(m)}) p{m}"
+        table = _incremental(table, increment)
+    return table
+
+
+TRIP_FACTS_MONTHLY_REPLAY = _replay(6)
+
+
+def _check(table: str, test: str, column: str, failures_sql: str) -> str:
+    return f"SELECT '{table}' AS table_name, '{test}' AS test, '{column}' AS column_name, ({failures_sql}) AS failures"
+
+
+def _quality_rows() -> list[str]:
+    rows = []
+    for t in ("trips_cleaned", "trip_facts"):
+        rows.append(_check(t, "unique", "trip_id",
+                           f"SELECT count(*) FROM (SELECT trip_id FROM {t} WHERE trip_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"))
+        for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"):
+            rows.append(_check(t, "not_null", c, f"SELECT count(*) FROM {t} WHERE {c} IS NULL"))
+        rows.append(_check(t, "accepted_values", "service_type",
+                           f"SELECT count(DISTINCT service_type) FROM {t} WHERE service_type NOT IN ('Green', 'Yellow')"))
+    for c in ("pickup_location_id", "dropoff_location_id"):
+        rows.append(_check("trip_facts", "relationships", c,
+                           f"SELECT count(*) FROM trip_facts WHERE {c} IS NOT NULL AND {c} NOT IN "
+                           f"(SELECT location_id FROM zone_dimension WHERE location_id IS NOT NULL)"))
+    for t, k in (("zone_dimension", "location_id"), ("vendor_dimension", "vendor_id"), ("payment_types", "payment_type")):
+        rows.append(_check(t, "unique", k,
+                           f"SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"))
+        rows.append(_check(t, "not_null", k, f"SELECT count(*) FROM {t} WHERE {k} IS NULL"))
+    for c in ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips"):
+        rows.append(_check("monthly_zone_revenue", "not_null", c, f"SELECT count(*) FROM monthly_zone_revenue WHERE {c} IS NULL"))
+    rows.append(_check("monthly_zone_revenue", "accepted_values", "service_type",
+                       "SELECT count(DISTINCT service_type) FROM monthly_zone_revenue WHERE service_type NOT IN ('Green', 'Yellow')"))
+    rows.append(_check("monthly_zone_revenue", "unique_combination", "pickup_zone,revenue_month,service_type",
+                       "SELECT count(*) FROM (SELECT 1 FROM monthly_zone_revenue GROUP BY pickup_zone, revenue_month, "
+                       "service_type HAVING count(*) > 1)"))
+    return rows
+
+
+TRIP_QUALITY_REPORT = f"""
+WITH trips_cleaned AS ({TRIPS_CLEANED}), trip_facts AS ({TRIP_FACTS}), zone_dimension AS ({ZONE_DIMENSION}),
+vendor_dimension AS ({VENDOR_DIMENSION}), monthly_zone_revenue AS ({MONTHLY_ZONE_REVENUE}),
+checks AS ({' UNION ALL '.join(_quality_rows())})
+SELECT table_name, test, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
+"""
