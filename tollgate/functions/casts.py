@@ -57,3 +57,24 @@ def text_to_timestamp(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") ->
 def double_as_text(c: Column | str) -> Column:
     """A double rendered as text the way the loaders print it (``1.0``)."""
     return _col(c).cast("string")
+
+
+def strict_cast(c: Column | str, dtype: str, what: str | None = None) -> Column:
+    """Cast to ``dtype``; a non-NULL value that does not convert stops the job, whatever the
+    session's ANSI setting. For whole numbers, text must hold a whole number ('1.0' fails)."""
+    c = _col(c)
+    parsed = c.try_cast(dtype)
+    label = what or "value"
+    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
+        F.raise_error(F.concat(F.lit(f"cannot convert {label} to {dtype}: '"), c.cast("string"), F.lit("'"))).cast(dtype)
+    )
+
+
+def safe_cast(c: Column | str, dtype: str) -> Column:
+    """Cast to ``dtype``; a value that does not convert becomes NULL."""
+    return _col(c).try_cast(dtype)
+
+
+def coalesce_default(c: Column | str, value) -> Column:
+    """Replace NULL by a constant."""
+    return F.coalesce(_col(c), F.lit(value))

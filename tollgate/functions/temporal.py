@@ -56,3 +56,15 @@ def month_label_from_filename(c: Column) -> tuple[Column, Column]:
 def service_from_filename(c: Column) -> Column:
     """``yellow``, ``green`` or ``fhv`` from a monthly file name."""
     return F.regexp_extract(c, r"^(?:.*/)?([A-Za-z]+)_tripdata_", 1)
+
+
+def truncate_time(c: Column, unit: str) -> Column:
+    """Start of the ``unit`` holding the timestamp: ``day`` (midnight, zone-less timestamp),
+    ``date`` (calendar date) or ``month`` (first day of the month, a date)."""
+    if unit == "day":
+        return day_start(c)
+    if unit == "date":
+        return calendar_date(c)
+    if unit == "month":
+        return month_start(c)
+    raise ValueError(f"unknown unit {unit!r}")

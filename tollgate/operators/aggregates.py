@@ -79,3 +79,16 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], column: str, probabilit
     return df.where(c.isNotNull()).groupBy(*keys).agg(
         *[F.percentile_approx(c, p, accuracy).alias(name) for name, p in probabilities.items()]
     )
+
+
+def grouped_measures(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """One row per key combination with the named aggregate measures (sums, means, maxima...)."""
+    return df.groupBy(*keys).agg(*[m.alias(name) for name, m in measures.items()])
+
+
+def label_distribution(df: DataFrame, column: str, count_name: str = "count", share_name: str = "share_pct",
+                       digits: int = 2) -> DataFrame:
+    """Count and share (rounded half away from zero) of rows per label of ``column``. Labels are
+    few, so the total is a window over the aggregated rows."""
+    grouped = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+    return share_of_total(grouped, count_name, share_name, digits)

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -86,3 +86,62 @@ def month_range(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int
         out.append((y, m))
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return out
+
+
+def csv_external_table(spark: SparkSession, name: str, path: str | Sequence[str], schema: StructType) -> DataFrame:
+    """Query a CSV in place as the view ``name``: the header is skipped, values beyond the
+    declared columns are ignored, and a value that does not convert to its declared type stops
+    the query (short rows read NULL for the missing values).
+
+    Values are read as text by position and then cast strictly, because Spark's lenient CSV
+    mode would otherwise turn unreadable values into NULL."""
+    from tollgate.functions.casts import strict_cast
+
+    paths = [path] if isinstance(path, str) else list(path)
+    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    raw = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE").csv(paths)
+    typed = raw.select(*[
+        (strict_cast(F.col(f.name), f.dataType.simpleString(), f.name) if not isinstance(f.dataType, StringType)
+         else F.col(f.name)).alias(f.name)
+        for f in schema.fields
+    ])
+    typed.createOrReplaceTempView(name)
+    return typed
+
+
+def monthly_file_scan(spark: SparkSession, root: str, service: str, months: Iterable[tuple[int, int]],
+                      schemas: dict[str, StructType] | None = None, file_name: str | None = "filename") -> DataFrame:
+    """Read the monthly CSV files of one service (``<service>_tripdata_<yyyy>-<MM>.csv``, gzip
+    allowed) in one scan, with the schema the service declares, stamping each row's file name."""
+    months = list(months)
+    names = [f"{service}_tripdata_{y:04d}-{m:02d}.csv" for (y, m) in months]
+    paths = [f"{root.rstrip('/')}/{n}*" for n in names]
+    if schemas is None:
+        from tollgate.sources.schemas import MONTHLY_CSV_SCHEMAS as schemas
+    df = csv_scan_typed(spark, paths, schemas[service])
+    return df.withColumn(file_name, file_name_column()) if file_name else df
+
+
+def json_records_scan(spark: SparkSession, path: str | Sequence[str], field: str | None = "products") -> DataFrame:
+    """One row per file of JSON documents: ``source_file`` and ``body`` (the whole text), ready
+    for :func:`tollgate.plans.products.json_records`. Each file is one document, so files are
+    read whole; ``field`` is recorded for the record extraction."""
+    paths = [path] if isinstance(path, str) else list(path)
+    df = spark.read.option("wholetext", True).text(paths)
+    return df.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body"))
+
+
+def lookup_load(spark: SparkSession, sources: dict[str, str], target_root: str,
+                which: Iterable[str] | None = None) -> dict[str, str]:
+    """Load all or the selected lookup CSVs (header, inferred types), each replacing its table
+    at ``<target_root>/<name>``; a lookup that fails is reported and the others still load.
+    Returns each lookup's outcome ("loaded: <rows>" or "failed: <reason>")."""
+    outcome = {}
+    for name in (list(which) if which is not None else list(sources)):
+        target = f"{target_root.rstrip('/')}/{name}"
+        try:
+            csv_scan_inferred(spark, sources[name]).write.mode("overwrite").parquet(target)
+            outcome[name] = f"loaded: {spark.read.parquet(target).count()}"
+        except Exception as exc:  # one lookup failing leaves the others to load
+            outcome[name] = f"failed: {str(exc)[:300]}"
+    return outcome

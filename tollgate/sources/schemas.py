@@ -72,3 +72,15 @@ YELLOW_FILE_TYPES = {
     "extra": "double", "mta_tax": "double", "tip_amount": "double", "tolls_amount": "double",
     "improvement_surcharge": "double", "total_amount": "double", "congestion_surcharge": "double",
 }
+
+
+def _without_filename(schema: StructType) -> StructType:
+    return StructType([f for f in schema.fields if f.name != "filename"])
+
+
+# Column layout of each service's monthly CSV file, by position (the file name is not a column).
+MONTHLY_CSV_SCHEMAS = {
+    "yellow": _without_filename(YELLOW_RAW),
+    "green": _without_filename(GREEN_RAW),
+    "fhv": _without_filename(FHV_RAW),
+}
