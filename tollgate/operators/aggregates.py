@@ -39,13 +39,18 @@ def value_counts(df: DataFrame, columns: Sequence[str], name: str = "count") ->
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
 
 
-def describe_numeric(df: DataFrame, column: str) -> DataFrame:
-    """Count, mean, sample standard deviation, minimum and maximum of the non-NULL values, as
-    numbers (``DataFrame.describe`` returns text)."""
+def describe_numeric(df: DataFrame, column: str, exact_digits: int | None = 9) -> DataFrame:
+    """Count, mean, sample standard deviation (NULL below two values), minimum and maximum of
+    the non-NULL values, as numbers (``DataFrame.describe`` returns text).
+
+    With ``exact_digits`` the mean is the exact decimal sum (values read with that many
+    decimals) divided by the count, so it does not depend on the order rows are added in."""
     c = F.col(column)
+    mean = (F.sum(c.cast(f"decimal(38,{exact_digits})")).cast("double") / F.count(c) if exact_digits is not None
+            else F.avg(c).cast("double"))
     return df.agg(
         F.count(c).alias("count"),
-        F.avg(c).cast("double").alias("mean"),
+        mean.alias("mean"),
         F.stddev_samp(c).cast("double").alias("stddev"),
         F.min(c).cast("double").alias("min"),
         F.max(c).cast("double").alias("max"),

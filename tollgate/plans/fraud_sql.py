@@ -125,7 +125,8 @@ FROM (SELECT customer_risk_label, count(*) AS customers, sum(count(*)) OVER () A
 TRANSACTION_VALUE_COUNTS = "SELECT type, isFraud, count(*) AS count FROM transactions_raw GROUP BY 1, 2"
 
 AMOUNT_SUMMARY = """
-SELECT count(amount) AS count, avg(amount) AS mean, stddev_samp(amount) AS stddev, min(amount) AS min, max(amount) AS max
+SELECT count(amount) AS count, CAST(sum(CAST(amount AS DECIMAL(38,9))) AS DOUBLE) / count(amount) AS mean,
+       stddev_samp(amount) AS stddev, min(amount) AS min, max(amount) AS max
 FROM transactions_raw
 """
 

@@ -97,23 +97,23 @@ class MergedTripTable:
             out = binary_fingerprint(rows).withColumn(self.partition, calendar_date(F.col("lpep_pickup_datetime")))
         return out.select(*[f.name for f in self.schema.fields])
 
-    def load_file(self, rows: DataFrame, view_name: str | None = None) -> int:
+    def load_file(self, rows: DataFrame, view_name: str | None = None) -> None:
         """Merge one monthly file: reload the staging table with it, stamp, insert new
-        fingerprints. Returns the number of inserted rows."""
+        fingerprints."""
         self.create_if_absent()
         staging_reload(rows, self.staging_path, ["filename", *self.columns])
         staged = self.spark.read.parquet(self.staging_path)
         if view_name:
             staged.createOrReplaceTempView(view_name)
-        return merge_insert_only(self.spark, self.path, self.stamp(staged), "unique_row_id", self.partition)
+        merge_insert_only(self.spark, self.path, self.stamp(staged), "unique_row_id", self.partition)
 
-    def load_files_at_once(self, rows: DataFrame) -> int:
+    def load_files_at_once(self, rows: DataFrame) -> None:
         """Merge rows from several files in one job: each fingerprint keeps only the rows of the
         earliest file (by file month) holding it, then new fingerprints are inserted."""
         self.create_if_absent()
         year, month = month_label_from_filename(F.col("filename"))
         kept = earliest_file_rows(self.stamp(rows), "unique_row_id", year * 100 + month)
-        return merge_insert_only(self.spark, self.path, kept, "unique_row_id", self.partition)
+        merge_insert_only(self.spark, self.path, kept, "unique_row_id", self.partition)
 
     def table(self) -> DataFrame:
         return read_stored(self.spark, self.path).select(*[f.name for f in self.schema.fields if f.name != self.partition])

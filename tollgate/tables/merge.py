@@ -37,13 +37,15 @@ def _partition_filter(batch: DataFrame, partition_column: str) -> Column | None:
 
 
 def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
-                      partition_column: str | None = None) -> int:
+                      partition_column: str | None = None) -> None:
     """Append the batch rows whose ``key`` is absent from the target; rows sharing a key inside
-    the batch all land. Returns the number of rows appended.
+    the batch all land.
 
     When the target is partitioned by a column that the key determines (a pickup date when the
     key fingerprints the pickup time), only the target partitions the batch touches are read
-    for the anti-join."""
+    for the anti-join. The append reads the target's files as listed when the plan is built
+    and publishes its own files only when the write job commits, so reading and appending the
+    same table in one job is safe; a failed job publishes nothing."""
     if table_exists(spark, target_path):
         target = read_stored(spark, target_path)
         if partition_column:
@@ -54,16 +56,10 @@ def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, k
             new_rows = batch.join(target.select(key), [key], "left_anti")
     else:
         new_rows = batch
-    # Stage the new rows first: the target cannot be appended to while the plan still reads it.
-    staged_path = fresh_location(spark, "merge-staging")
-    new_rows.write.mode("overwrite").parquet(staged_path)
-    staged = read_stored(spark, staged_path)
-    n = staged.count()
-    writer = staged.write.mode("append")
+    writer = new_rows.write.mode("append")
     if partition_column:
         writer = writer.partitionBy(partition_column)
     writer.parquet(target_path)
-    return n
 
 
 def earliest_file_rows(batch: DataFrame, key: str, file_order: Column) -> DataFrame:
