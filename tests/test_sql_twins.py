@@ -89,6 +89,9 @@ LOAD_CASES = [
     (facts_incremental.trip_facts_new_columns, trip_sql.TRIP_FACTS_NEW_COLUMNS),
     (facts_incremental.trip_facts_monthly_replay, trip_sql.TRIP_FACTS_MONTHLY_REPLAY),
     (trip_jobs.trip_quality_report, trip_sql.TRIP_QUALITY_REPORT),
+    (facts_incremental.trip_facts_replay_losses, trip_sql.TRIP_FACTS_REPLAY_LOSSES),
+    (adhoc.fhv_base_spelling_variants, adhoc_sql.FHV_BASE_SPELLING_VARIANTS),
+    (fraud_jobs.transaction_balance_noise, fraud_sql.TRANSACTION_BALANCE_NOISE),
 ]
 
 

@@ -217,3 +217,18 @@ def cross_file_duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFram
     return per_file.withColumn("first_filename", first).where(F.col("filename") > F.col("first_filename")).select(
         "unique_row_id", "first_filename", "filename", "copies"
     )
+
+
+def fhv_base_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatching base codes written in more than one way (case or surrounding spaces), each
+    spelling with its trip count. ``base_key`` is the code upper-cased and trimmed.
+
+    Trips are counted per spelling first (reduced map-side), so the window that finds keys
+    with several spellings runs over one row per spelling."""
+    from pyspark.sql import Window
+
+    fhv = _tables(spark, tables_dir, "fhv_trips").where(F.col("dispatching_base_num").isNotNull())
+    per_spelling = fhv.groupBy("dispatching_base_num").agg(F.count(F.lit(1)).alias("trips"))
+    keyed = per_spelling.withColumn("base_key", F.upper(F.trim(F.col("dispatching_base_num"))))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("base_key"))
+    return keyed.withColumn("__n", spellings).where(F.col("__n") > 1).select("base_key", "dispatching_base_num", "trips")

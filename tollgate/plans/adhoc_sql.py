@@ -100,3 +100,10 @@ c AS (SELECT unique_row_id, filename, count(*) AS copies FROM f GROUP BY 1, 2),
 w AS (SELECT *, min(filename) OVER (PARTITION BY unique_row_id) AS first_filename FROM c)
 SELECT unique_row_id, first_filename, filename, copies FROM w WHERE filename > first_filename
 """
+
+FHV_BASE_SPELLING_VARIANTS = """
+WITH s AS (SELECT dispatching_base_num, count(*) AS trips FROM fhv_trips WHERE dispatching_base_num IS NOT NULL GROUP BY 1),
+k AS (SELECT upper(trim(dispatching_base_num)) AS base_key, dispatching_base_num, trips FROM s)
+SELECT base_key, dispatching_base_num, trips FROM k
+WHERE base_key IN (SELECT base_key FROM k GROUP BY 1 HAVING count(*) > 1)
+"""

@@ -81,3 +81,14 @@ def trip_facts_new_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     carry = ["congestion_surcharge"]
     merge_increment(spark, target, facts_from_months(spark, tables_dir, None, carry), [*FACT_COLUMNS, *carry])
     return stored_facts(spark, target, [*FACT_COLUMNS, *carry])
+
+
+def trip_facts_replay_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips a full rebuild keeps but the six-pass monthly replay never loaded, per service and
+    pickup month: the late arrivals the strict high-water rule drops."""
+    replayed = trip_facts_monthly_replay(spark, tables_dir).select("trip_id")
+    full = facts_from_months(spark, tables_dir, None)
+    lost = full.join(replayed, ["trip_id"], "left_anti")
+    return lost.groupBy("service_type", month_start(F.col("pickup_datetime")).alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("lost_trips")
+    )

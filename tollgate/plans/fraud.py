@@ -282,3 +282,21 @@ def staged_transaction_checks_list():
         Check("stg_transactions", "not_null", ["transaction_type"]),
         Check("stg_transactions", "accepted_values", ["transaction_type"], TRANSACTION_TYPES),
     ]
+
+
+def balance_noise(features: DataFrame) -> DataFrame:
+    """Per transaction type: origin balance mismatches found by the exact double comparison,
+    those that remain when the three amounts are compared in whole cents, and those that are
+    floating-point noise only."""
+    def cents(c: str):
+        return F.round(F.col(c) * F.lit(100)).cast("bigint")
+
+    in_cents = (cents("old_balance_origin") - F.coalesce(cents("amount"), F.lit(0))) != cents("new_balance_origin")
+    real = F.col("amount").isNotNull() & in_cents
+    exact = F.col("balance_mismatch") == 1
+    return features.groupBy("type").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        conditional_count(exact).alias("exact_mismatches"),
+        conditional_count(real).alias("cent_mismatches"),
+        conditional_count(exact & ~real).alias("noise_only_mismatches"),
+    )

@@ -158,3 +158,8 @@ def run_fraud_batch(spark: SparkSession, ingested_path: str) -> tuple[DataFrame,
     for r in stored["test_report"].collect():
         log.info("test %s(%s): %s, %d failures", r["test"], r["column_name"], r["status"], r["failures"])
     return facts, stored
+
+
+def transaction_balance_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance mismatches per type: exact, in whole cents, and floating-point noise only."""
+    return fraud.balance_noise(fraud.transaction_features(_raw(spark, tables_dir)))

@@ -165,3 +165,13 @@ r AS (
 )
 SELECT test, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM r
 """
+
+TRANSACTION_BALANCE_NOISE = f"""
+WITH f AS ({TRANSACTION_FEATURES}),
+c AS (SELECT *, amount IS NOT NULL AND (CAST(round(old_balance_origin * 100) AS BIGINT) - CAST(round(amount * 100) AS BIGINT))
+                <> CAST(round(new_balance_origin * 100) AS BIGINT) AS real_mismatch FROM f)
+SELECT type, count(*) AS transactions, count(*) FILTER (WHERE balance_mismatch = 1) AS exact_mismatches,
+       count(*) FILTER (WHERE real_mismatch) AS cent_mismatches,
+       count(*) FILTER (WHERE balance_mismatch = 1 AND NOT real_mismatch) AS noise_only_mismatches
+FROM c GROUP BY 1
+"""

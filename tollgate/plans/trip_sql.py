@@ -241,3 +241,9 @@ vendor_dimension AS ({VENDOR_DIMENSION}), monthly_zone_revenue AS ({MONTHLY_ZONE
 checks AS ({' UNION ALL '.join(_quality_rows())})
 SELECT table_name, test, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
 """
+
+TRIP_FACTS_REPLAY_LOSSES = f"""
+WITH r AS ({TRIP_FACTS_MONTHLY_REPLAY}), f AS ({TRIP_FACTS})
+SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS lost_trips
+FROM f WHERE trip_id NOT IN (SELECT trip_id FROM r) GROUP BY 1, 2
+"""
