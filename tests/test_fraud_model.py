@@ -1,4 +1,4 @@
-"""The fraud classifier, judged on held-out later transactions."""
+"""The fraud classifier, measured on held-out later transactions."""
 
 from __future__ import annotations
 

@@ -48,11 +48,11 @@ def test_file_ingest_resumes_after_a_stop(spark, tiny_dir):
     first_run = table.table().count()
     resumed = ingest_new_files(spark, landing, target, checkpoint, "yellow")
 
-    reference = MergedTripTable(spark, fresh_location(spark, "reference"), "yellow")
+    expected = MergedTripTable(spark, fresh_location(spark, "expected"), "yellow")
     for name in monthly_filenames(raw):
-        reference.load_file(file_rows(raw, name))
+        expected.load_file(file_rows(raw, name))
     assert 0 < first_run <= resumed.count()
-    assert_same_rows(rows_of(resumed), rows_of(reference.table()))
+    assert_same_rows(rows_of(resumed), rows_of(expected.table()))
 
 
 def test_replayed_batch_inserts_nothing_twice(spark, tiny_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 import uuid
 
@@ -51,7 +52,7 @@ def test_resent_trip_kept_from_first_file_only(spark, small_dir):
 
 
 def test_backfill_laws(spark):
-    base = f"{__import__('os').environ['TEST_DATA_DIR']}/sf0.001"
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     raw = yellow(spark, base)
     full = backfill(spark, raw, "yellow", (2024, 1), (2024, 6), scratch())
     halves_path = scratch()
