@@ -84,16 +84,24 @@ REVENUE_COLUMNS = [
 ]
 
 
-def _carried(raw: DataFrame, carry: Sequence[str]) -> list:
-    """Extra raw money columns carried through staging as decimals (e.g. a surcharge that a
-    later increment adds to the fact table)."""
-    return [exact_decimal(F.col(c)).alias(c) for c in carry]
+def _money(c: str, as_decimal: bool):
+    """A money or distance column: the decimal of its shortest form, or the raw double when the
+    conversion is deferred until after deduplication."""
+    return (exact_decimal(F.col(c)) if as_decimal else F.col(c).cast("double")).alias(c)
 
 
-def stage_green(raw: DataFrame, window: tuple | None = None, carry: Sequence[str] = ()) -> DataFrame:
+def _carried(raw: DataFrame, carry: Sequence[str], as_decimal: bool = True) -> list:
+    """Extra raw money columns carried through staging (e.g. a surcharge that a later increment
+    adds to the fact table)."""
+    return [_money(c, as_decimal) for c in carry]
+
+
+def stage_green(raw: DataFrame, window: tuple | None = None, carry: Sequence[str] = (),
+                money_as_decimal: bool = True) -> DataFrame:
     """Typed green trips. Vendor and zone ids must be whole numbers; a rate code, trip type or
     payment type that is not one becomes NULL. Rows without a vendor are dropped, as are the
-    file name and congestion surcharge (unless carried)."""
+    file name and congestion surcharge (unless carried). ``money_as_decimal=False`` keeps
+    distance and money as doubles for a later :func:`money_to_decimal`."""
     df = raw.where(F.col("VendorID").isNotNull())
     df = df.select(
         whole_number_strict(F.col("VendorID"), "VendorID").alias("vendor_id"),
@@ -104,16 +112,17 @@ def stage_green(raw: DataFrame, window: tuple | None = None, carry: Sequence[str
         F.col("lpep_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
         F.col("store_and_fwd_flag"),
         F.col("passenger_count").cast("bigint").alias("passenger_count"),
-        exact_decimal(F.col("trip_distance")).alias("trip_distance"),
+        _money("trip_distance", money_as_decimal),
         whole_number_or_null(F.col("trip_type")).alias("trip_type"),
-        *[exact_decimal(F.col(m)).alias(m) for m in MONEY_COLUMNS],
+        *[_money(m, money_as_decimal) for m in MONEY_COLUMNS],
         whole_number_or_null(F.col("payment_type")).alias("payment_type"),
-        *_carried(raw, carry),
+        *_carried(raw, carry, money_as_decimal),
     )
     return filter_time_window(df, "pickup_datetime", *window) if window else df
 
 
-def stage_yellow(raw: DataFrame, window: tuple | None = None, carry: Sequence[str] = ()) -> DataFrame:
+def stage_yellow(raw: DataFrame, window: tuple | None = None, carry: Sequence[str] = (),
+                 money_as_decimal: bool = True) -> DataFrame:
     """Typed yellow trips with strict casts: any id or code that is not a whole number stops the
     job. There is no trip type or e-hail fee."""
     df = raw.where(F.col("VendorID").isNotNull())
@@ -126,10 +135,10 @@ def stage_yellow(raw: DataFrame, window: tuple | None = None, carry: Sequence[st
         F.col("tpep_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
         F.col("store_and_fwd_flag"),
         F.col("passenger_count").cast("bigint").alias("passenger_count"),
-        exact_decimal(F.col("trip_distance")).alias("trip_distance"),
-        *[exact_decimal(F.col(m)).alias(m) for m in MONEY_COLUMNS if m != "ehail_fee"],
+        _money("trip_distance", money_as_decimal),
+        *[_money(m, money_as_decimal) for m in MONEY_COLUMNS if m != "ehail_fee"],
         F.col("payment_type").cast("bigint").alias("payment_type"),
-        *_carried(raw, carry),
+        *_carried(raw, carry, money_as_decimal),
     )
     return filter_time_window(df, "pickup_datetime", *window) if window else df
 
@@ -149,10 +158,10 @@ def stage_for_hire(raw: DataFrame, window: tuple | None = None) -> DataFrame:
     return filter_time_window(df, "pickup_datetime", *window) if window else df
 
 
-def trips_unioned(green: DataFrame, yellow: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def trips_unioned(green: DataFrame, yellow: DataFrame, carry: Sequence[str] = (), money_type: str = MONEY_TYPE) -> DataFrame:
     """Bag union of staged green and yellow trips tagged with their service; yellow trips get
     trip type 1 and an e-hail fee of 0."""
-    types = {"trip_type": "bigint", "ehail_fee": MONEY_TYPE, "service_type": "string"}
+    types = {"trip_type": "bigint", "ehail_fee": money_type, "service_type": "string"}
     return union_aligned(
         [(green, {"service_type": "Green"}), (yellow, {"service_type": "Yellow", "trip_type": 1, "ehail_fee": 0})],
         [*UNIONED_COLUMNS, *carry],
@@ -160,11 +169,21 @@ def trips_unioned(green: DataFrame, yellow: DataFrame, carry: Sequence[str] = ()
     )
 
 
-def trips_cleaned(unioned: DataFrame, payment_types: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def money_to_decimal(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Distance and money columns as decimals of their shortest form (no-op when they already
+    are)."""
+    return df.withColumns({c: exact_decimal(F.col(c)) for c in ["trip_distance", *MONEY_COLUMNS, *carry]})
+
+
+def trips_cleaned(unioned: DataFrame, payment_types: DataFrame | Lookup, carry: Sequence[str] = ()) -> DataFrame:
     """One trip per vendor, pickup time, pickup zone and service (the earliest drop-off wins),
     with a surrogate ``trip_id`` and the payment description (NULL payment type becomes 0;
-    unmatched codes are 'Unknown')."""
-    deduped = dedupe_keep_first(unioned, DEDUP_KEY, "dropoff_datetime")
+    unmatched codes are 'Unknown').
+
+    ``unioned`` may carry distance and money as doubles: the conversion to decimals is
+    monotonic, so deduplicating first picks the same rows, converts only the survivors and
+    shuffles 8-byte doubles instead of wide decimals."""
+    deduped = money_to_decimal(dedupe_keep_first(unioned, DEDUP_KEY, "dropoff_datetime"), carry)
     keyed = deduped.withColumn("trip_id", surrogate_key([F.col(k) for k in DEDUP_KEY]))
     described = lookup_with_default(keyed, payment_types, "payment_type", "payment_type", "description",
                                     "payment_type_description")
@@ -251,8 +270,14 @@ class TripWarehouse:
     def unioned(self) -> DataFrame:
         return trips_unioned(self.staged_green(), self.staged_yellow(), self.carry)
 
+    def unioned_with_double_money(self) -> DataFrame:
+        """The union with distance and money still doubles, for deduplication."""
+        green = stage_green(self.raw("green_trips"), self.window, self.carry, money_as_decimal=False)
+        yellow = stage_yellow(self.raw("yellow_trips"), self.window, self.carry, money_as_decimal=False)
+        return trips_unioned(green, yellow, self.carry, money_type="double")
+
     def cleaned(self) -> DataFrame:
-        return trips_cleaned(self.unioned(), self.raw("payment_types"), self.carry)
+        return trips_cleaned(self.unioned_with_double_money(), self.raw("payment_types"), self.carry)
 
     def zones(self) -> DataFrame:
         return zone_dimension(self.raw("taxi_zones"))

@@ -1,7 +1,8 @@
 """Streaming trip deduplication and monthly zone revenue.
 
 Green and yellow monthly files land in two folders. Both streams are staged and stacked as in
-the batch warehouse, then reduced per (vendor, pickup time, pickup zone, service) by a
+the batch warehouse (distance and money kept as doubles until a row wins, which keeps the state
+small), then reduced per (vendor, pickup time, pickup zone, service) by a
 streaming aggregate that keeps the row with the earliest drop-off; Spark holds that per-key
 state in the checkpoint, so a better row arriving in a later file still wins. Every micro-batch
 upserts the changed keys into the deduplicated trip table, partitioned by pickup month, and —
@@ -23,6 +24,7 @@ from tollgate.plans.trips import (
     CLEANED_COLUMNS,
     DEDUP_KEY,
     REVENUE_COLUMNS,
+    money_to_decimal,
     monthly_zone_revenue,
     stage_green,
     stage_yellow,
@@ -46,7 +48,9 @@ def unioned_trip_stream(spark: SparkSession, green_dir: str, yellow_dir: str, ma
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)
 
-    return trips_unioned(stage_green(read(GREEN_RAW, green_dir)), stage_yellow(read(YELLOW_RAW, yellow_dir)))
+    green = stage_green(read(GREEN_RAW, green_dir), money_as_decimal=False)
+    yellow = stage_yellow(read(YELLOW_RAW, yellow_dir), money_as_decimal=False)
+    return trips_unioned(green, yellow, money_type="double")
 
 
 def best_trip_per_key(unioned: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def best_trip_per_key(unioned: DataFrame) -> DataFrame:
 
 
 def _cleaned(changed: DataFrame, payment_types: Lookup) -> DataFrame:
-    keyed = changed.withColumn("trip_id", surrogate_key([F.col(k) for k in DEDUP_KEY]))
+    keyed = money_to_decimal(changed).withColumn("trip_id", surrogate_key([F.col(k) for k in DEDUP_KEY]))
     described = lookup_with_default(keyed, payment_types, "payment_type", "payment_type", "description",
                                     "payment_type_description")
     return described.select(*CLEANED_COLUMNS).withColumn(PARTITION, month_start(F.col("pickup_datetime")))
