@@ -34,8 +34,12 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[object])
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no parent row with that ``key``."""
+    from tollgate.operators.joins import Lookup
+
     parents = parent.select(F.col(key).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(parents, F.col(column) == F.col("__parent_key"), "left_anti")
+    return child.where(F.col(column).isNotNull()).join(
+        Lookup(parents).frame, F.col(column) == F.col("__parent_key"), "left_anti"
+    )
 
 
 def check_unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from tollgate.operators.filters import filter_between, filter_time_window
 from tollgate.operators.joins import Lookup, inner_join_dimension, left_join_dimension
 from tollgate.operators.ordering import top_k
 from tollgate.operators.quality import check_freshness
-from tollgate.session import use_wall_clock_time
+from tollgate.session import prepare_session
 from tollgate.sources.files import read_table
 
 # The seven fields of the hexadecimal yellow-trip fingerprint, in concatenation order.
@@ -33,7 +33,7 @@ BINARY_FINGERPRINT_FIELDS = ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_d
 
 
 def _tables(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, name)
 
 

@@ -17,7 +17,7 @@ from tollgate.functions.temporal import month_start
 from tollgate.operators.filters import filter_after_high_water
 from tollgate.plans.loads import filename_month_at_most
 from tollgate.plans.trips import FACT_COLUMNS, TripWarehouse
-from tollgate.session import use_wall_clock_time
+from tollgate.session import prepare_session
 from tollgate.sources.files import read_table
 from tollgate.tables.locations import fresh_location
 from tollgate.tables.merge import incremental_upsert
@@ -52,7 +52,7 @@ def stored_facts(spark: SparkSession, target_path: str, columns: Sequence[str])
 
 def trip_facts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the fact table from the January–March files, then run one increment from all files."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     target = fresh_location(spark, "fct_trips_incremental")
     merge_increment(spark, target, facts_from_months(spark, tables_dir, 3), FACT_COLUMNS)
     merge_increment(spark, target, facts_from_months(spark, tables_dir, None), FACT_COLUMNS)
@@ -63,7 +63,7 @@ def trip_facts_monthly_replay(spark: SparkSession, tables_dir: str, passes: int
     """Replay monthly increments in order from an empty table; ``loaded_in_pass`` records the
     pass that inserted or last replaced each row. Late trips picked up before the table's
     latest pickup are lost, which a full rebuild would keep."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     target = fresh_location(spark, "fct_trips_replay")
     columns = [*FACT_COLUMNS, "loaded_in_pass"]
     for m in range(1, passes + 1):
@@ -75,7 +75,7 @@ def trip_facts_monthly_replay(spark: SparkSession, tables_dir: str, passes: int
 def trip_facts_new_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge an increment carrying ``congestion_surcharge``, which the table lacks: the column is
     appended, rows not replaced read NULL, and the 27 existing columns keep their types."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     target = fresh_location(spark, "fct_trips_new_columns")
     merge_increment(spark, target, facts_from_months(spark, tables_dir, 3), FACT_COLUMNS)
     carry = ["congestion_surcharge"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tollgate.operators.aggregates import approx_count_distinct, describe_numeric, null_profile, value_counts
 from tollgate.operators.quality import quality_report
 from tollgate.plans import fraud
-from tollgate.session import use_wall_clock_time
+from tollgate.session import prepare_session
 from tollgate.sources.files import csv_scan_inferred, read_table
 from tollgate.tables.locations import fresh_location
 from tollgate.tables.writers import materialize, parquet_overwrite, truncate_load
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, "transactions_raw")
 
 
@@ -127,7 +127,7 @@ def staged_transaction_checks(spark: SparkSession, tables_dir: str) -> DataFrame
 def ingest_transactions_csv(spark: SparkSession, csv_path: str, output_path: str, n_files: int = 16) -> DataFrame:
     """Read the raw transaction CSV by header with inferred types, derive the features and
     replace ``output_path`` with ``n_files`` Parquet files; returns the written folder."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     features = fraud.transaction_features(csv_scan_inferred(spark, csv_path))
     parquet_overwrite(features, output_path, n_files=n_files)
     return spark.read.parquet(output_path)
@@ -139,7 +139,7 @@ def run_fraud_batch(spark: SparkSession, ingested_path: str) -> tuple[DataFrame,
 
     Returns the stored fact table and a dict with the load count, marts and test report. Tests
     run after the marts are written; a failing test does not undo them."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     raw_path = fresh_location(spark, "raw_transactions")
     loaded = truncate_load(spark, ingested_path, raw_path)
     log.info("reloaded raw transactions: %d rows", loaded.first()["row_count"])

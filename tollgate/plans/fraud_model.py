@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators.joins import Lookup
 from tollgate.plans.fraud import transaction_features
-from tollgate.session import use_wall_clock_time
+from tollgate.session import prepare_session
 from tollgate.sources.files import read_table
 
 NUMERIC_FEATURES = [
@@ -92,7 +92,7 @@ def evaluation(scored: DataFrame) -> dict[str, float]:
 def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on transactions up to step 600, score every later one, publish the evaluation as
     the view ``fraud_classifier_metrics`` and return the scored rows."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     features = transaction_features(read_table(spark, tables_dir, "transactions_raw"))
     model = train(features)
     scored = score(model, features)

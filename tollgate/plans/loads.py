@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.temporal import calendar_date, month_label_from_filename, month_start
 from tollgate.plans.adhoc import binary_fingerprint, hex_fingerprint
-from tollgate.session import use_wall_clock_time
+from tollgate.session import prepare_session
 from tollgate.sources.files import (
     csv_scan_by_name,
     month_range,
@@ -109,10 +109,17 @@ class MergedTripTable:
 
     def load_files_at_once(self, rows: DataFrame) -> None:
         """Merge rows from several files in one job: each fingerprint keeps only the rows of the
-        earliest file (by file month) holding it, then new fingerprints are inserted."""
+        earliest file (by file month) holding it, then new fingerprints are inserted.
+
+        The stamped rows are stored once in the run's work folder: the earliest-file rule reads
+        them twice (per-key minimum and the join back), and reading stored rows is cheaper than
+        fingerprinting every row twice; it also cuts the lineage before the shuffles."""
         self.create_if_absent()
-        year, month = month_label_from_filename(F.col("filename"))
-        kept = earliest_file_rows(self.stamp(rows), "unique_row_id", year * 100 + month)
+        stamped_path = fresh_location(self.spark, "stamped-batch")
+        self.stamp(rows).write.parquet(stamped_path)
+        stamped = self.spark.read.parquet(stamped_path)
+        # Monthly files of one service differ only in their "yyyy-MM" suffix, which sorts by month.
+        kept = earliest_file_rows(stamped, "unique_row_id", F.substring_index(F.col("filename"), "_", -1))
         merge_insert_only(self.spark, self.path, kept, "unique_row_id", self.partition)
 
     def table(self) -> DataFrame:
@@ -131,7 +138,7 @@ def file_rows(raw: DataFrame, filename: str) -> DataFrame:
 
 def yellow_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every yellow monthly file, one at a time in month order, into a merged table."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     raw = read_table(spark, tables_dir, "yellow_trips")
     table = MergedTripTable(spark, fresh_location(spark, "yellow_merged"), "yellow")
     for name in monthly_filenames(raw):
@@ -142,7 +149,7 @@ def yellow_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame
 def green_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every green monthly file, exposed as a view, into a day-partitioned merged table
     keyed by a binary fingerprint."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     raw = read_table(spark, tables_dir, "green_trips")
     table = MergedTripTable(spark, fresh_location(spark, "green_merged"), "green")
     for name in monthly_filenames(raw):
@@ -157,7 +164,7 @@ def scheduled_month_load(spark: SparkSession, tables_dir: str, trigger_date="202
     The month label is the trigger date formatted ``yyyy-MM``. Without ``target_path`` the
     target is first built from the files of the earlier months, as the schedule would have
     left it. Triggering the same date twice changes nothing."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     trigger = dt.date.fromisoformat(trigger_date) if isinstance(trigger_date, str) else trigger_date
     label = trigger.strftime("%Y-%m")
     wanted = f"yellow_tripdata_{label}.csv"
@@ -185,7 +192,7 @@ def backfill(spark: SparkSession, raw: DataFrame, service: str, first: tuple[int
 def trip_monthly_backfill(spark: SparkSession, tables_dir: str, service: str = "yellow",
                           first: tuple[int, int] = (2024, 1), last: tuple[int, int] = (2024, 6)) -> DataFrame:
     """Backfill January–June 2024 of the yellow service into an empty merged table."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     raw = read_table(spark, tables_dir, f"{service}_trips")
     return backfill(spark, raw, service, first, last, fresh_location(spark, f"{service}_backfill"))
 
@@ -193,7 +200,7 @@ def trip_monthly_backfill(spark: SparkSession, tables_dir: str, service: str = "
 def raw_trip_table_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the raw yellow and green tables with all their monthly files and report each
     reloaded table's row count."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     out = None
     for service, name in (("Yellow", "yellow_trips"), ("Green", "green_trips")):
         counts = truncate_load(spark, table_path(tables_dir, name), fresh_location(spark, f"raw_{name}"))
@@ -229,7 +236,7 @@ def fhv_yearly_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every monthly for-hire file to one raw table with zone ids and the shared-ride
     flag pinned to double; returns the table after the load (status as view
     ``fhv_load_status``)."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     raw = read_table(spark, tables_dir, "fhv_trips").select(*FHV_COLUMNS)
     target = fresh_location(spark, "fhv_raw")
     files = [(n, file_rows(raw, n)) for n in monthly_filenames(raw)]
@@ -242,7 +249,7 @@ def fhv_yearly_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the zone and payment-type lookup tables; a failing lookup does not stop the
     other. Returns the zone table (the payment-type table is the view ``payment_type_lookup``)."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     outputs: dict[str, DataFrame] = {}
     for name, view in (("taxi_zones", "zone_lookup"), ("payment_types", "payment_type_lookup")):
         try:
@@ -258,7 +265,7 @@ def yellow_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expose the yellow files as an external table, copy it into a native table, and write a
     copy partitioned by drop-off date with rows ordered by vendor inside every partition.
     Returns the laid-out copy."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     external = parquet_external_table(spark, "yellow_tripdata_external", table_path(tables_dir, "yellow_trips"))
     native = create_table_as(external, fresh_location(spark, "yellow_tripdata_native"))
     native.createOrReplaceTempView("yellow_tripdata_native")

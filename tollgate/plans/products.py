@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.numeric import exact_mean
-from tollgate.session import use_wall_clock_time
+from tollgate.session import prepare_session
 from tollgate.sources.files import read_table
 from tollgate.tables.locations import fresh_location
 from tollgate.tables.writers import json_write
@@ -96,19 +96,19 @@ def average_price_by_brand_from(projected: DataFrame) -> DataFrame:
 
 def products_projected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per product element of every fetched page, holding brand and price."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     return products_projected_from(read_table(spark, tables_dir, "product_feeds"))
 
 
 def average_price_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean product price per brand from the projected records."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     return average_price_by_brand_from(products_projected_from(read_table(spark, tables_dir, "product_feeds")))
 
 
 def invalid_feed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched pages set aside because they do not parse or hold no products."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     return invalid_feed_bodies_from(read_table(spark, tables_dir, "product_feeds"))
 
 
@@ -128,6 +128,6 @@ def run_product_feed(spark: SparkSession, feeds: DataFrame, output_dir: str,
 
 def product_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the feed job over every fetched page and report mean price per brand."""
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     feeds = read_table(spark, tables_dir, "product_feeds")
     return run_product_feed(spark, feeds, fresh_location(spark, "product_feed"))

@@ -18,7 +18,7 @@ from tollgate.plans.trips import (
     trip_facts,
     vendor_dimension,
 )
-from tollgate.session import use_wall_clock_time
+from tollgate.session import prepare_session
 from tollgate.tables.locations import fresh_location
 from tollgate.tables.writers import materialize
 
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 
 def _warehouse(spark: SparkSession, tables_dir: str) -> TripWarehouse:
-    use_wall_clock_time(spark)
+    prepare_session(spark)
     return TripWarehouse(spark, tables_dir)
 
 

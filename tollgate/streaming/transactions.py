@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tollgate.functions.numeric import rounded_ratio, unrounded_percent
 from tollgate.operators.aggregates import conditional_count
 from tollgate.plans.fraud import score_transactions
+from tollgate.session import prepare_session
 from tollgate.sources.schemas import TRANSACTIONS_RAW
 from tollgate.streaming.runner import run_available
 from tollgate.tables.writers import table_exists
@@ -30,6 +31,7 @@ def score_transaction_stream(spark: SparkSession, source_dir: str, fact_path: st
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Score every newly arrived transaction and append it to the fact table; returns the
     fact table."""
+    prepare_session(spark)
     scored = score_transactions(transaction_stream(spark, source_dir, max_files_per_trigger))
     run_available(scored.writeStream.format("parquet").outputMode("append").option("path", fact_path), checkpoint)
     return spark.read.parquet(fact_path) if table_exists(spark, fact_path) else spark.createDataFrame([], scored.schema)
@@ -73,6 +75,7 @@ def fraud_kpis_stream(spark: SparkSession, source_dir: str, state_dir: str, chec
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the fraud headline up to date as transactions arrive; returns the headline row
     after the run (also written to ``state_dir/headline`` after every micro-batch)."""
+    prepare_session(spark)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         facts = score_transactions(batch)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tollgate.plans.loads import MergedTripTable
+from tollgate.session import prepare_session
 from tollgate.sources.schemas import GREEN_RAW, YELLOW_RAW
 from tollgate.streaming.runner import run_available
 
@@ -28,6 +29,7 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, target_path: str, ch
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the newly landed files of one service into the merged table at ``target_path`` and
     stop; returns the table."""
+    prepare_session(spark)
     schema = YELLOW_RAW if service == "yellow" else GREEN_RAW
     table = MergedTripTable(spark, target_path, service)
 

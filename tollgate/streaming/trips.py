@@ -32,6 +32,7 @@ from tollgate.plans.trips import (
     trips_unioned,
     zone_dimension,
 )
+from tollgate.session import prepare_session
 from tollgate.sources.schemas import GREEN_RAW, YELLOW_RAW
 from tollgate.streaming.runner import run_available
 from tollgate.tables.locations import fresh_location
@@ -87,6 +88,7 @@ def dedup_trip_stream(spark: SparkSession, green_dir: str, yellow_dir: str, paym
     """Deduplicate trips from the files that arrived since the last run, then stop. With
     ``zones`` and ``revenue_path`` the monthly zone revenue is maintained as well. Returns the
     deduplicated trip table."""
+    prepare_session(spark)
     zone_dim = Lookup(zone_dimension(zones)) if zones is not None else None
     payment_lookup = Lookup(payment_types)
 

@@ -51,7 +51,9 @@ def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, k
         if partition_column:
             cond = _partition_filter(batch, partition_column)
             existing = target.where(cond) if cond is not None else target.limit(0)
-            new_rows = batch.join(existing.select(partition_column, key), [partition_column, key], "left_anti")
+            # Joining on the key alone (it determines the partition) keeps the batch's partitioning
+            # by key, so a batch already shuffled by key is not shuffled again.
+            new_rows = batch.join(existing.select(key), [key], "left_anti")
         else:
             new_rows = batch.join(target.select(key), [key], "left_anti")
     else:
