@@ -18,9 +18,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table of a table folder. Zone-less timestamps read as ``timestamp_ntz``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read one Parquet table of a table folder. Zone-less timestamps read as ``timestamp_ntz``.
+
+    Known raw tables are read with their declared schema (no inference pass over file footers;
+    a file whose column types differ fails the read); others, or ``schema`` when given, as
+    stated."""
+    from tollgate.sources.schemas import RAW_TABLE_SCHEMAS
+
+    declared = schema if schema is not None else RAW_TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(declared) if declared is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def parquet_scan(spark: SparkSession, path: str | Sequence[str], timestamp_columns: Iterable[str] = ()) -> DataFrame:

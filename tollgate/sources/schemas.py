@@ -84,3 +84,21 @@ MONTHLY_CSV_SCHEMAS = {
     "green": _without_filename(GREEN_RAW),
     "fhv": _without_filename(FHV_RAW),
 }
+
+TAXI_ZONES = columns("LocationID bigint, Borough string, Zone string, service_zone string")
+
+PAYMENT_TYPES = columns("payment_type bigint, description string")
+
+PRODUCT_FEEDS = columns("fetch_id bigint, fetched_at timestamp_ntz, source_url string, body string")
+
+# Declared schemas of the raw tables, by table name. Reading with a declared schema skips
+# schema inference and fails fast when a file's column types drift.
+RAW_TABLE_SCHEMAS = {
+    "yellow_trips": YELLOW_RAW,
+    "green_trips": GREEN_RAW,
+    "fhv_trips": FHV_RAW,
+    "taxi_zones": TAXI_ZONES,
+    "payment_types": PAYMENT_TYPES,
+    "transactions_raw": TRANSACTIONS_RAW,
+    "product_feeds": PRODUCT_FEEDS,
+}
