@@ -67,3 +67,19 @@ def test_warehouse_chain_is_compiled(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"\[codegen id : \d+\]", text)) >= 5
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark):
+    from tollgate.operators.dedup import dedupe_keep_first
+
+    # one key holds most rows
+    rows = [("hot", i, i % 7) for i in range(3000)] + [(f"k{i}", i, 0) for i in range(100)]
+    df = spark.createDataFrame(rows, "key string, t bigint, v bigint")
+    deduped = dedupe_keep_first(df, ["key"], "t")
+    text = plan_text(deduped)
+    tree = text.split("\n\n")[0].splitlines()
+    exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
+    assert any("Aggregate" in line for line in tree[exchange + 1:]), "no aggregate below the shuffle"
+    assert "partial_min" in text
+    got = {r.key: r.t for r in deduped.collect()}
+    assert got["hot"] == 0 and len(got) == 101

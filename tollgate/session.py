@@ -27,6 +27,17 @@ def use_checked_broadcasts(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_adaptive_execution(spark: SparkSession) -> SparkSession:
+    """Re-plan at run time from measured shuffle sizes: coalesce small partitions and split a
+    join partition that a hot key has made much larger than the rest. Aggregates already reduce
+    hot keys map-side; this covers the joins (merge anti-joins, the earliest-file rule)."""
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    return spark
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """The settings every job runs with: wall-clock time and checked broadcasts."""
-    return use_checked_broadcasts(use_wall_clock_time(spark))
+    """The settings every job runs with: wall-clock time, adaptive execution and checked
+    broadcasts."""
+    return use_checked_broadcasts(use_adaptive_execution(use_wall_clock_time(spark)))
