@@ -61,9 +61,10 @@ def test_no_python_in_the_plan(spark, small_dir, job):
 
 
 def test_warehouse_chain_is_compiled(spark, small_dir):
+    df = trip_jobs.monthly_zone_revenue_job(spark, small_dir)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        text = plan_text(trip_jobs.monthly_zone_revenue_job(spark, small_dir))
+        text = plan_text(df)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"\[codegen id : \d+\]", text)) >= 5
