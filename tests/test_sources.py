@@ -126,3 +126,18 @@ def test_projection_helpers(spark):
 
 def test_monthly_schemas_cover_the_raw_columns():
     assert [f.name for f in MONTHLY_CSV_SCHEMAS["green"].fields] == [f.name for f in GREEN_RAW.fields][1:]
+
+
+def test_typed_csv_fails_on_unreadable_values(spark):
+    from tollgate.sources.files import csv_scan_typed
+
+    root = scratch()
+    with open(os.path.join(root, "ok.csv"), "w") as f:
+        f.write("id,t\n1,2024-01-02 03:04:05\n,\n")
+    ok = csv_scan_typed(spark, root, columns("id bigint, t timestamp_ntz"))
+    assert sorted((r.id or 0, str(r.t)) for r in ok.collect()) == [(0, "None"), (1, "2024-01-02 03:04:05")]
+    bad = scratch()
+    with open(os.path.join(bad, "bad.csv"), "w") as f:
+        f.write("id,t\nnot-a-number,2024-01-02 03:04:05\n")
+    with pytest.raises(Exception):
+        csv_scan_typed(spark, bad, columns("id bigint, t timestamp_ntz")).collect()
