@@ -92,6 +92,8 @@ LOAD_CASES = [
     (facts_incremental.trip_facts_replay_losses, trip_sql.TRIP_FACTS_REPLAY_LOSSES),
     (adhoc.fhv_base_spelling_variants, adhoc_sql.FHV_BASE_SPELLING_VARIANTS),
     (fraud_jobs.transaction_balance_noise, fraud_sql.TRANSACTION_BALANCE_NOISE),
+    (trip_jobs.zone_pair_revenue_job, trip_sql.ZONE_PAIR_REVENUE),
+    (adhoc.late_trip_arrivals, adhoc_sql.LATE_TRIP_ARRIVALS),
 ]
 
 

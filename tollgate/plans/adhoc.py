@@ -232,3 +232,17 @@ def fhv_base_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFram
     keyed = per_spelling.withColumn("base_key", F.upper(F.trim(F.col("dispatching_base_num"))))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("base_key"))
     return keyed.withColumn("__n", spellings).where(F.col("__n") > 1).select("base_key", "dispatching_base_num", "trips")
+
+
+def late_trip_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and monthly file, the rows whose pickup falls in another month, counted by that
+    pickup month: how far back (or forward) late and mis-clocked rows reach, to size the
+    late-data window of incremental loads."""
+    both = _both_services(spark, tables_dir, ["filename", "tpep_pickup_datetime"], ["filename", "lpep_pickup_datetime"],
+                          ["filename", "pickup"])
+    year, month = month_label_from_filename(F.col("filename"))
+    file_month = F.make_date(year, month, F.lit(1))
+    pickup_month = F.trunc(F.to_date(F.col("pickup")), "month")
+    return both.where(pickup_month != file_month).groupBy("service", "filename", pickup_month.alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )

@@ -107,3 +107,16 @@ k AS (SELECT upper(trim(dispatching_base_num)) AS base_key, dispatching_base_num
 SELECT base_key, dispatching_base_num, trips FROM k
 WHERE base_key IN (SELECT base_key FROM k GROUP BY 1 HAVING count(*) > 1)
 """
+
+LATE_TRIP_ARRIVALS = """
+WITH t AS (
+  SELECT 'yellow' AS service, filename, tpep_pickup_datetime AS pickup FROM yellow_trips
+  UNION ALL SELECT 'green', filename, lpep_pickup_datetime FROM green_trips
+), m AS (
+  SELECT *, make_date(CAST(regexp_extract(filename, '_(\\d{4})-(\\d{2})', 1) AS INTEGER),
+                      CAST(regexp_extract(filename, '_(\\d{4})-(\\d{2})', 2) AS INTEGER), 1) AS file_month,
+         CAST(date_trunc('month', pickup) AS DATE) AS pickup_month
+  FROM t
+)
+SELECT service, filename, pickup_month, count(*) AS rows FROM m WHERE pickup_month <> file_month GROUP BY 1, 2, 3
+"""

@@ -17,6 +17,7 @@ from tollgate.plans.trips import (
     monthly_zone_revenue,
     trip_facts,
     vendor_dimension,
+    zone_pair_revenue,
 )
 from tollgate.session import prepare_session
 from tollgate.tables.locations import fresh_location
@@ -174,3 +175,8 @@ def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     failure count and status."""
     tables = build_trip_warehouse(spark, tables_dir)
     return quality_report(tables, trip_warehouse_checks(tables))
+
+
+def zone_pair_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per pickup and drop-off zone pair, month and service."""
+    return zone_pair_revenue(_warehouse(spark, tables_dir).facts())

@@ -247,3 +247,10 @@ WITH r AS ({TRIP_FACTS_MONTHLY_REPLAY}), f AS ({TRIP_FACTS})
 SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS lost_trips
 FROM f WHERE trip_id NOT IN (SELECT trip_id FROM r) GROUP BY 1, 2
 """
+
+ZONE_PAIR_REVENUE = f"""
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type,
+       count(trip_id) AS trips, CAST(sum(total_amount) AS DECIMAL(38,9)) AS total_amount
+FROM ({TRIP_FACTS}) f GROUP BY 1, 2, 3, 4
+"""

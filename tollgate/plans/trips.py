@@ -284,3 +284,15 @@ class TripWarehouse:
 
     def facts(self) -> DataFrame:
         return trip_facts(self.cleaned(), self.zones(), self.carry)
+
+
+def zone_pair_revenue(facts: DataFrame) -> DataFrame:
+    """Trips and total charged per pickup and drop-off zone name ('Unknown Zone' when NULL),
+    month and service: the route view of the revenue report."""
+    unknown = F.lit("Unknown Zone")
+    return facts.groupBy(
+        F.coalesce(F.col("pickup_zone"), unknown).alias("pickup_zone"),
+        F.coalesce(F.col("dropoff_zone"), unknown).alias("dropoff_zone"),
+        month_start(F.col("pickup_datetime")).alias("revenue_month"),
+        F.col("service_type"),
+    ).agg(F.count(F.col("trip_id")).alias("trips"), F.sum(F.col("total_amount")).cast(MONEY_TYPE).alias("total_amount"))
