@@ -113,3 +113,11 @@ def test_percent_is_exact(spark):
     df = spark.createDataFrame([(1, 8), (1, 3), (2, 3), (0, 5), (1, 2_000_000)], "a bigint, b bigint")
     got = [r[0] for r in df.select(percent(F.col("a"), F.col("b"), 4)).collect()]
     assert got == [12.5, 33.3333, 66.6667, 0.0, 0.0001]
+
+
+def test_ratio_keeps_all_input_decimals(spark):
+    from tollgate.functions.numeric import rounded_ratio
+
+    df = spark.createDataFrame([("0.124999999",), ("0.125000000",), ("-0.124999999",)], "x string")
+    got = [r[0] for r in df.select(rounded_ratio(F.col("x").cast("decimal(38,9)"), F.lit(1), 2, 9)).collect()]
+    assert got == [0.12, 0.13, -0.12]

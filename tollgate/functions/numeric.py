@@ -54,7 +54,10 @@ def rounded_ratio(num: Column, den: Column, digits: int, num_digits: int = 6) ->
     can move a half. NULL when ``den`` is 0 or NULL or ``num`` is NULL."""
     scale = 10**digits
     den_dec = den.cast("decimal(20,0)")
-    numerator = F.abs(num).cast(f"decimal(38,{num_digits})") * F.lit(2 * scale) + den_dec
+    # decimal(28, d) times a 5-digit factor stays within 38 digits, so Spark keeps all d decimals
+    # instead of trimming the scale to fit.
+    factor = F.lit(2 * scale).cast("decimal(5,0)")
+    numerator = F.abs(num).cast(f"decimal(28,{num_digits})") * factor + den_dec
     units = floor_divide(numerator, den_dec * F.lit(2))
     signed = F.when(num < 0, -units).otherwise(units)
     return F.when(den.isNull() | (den == 0) | num.isNull(), F.lit(None).cast("double")).otherwise(
