@@ -79,3 +79,16 @@ def test_transaction_streams_across_runs(spark, tiny_dir):
     # a run with nothing new changes nothing
     again = fraud_kpis_stream(spark, f"{landing}/*", state, ck2)
     assert_same_rows(rows_of(again), rows_of(headline))
+
+
+def test_streams_over_an_empty_landing_folder(spark):
+    from tollgate.streaming.trips import dedup_trip_stream, stored_revenue
+
+    empty = fresh_location(spark, "empty")
+    os.makedirs(empty.replace("file:", ""), exist_ok=True)
+    headline = fraud_kpis_stream(spark, empty, fresh_location(spark, "state"), fresh_location(spark, "ck"))
+    assert [tuple(r) for r in headline.collect()] == [(0, 0, None, None, None, 0, None, 0)]
+    payment_types = spark.createDataFrame([(1, "Credit card")], "payment_type bigint, description string")
+    trips = dedup_trip_stream(spark, empty, empty, payment_types, fresh_location(spark, "t"), fresh_location(spark, "ck"))
+    assert trips.count() == 0 and trips.columns[0] == "trip_id"
+    assert stored_revenue(spark, fresh_location(spark, "r")).count() == 0

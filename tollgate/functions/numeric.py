@@ -72,5 +72,6 @@ def percent(part: Column, whole: Column, digits: int) -> Column:
 
 
 def unrounded_percent(part: Column, whole: Column) -> Column:
-    """``part × 100 / whole`` as an unrounded double."""
-    return part.cast("double") * F.lit(100.0) / whole.cast("double")
+    """``part × 100 / whole`` as an unrounded double; NULL when ``whole`` is 0 (nothing to take a
+    share of)."""
+    return F.when(whole != 0, part.cast("double") * F.lit(100.0) / whole.cast("double"))

@@ -88,4 +88,9 @@ def fraud_kpis_stream(spark: SparkSession, source_dir: str, state_dir: str, chec
 
     stream = transaction_stream(spark, source_dir, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(update), checkpoint)
+    if not table_exists(spark, f"{state_dir}/headline"):
+        # nothing has arrived yet: the headline of no transactions
+        from tollgate.plans.fraud import fraud_kpis
+
+        return fraud_kpis(score_transactions(spark.createDataFrame([], TRANSACTIONS_RAW)))
     return spark.read.parquet(f"{state_dir}/headline")

@@ -29,6 +29,7 @@ from tollgate.plans.trips import (
     stage_green,
     stage_yellow,
     trip_facts,
+    trips_cleaned,
     trips_unioned,
     zone_dimension,
 )
@@ -104,8 +105,23 @@ def dedup_trip_stream(spark: SparkSession, green_dir: str, yellow_dir: str, paym
 
     best = best_trip_per_key(unioned_trip_stream(spark, green_dir, yellow_dir, max_files_per_trigger))
     run_available(best.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    if not table_exists(spark, trips_path):
+        return _empty_facts(spark).select(*CLEANED_COLUMNS)
     return read_stored(spark, trips_path).select(*CLEANED_COLUMNS)
 
 
+def _empty_facts(spark: SparkSession) -> DataFrame:
+    """Trip facts of no trips, with the facts' columns and types (nothing has arrived yet)."""
+    green = stage_green(spark.createDataFrame([], GREEN_RAW))
+    yellow = stage_yellow(spark.createDataFrame([], YELLOW_RAW))
+    payment_types = spark.createDataFrame([], "payment_type bigint, description string")
+    zones = spark.createDataFrame([], "LocationID bigint, Borough string, Zone string, service_zone string")
+    cleaned = trips_cleaned(trips_unioned(green, yellow), payment_types)
+    return trip_facts(cleaned, zone_dimension(zones))
+
+
 def stored_revenue(spark: SparkSession, revenue_path: str) -> DataFrame:
-    return read_stored(spark, revenue_path).select(*REVENUE_COLUMNS) if table_exists(spark, revenue_path) else None
+    """The maintained revenue table; empty (with the report's columns) before any trip arrived."""
+    if not table_exists(spark, revenue_path):
+        return monthly_zone_revenue(_empty_facts(spark)).select(*REVENUE_COLUMNS)
+    return read_stored(spark, revenue_path).select(*REVENUE_COLUMNS)
