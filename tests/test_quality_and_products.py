@@ -56,6 +56,8 @@ def test_freshness_thresholds(spark):
         df = spark.createDataFrame([(as_of - dt.timedelta(hours=hours),)], "t timestamp_ntz")
         out.append(check_freshness(df, "t", as_of).first().status)
     assert out == ["pass", "warn", "error"]
+    empty = spark.createDataFrame([], "t timestamp_ntz")
+    assert check_freshness(empty, "t", as_of).first().status == "error"
 
 
 def test_dedup_keeps_earliest_and_null_first(spark):

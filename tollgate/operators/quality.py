@@ -85,7 +85,8 @@ def enforce_contract(df: DataFrame, schema: StructType) -> DataFrame:
 def check_freshness(df: DataFrame, column: str, as_of, warn_after_hours: float = 24, error_after_hours: float = 48,
                     source: str | None = None) -> DataFrame:
     """Age in hours of the newest value of ``column`` at ``as_of``: status ``error`` past
-    ``error_after_hours``, ``warn`` past ``warn_after_hours``, else ``pass``."""
+    ``error_after_hours`` or when there is no value at all, ``warn`` past ``warn_after_hours``,
+    else ``pass``."""
     from tollgate.functions.temporal import date_bound
 
     newest = F.max(F.col(column))
@@ -93,7 +94,12 @@ def check_freshness(df: DataFrame, column: str, as_of, warn_after_hours: float =
     age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), date_bound(as_of)) / F.lit(3_600_000_000.0)
     out = out.withColumn("age_hours", age.cast("double"))
     status = first_match_label(
-        [(F.col("age_hours") > error_after_hours, "error"), (F.col("age_hours") > warn_after_hours, "warn")], "pass"
+        [
+            (F.col("max_loaded_at").isNull(), "error"),  # an empty source is not fresh
+            (F.col("age_hours") > error_after_hours, "error"),
+            (F.col("age_hours") > warn_after_hours, "warn"),
+        ],
+        "pass",
     )
     out = out.withColumn("status", status)
     if source is not None:

@@ -73,7 +73,7 @@ WITH s AS (
   FROM s
 )
 SELECT source, max_loaded_at, age_hours,
-       CASE WHEN age_hours > 48 THEN 'error' WHEN age_hours > 24 THEN 'warn' ELSE 'pass' END AS status
+       CASE WHEN max_loaded_at IS NULL OR age_hours > 48 THEN 'error' WHEN age_hours > 24 THEN 'warn' ELSE 'pass' END AS status
 FROM a
 """
 
