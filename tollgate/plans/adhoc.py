@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.fingerprints import fingerprint_bytes, fingerprint_hex, printed
-from tollgate.functions.temporal import date_bound, month_label_from_filename, service_from_filename
+from tollgate.functions.temporal import month_label_from_filename, service_from_filename
 from tollgate.operators.aggregates import approx_quantiles
 from tollgate.operators.filters import filter_between, filter_time_window
 from tollgate.operators.joins import Lookup, inner_join_dimension, left_join_dimension

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.operators.aggregates import approx_count_distinct, describe_numeric, null_profile, value_counts
+from tollgate.operators.aggregates import describe_numeric, null_profile, value_counts
 from tollgate.operators.quality import quality_report
 from tollgate.plans import fraud
 from tollgate.session import prepare_session
