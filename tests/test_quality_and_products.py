@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from tollgate.operators.dedup import dedupe_keep_first
 from tollgate.operators.quality import (
     Check,
