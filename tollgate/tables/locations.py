@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -37,6 +37,25 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tollgate/{name}/{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path object and the file system that holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared location and return the stored rows.
+
+    Later steps read the files instead of repeating the plan, and a lost executor costs only the
+    reads it was doing. The location belongs to this run and goes when the driver process ends."""
+    spark = df.sparkSession
+    path = fresh_location(spark, name)
+    df.write.parquet(path)
+    target, fs = _file_system(spark, path)
+    fs.deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class TargetBusy(RuntimeError):
     """Another run is writing the same target."""
 
