@@ -137,7 +137,7 @@ def decode(ids: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     @F.arrow_udf("binary")
     def decoded(tokens: pa.Array) -> pa.Array:
         own = codec(ranks, pattern)
-        values, offsets = tokens.values.to_numpy(zero_copy_only=False).tolist(), tokens.offsets.to_numpy().tolist()
-        return pa.array([own.decode(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.binary())
+        values, offsets = tokens.values.to_numpy(), tokens.offsets.to_numpy().tolist()
+        return pa.array([own.decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.binary())
 
     return decoded(F.coalesce(ids, F.array().cast("array<int>")))
