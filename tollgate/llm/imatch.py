@@ -21,11 +21,9 @@ from pyspark.sql.types import DoubleType
 
 # Shares of documents that hold a term, as bounds of the band.
 RAREST, MOST_COMMON = 0.0005, 0.2
-# Each subset keeps one in so many terms; every rate is drawn SUBSETS times.
+# Each subset keeps one in so many terms (powers of 2); every rate is drawn SUBSETS times.
 RATES = [4, 16, 64, 256, 1024]
 SUBSETS = 24
-DIGITS = 8
-EMPTY = "-" * DIGITS
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SEEDS = np.arange(1, SUBSETS + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
 _TERM = re.compile(r"\w+")
@@ -61,22 +59,18 @@ def learn_lexicon(docs: DataFrame, text_column: str, rarest: float = RAREST, mos
 
 
 def fingerprint(text: str, lexicon: np.ndarray) -> str:
-    """One hash of eight hex digits per subset, ``--------`` where a subset holds none of the terms.
+    """One hash of eight hex digits per subset, zero where a subset holds none of the terms.
     A text with no term in the lexicon is judged by all its terms."""
     terms = term_hashes(text)
     if len(lexicon):
         known = terms[lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms]
         terms = known if len(known) else terms
     mixed = (terms ^ _SEEDS) * _MIX
-    draws = (mixed ^ mixed >> np.uint64(32)) * _MIX >> np.uint64(40)
-    out = []
-    for subset, draw in enumerate(draws):
-        kept = terms
-        for rate in RATES:
-            chosen = draw % np.uint64(rate) == 0
-            kept, draw = kept[chosen], draw[chosen]  # each rate divides the next
-            out.append(f"{xxhash.xxh32_intdigest(kept.tobytes(), subset):08x}" if len(kept) else EMPTY)
-    return "".join(out)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * _MIX
+    draws = mixed >> np.uint64(40)
+    # The hash of a set of terms is the sum of theirs, so all subsets of one rate take a single step.
+    sums = [np.where(draws & np.uint64(rate - 1), np.uint64(0), mixed | np.uint64(1)).sum(1) for rate in RATES]
+    return np.stack(sums, 1).astype(">u4").tobytes().hex()
 
 
 def fingerprints(text: Column, lexicon: np.ndarray) -> Column:
@@ -94,10 +88,9 @@ def alike(a: str, b: str) -> float:
     the rates at which a third of the subsets or more hold terms of either document."""
     if a == b:
         return 1.0
-    x = np.array([a[i:i + DIGITS] for i in range(0, len(a), DIGITS)]).reshape(SUBSETS, len(RATES))
-    y = np.array([b[i:i + DIGITS] for i in range(0, len(b), DIGITS)]).reshape(SUBSETS, len(RATES))
-    used = ((x != EMPTY) | (y != EMPTY)).sum(0)
-    same = ((x == y) & (x != EMPTY)).sum(0)
+    x, y = (np.frombuffer(bytes.fromhex(f), ">u4").reshape(SUBSETS, len(RATES)) for f in (a, b))
+    used = ((x != 0) | (y != 0)).sum(0)
+    same = ((x == y) & (x != 0)).sum(0)
     enough = used >= SUBSETS / 3
     return float((same[enough] / used[enough]).max()) if enough.any() else 0.0
 
