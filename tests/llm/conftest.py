@@ -1,0 +1,3 @@
+from tests.conftest import spark  # the shared session
+
+__all__ = ["spark"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pieces whose ids a worker remembers; it forgets all of them when there are more.
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 250_000
 NO_PAIR = 1 << 62
 
 

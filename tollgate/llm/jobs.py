@@ -12,7 +12,14 @@ from tollgate.llm import byte_bpe, exact_dedup, language_profiles, line_dedup, q
 MIX_POWERS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 
 
+def bound_python_batches(spark: SparkSession, megabytes: int = 8) -> None:
+    """Send texts to Python in batches of a few megabytes, so that workers stay small however long
+    the texts are. This changes a setting of the caller's session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    bound_python_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -42,7 +49,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = fold(F.col("doc_id"), 3) == 1
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    net = quality_cnn.learn_quality(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"), "doc_id", "text", "quality")
+    net = quality_cnn.learn_quality(docs.where(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_cnn.quality_score(F.col("text"), net).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

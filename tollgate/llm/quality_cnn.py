@@ -17,7 +17,7 @@ STEP = 4  # bytes between two positions of a filter
 HALF_CHUNK = 256  # bytes; a chunk is two of these
 FILTERS = 64
 # Labelled documents of each class that the network learns from.
-SAMPLE_PER_CLASS = 1200
+SAMPLE_PER_CLASS = 800
 
 
 def _byte_features() -> np.ndarray:
@@ -64,7 +64,7 @@ class QualityNet:
         first = np.arange(per_doc.sum()) + np.repeat(np.cumsum(halves) - halves - np.cumsum(per_doc) + per_doc, per_doc)
         return first, first + np.repeat(halves > 1, per_doc), per_doc
 
-    def probabilities(self, texts: list[bytes], at_once: int = 1 << 22) -> np.ndarray:
+    def probabilities(self, texts: list[bytes], at_once: int = 1 << 20) -> np.ndarray:
         """One probability per text; texts are taken in groups of about ``at_once`` bytes."""
         out, group, size = [], [], 0
         for text in [*texts, None]:
@@ -78,7 +78,7 @@ class QualityNet:
 
     def _group(self, texts: list[bytes]) -> np.ndarray:
         data, halves = lay_out(texts)
-        piece = 1 << 20  # bytes whose filter responses are held at once, a whole number of half-chunks
+        piece = 1 << 18  # bytes whose filter responses are held at once, a whole number of half-chunks
         pooled = np.concatenate([self._halves(data[a:a + piece + HALF_CHUNK])[1].max(1)[: piece // HALF_CHUNK]
                                  for a in range(0, len(data), piece)])
         first, last, per_doc = self._chunks(halves)
@@ -127,20 +127,24 @@ def train(texts: list[bytes], good: np.ndarray, share_good: float, epochs: int =
     return net
 
 
-def learn_quality(labelled: DataFrame, id_column: str, text_column: str, label_column: str,
-                  per_class: int = SAMPLE_PER_CLASS) -> QualityNet | None:
+def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  label_column: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> QualityNet | None:
     """Train on at most ``per_class`` whole documents of either class, drawn by a hash of the
-    identifier. Rows without a label are ignored and a NULL text counts as empty. ``None`` when
-    one of the two classes has no rows."""
-    rows = labelled.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-                           (F.col(label_column) > 0).alias("good")).where("good IS NOT NULL")
-    counts = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
+    identifier. Only the drawn texts are fetched.
+
+    Documents without a label are ignored, a NULL text counts as empty, and of rows that repeat an
+    identifier one is used. ``None`` when one of the two classes has no documents."""
+    marked = (docs.select(F.col(id_column).alias("id")).join(
+        labels.select(F.col(id_column).alias("id"), (F.col(label_column) > 0).alias("good")), "id")
+        .where("good IS NOT NULL").groupBy("id").agg(F.max("good").alias("good")))
+    counts = {r["good"]: r["count"] for r in marked.groupBy("good").count().collect()}
     if len(counts) < 2:
         return None
-    drawn = [rows.where(F.col("good") == good).orderBy(F.xxhash64("id"), "text").limit(per_class)
-             .select("text").toPandas()["text"].str.encode("utf-8").tolist() for good in (False, True)]
-    truth = np.repeat([0.0, 1.0], [len(x) for x in drawn])
-    return train(drawn[0] + drawn[1], truth, counts[True] / sum(counts.values()))
+    drawn = [marked.where(F.col("good") == good).orderBy(F.xxhash64("id"), "id").limit(per_class) for good in (False, True)]
+    chosen = docs.sparkSession.createDataFrame([tuple(r) for some in drawn for r in some.collect()], marked.schema)
+    texts = (docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+             .join(F.broadcast(chosen), "id").dropDuplicates(["id"]).orderBy("id").toPandas())
+    return train([t.encode("utf-8") for t in texts["text"]], texts["good"].to_numpy(float), counts[True] / sum(counts.values()))
 
 
 def quality_score(text: Column, net: QualityNet | None) -> Column:
