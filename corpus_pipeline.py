@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm import byte_bpe, exact_dedup, quality_cnn, simhash, source_mixing
-from tollgate.llm.jobs import MIX_POWERS
+from tollgate.llm.jobs import MIX_POWERS, bound_python_batches
 from tollgate.operators.joins import sized_broadcast
 from tollgate.tables.locations import stored
 
@@ -33,8 +33,9 @@ def without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality network, trained on the labelled ones, scores 0.5 or more.
     Documents keep all their columns; without labels of both kinds all stay."""
+    bound_python_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    net = quality_cnn.learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"), "doc_id", "text", "quality")
+    net = quality_cnn.learn_quality(docs, labels)
     return docs.where(quality_cnn.quality_score(F.col("text"), net) >= 0.5)
 
 
@@ -46,6 +47,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the one with the smallest document id."""
+    bound_python_batches(spark)
     keyed, key = with_row_key(docs)
     groups = simhash.simhash_duplicates(keyed, key, "text", shingle_words=4, max_bits=4)
     return without(keyed, key, groups.where(F.col(key) != F.col("component_id")).select(key))
@@ -61,6 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back. NULL texts have none."""
+    bound_python_batches(spark)
     ranks = byte_bpe.read_ranks()
     ids = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode(F.col("text"), ranks).alias("token_ids"))
     text = F.coalesce("text", F.lit("")).cast("binary")
