@@ -8,20 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Largest lookup (in rows) that is shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
+# And in bytes, with texts, binaries and nested values measured.
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """What a row of ``df`` takes, about."""
+    size = F.lit(8 * len(df.columns))
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += F.coalesce(F.octet_length(F.to_json(F.struct(field.name))), F.lit(0))
+    return size
 
 
 def sized_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``broadcast(lookup)`` when it holds at most ``max_rows`` rows, else ``lookup``.
+    """Return ``broadcast(lookup)`` when it holds at most ``max_rows`` rows and
+    ``BROADCAST_BYTE_LIMIT`` bytes, else ``lookup``.
 
-    Counting a lookup is one cheap scan; it proves the bound instead of trusting file-size
+    Measuring a lookup is one cheap scan; it proves the bound instead of trusting file-size
     estimates."""
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
+    n, size = lookup.limit(max_rows + 1).select(_row_bytes(lookup).alias("size")).agg(F.count("size"), F.sum("size")).first()
+    return F.broadcast(lookup) if n <= max_rows and (size or 0) <= BROADCAST_BYTE_LIMIT else lookup
 
 
 class Lookup:

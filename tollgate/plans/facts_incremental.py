@@ -19,7 +19,7 @@ from tollgate.plans.loads import filename_month_at_most
 from tollgate.plans.trips import FACT_COLUMNS, TripWarehouse
 from tollgate.session import prepare_session
 from tollgate.sources.files import read_table
-from tollgate.tables.locations import fresh_location
+from tollgate.tables.locations import fresh_location, stored
 from tollgate.tables.merge import incremental_upsert
 from tollgate.tables.writers import read_stored, table_exists
 
@@ -38,16 +38,19 @@ def facts_from_months(spark: SparkSession, tables_dir: str, last_month: int | No
 
 
 def merge_increment(spark: SparkSession, target_path: str, increment: DataFrame, columns: Sequence[str]) -> None:
-    """Apply the high-water rule and merge on ``trip_id`` into the table at ``target_path``."""
+    """Apply the high-water rule and merge on ``trip_id`` into the table at ``target_path``. The merge
+    reads its rows several times, so they are computed and stored once."""
     batch = increment
     if table_exists(spark, target_path):
         batch = filter_after_high_water(increment, "pickup_datetime", read_stored(spark, target_path, merge_schema=True))
     batch = batch.withColumn(PARTITION, month_start(F.col("pickup_datetime")))
-    incremental_upsert(spark, target_path, batch, "trip_id", PARTITION, [*columns])
+    incremental_upsert(spark, target_path, stored(batch, "fact-increment"), "trip_id", PARTITION, [*columns])
 
 
-def stored_facts(spark: SparkSession, target_path: str, columns: Sequence[str]) -> DataFrame:
-    return read_stored(spark, target_path, merge_schema=True).select(*columns)
+def stored_facts(spark: SparkSession, target_path: str, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored table, read with the columns and types of ``facts``; a column that no stored row
+    has yet is NULL."""
+    return spark.read.schema(facts.select(*columns).schema).parquet(target_path)
 
 
 def trip_facts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,8 +58,9 @@ def trip_facts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     target = fresh_location(spark, "fct_trips_incremental")
     merge_increment(spark, target, facts_from_months(spark, tables_dir, 3), FACT_COLUMNS)
-    merge_increment(spark, target, facts_from_months(spark, tables_dir, None), FACT_COLUMNS)
-    return stored_facts(spark, target, FACT_COLUMNS)
+    facts = facts_from_months(spark, tables_dir, None)
+    merge_increment(spark, target, facts, FACT_COLUMNS)
+    return stored_facts(spark, target, facts, FACT_COLUMNS)
 
 
 def trip_facts_monthly_replay(spark: SparkSession, tables_dir: str, passes: int = 6) -> DataFrame:
@@ -69,7 +73,7 @@ def trip_facts_monthly_replay(spark: SparkSession, tables_dir: str, passes: int
     for m in range(1, passes + 1):
         increment = facts_from_months(spark, tables_dir, m).withColumn("loaded_in_pass", F.lit(m).cast("int"))
         merge_increment(spark, target, increment, columns)
-    return stored_facts(spark, target, columns)
+    return stored_facts(spark, target, increment, columns)
 
 
 def trip_facts_new_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +83,9 @@ def trip_facts_new_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_location(spark, "fct_trips_new_columns")
     merge_increment(spark, target, facts_from_months(spark, tables_dir, 3), FACT_COLUMNS)
     carry = ["congestion_surcharge"]
-    merge_increment(spark, target, facts_from_months(spark, tables_dir, None, carry), [*FACT_COLUMNS, *carry])
-    return stored_facts(spark, target, [*FACT_COLUMNS, *carry])
+    facts = facts_from_months(spark, tables_dir, None, carry)
+    merge_increment(spark, target, facts, [*FACT_COLUMNS, *carry])
+    return stored_facts(spark, target, facts, [*FACT_COLUMNS, *carry])
 
 
 def trip_facts_replay_losses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,9 +124,10 @@ def staged_transaction_checks(spark: SparkSession, tables_dir: str) -> DataFrame
     return report.select("test", "column_name", "failures", "status")
 
 
-def ingest_transactions_csv(spark: SparkSession, csv_path: str, output_path: str, n_files: int = 16) -> DataFrame:
+def ingest_transactions_csv(spark: SparkSession, csv_path: str, output_path: str, n_files: int | None = None) -> DataFrame:
     """Read the raw transaction CSV by header with inferred types, derive the features and
-    replace ``output_path`` with ``n_files`` Parquet files; returns the written folder."""
+    replace ``output_path`` with ``n_files`` Parquet files (one per task if not given); returns the
+    written folder."""
     prepare_session(spark)
     features = fraud.transaction_features(csv_scan_inferred(spark, csv_path))
     parquet_overwrite(features, output_path, n_files=n_files)

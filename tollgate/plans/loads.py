@@ -95,13 +95,14 @@ class MergedTripTable:
             out = hex_fingerprint(rows).withColumn(self.partition, month_start(F.col("tpep_pickup_datetime")))
         else:
             out = binary_fingerprint(rows).withColumn(self.partition, calendar_date(F.col("lpep_pickup_datetime")))
-        return out.select(*[f.name for f in self.schema.fields])
+        return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def load_file(self, rows: DataFrame, view_name: str | None = None) -> None:
         """Merge one monthly file: reload the staging table with it, stamp, insert new
         fingerprints."""
         self.create_if_absent()
-        staging_reload(rows, self.staging_path, ["filename", *self.columns])
+        types = {f.name: f.dataType.simpleString() for f in self.schema.fields if f.name in self.columns}
+        staging_reload(rows, self.staging_path, ["filename", *self.columns], types)
         staged = self.spark.read.parquet(self.staging_path)
         if view_name:
             staged.createOrReplaceTempView(view_name)
@@ -123,7 +124,10 @@ class MergedTripTable:
         merge_insert_only(self.spark, self.path, kept, "unique_row_id", self.partition)
 
     def table(self) -> DataFrame:
-        return read_stored(self.spark, self.path).select(*[f.name for f in self.schema.fields if f.name != self.partition])
+        """The merged rows; none before the first load."""
+        stored = (self.spark.read.schema(self.schema).parquet(self.path) if table_exists(self.spark, self.path)
+                  else self.spark.createDataFrame([], self.schema))
+        return stored.select(*[f.name for f in self.schema.fields if f.name != self.partition])
 
 
 def monthly_filenames(raw: DataFrame) -> list[str]:
@@ -247,17 +251,20 @@ def fhv_yearly_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the zone and payment-type lookup tables; a failing lookup does not stop the
-    other. Returns the zone table (the payment-type table is the view ``payment_type_lookup``)."""
+    """Replace the zone and payment-type lookup tables. A failing lookup does not stop the other; its
+    error is raised once both were tried. Returns the zone table (the payment-type table is the view ``payment_type_lookup``)."""
     prepare_session(spark)
     outputs: dict[str, DataFrame] = {}
+    failed: Exception | None = None
     for name, view in (("taxi_zones", "zone_lookup"), ("payment_types", "payment_type_lookup")):
         try:
             stored = create_table_as(read_table(spark, tables_dir, name), fresh_location(spark, name))
             stored.createOrReplaceTempView(view)
             outputs[name] = stored
         except Exception as exc:  # one lookup failing leaves the other to load
-            outputs[name] = spark.createDataFrame([(name, str(exc)[:500])], "lookup string, error string")
+            failed = exc
+    if failed:
+        raise failed
     return outputs["taxi_zones"]
 
 

@@ -59,7 +59,7 @@ def headline_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
         F.sum("fraud_amount_n").alias("fraud_amount_n"),
         F.sum("high_risk_transactions").cast("bigint").alias("high_risk_transactions"),
     )
-    fraudulent = spark.read.parquet(f"{state_dir}/fraud_customers").agg(F.count_distinct("customer_id")).scalar()
+    fraudulent = spark.read.schema("customer_id string, batch_id long").parquet(f"{state_dir}/fraud_customers").agg(F.count_distinct("customer_id")).scalar()
     return totals.withColumn("fraudulent_customers", fraudulent).select(
         "total_transactions", "fraud_cases",
         unrounded_percent(F.col("fraud_cases"), F.col("total_transactions")).alias("fraud_rate_pct"),

@@ -37,7 +37,7 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tollgate/{name}/{uuid.uuid4().hex}"
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop path object and the file system that holds it."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,7 +51,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_location(spark, name)
     df.write.parquet(path)
-    target, fs = _file_system(spark, path)
+    target, fs = file_system(spark, path)
     fs.deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
 

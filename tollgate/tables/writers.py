@@ -8,19 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tollgate.tables.locations import file_system
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether ``path`` holds files or partitions of a table. A table that cannot be read exists all
+    the same, so nothing takes its place."""
+    target, fs = file_system(spark, path)
+    return fs.exists(target) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(target))
 
 
 def read_stored(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
@@ -63,10 +62,11 @@ def truncate_load(spark: SparkSession, source_paths: str | Sequence[str], target
 
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
-    """Create an empty typed table once; returns True when it was created by this call."""
+    """Create an empty typed table once; returns True when it was created by this call. A partitioned
+    table has no file until its first rows, so creating it again before then does no harm."""
     if table_exists(spark, path):
         return False
-    spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
     return True
 
 
