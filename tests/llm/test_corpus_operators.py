@@ -99,6 +99,8 @@ def test_bpe_equals_tiktoken(spark):
     for row in ids.select("text", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("back")).collect():
         assert row["ids"] == own.encode_ordinary(row["text"] or "")
         assert bytes(row["back"]).decode() == (row["text"] or "")
+    both = frame(spark, texts).select("text", byte_bpe.encode_and_check(F.col("text"), ranks).alias("b")).select("text", "b.*").collect()
+    assert all(r["decodes"] and r["token_ids"] == own.encode_ordinary(r["text"] or "") for r in both)
 
 
 def test_shared_lines(spark):

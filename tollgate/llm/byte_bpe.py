@@ -130,6 +130,25 @@ def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     return encoded(F.coalesce(text, F.lit("")))
 
 
+def encode_and_check(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """``struct<token_ids array<int>, decodes boolean>``: the ids of a text and whether decoding them
+    gives it back. One worker does both, which takes less memory than :func:`encode` and
+    :func:`decode` in turn."""
+
+    @F.arrow_udf("struct<token_ids:array<int>,decodes:boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        own = codec(ranks, pattern)
+        ids, decodes = [], []
+        for text in texts.to_pylist():
+            ids.append(own.encode(text))
+            decodes.append(own.decode(ids[-1].tolist()) == text.encode())
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
+        return pa.StructArray.from_arrays([lists, pa.array(decodes, pa.bool_())], ["token_ids", "decodes"])
+
+    return checked(F.coalesce(text, F.lit("")))
+
+
 def decode(ids: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """The bytes (binary) that an array of token ids stands for. NULL ids count as none; an id
     outside the table fails the job."""
