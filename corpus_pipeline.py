@@ -64,11 +64,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back. NULL texts have none."""
     bound_python_batches(spark)
-    ranks = byte_bpe.read_ranks()
-    ids = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode(F.col("text"), ranks).alias("token_ids"))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                      (byte_bpe.decode(F.col("token_ids"), ranks) == text).alias("decodes"))
+    checked = docs.select("doc_id", "lang", "source", byte_bpe.encode_and_check(F.col("text"), byte_bpe.read_ranks()).alias("b"))
+    return checked.select("doc_id", "lang", "source", F.size("b.token_ids").cast("long").alias("n_tokens"), "b.*")
 
 
 STAGES = [
