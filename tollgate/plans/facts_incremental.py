@@ -50,7 +50,7 @@ def merge_increment(spark: SparkSession, target_path: str, increment: DataFrame,
 def stored_facts(spark: SparkSession, target_path: str, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stored table, read with the columns and types of ``facts``; a column that no stored row
     has yet is NULL."""
-    return spark.read.schema(facts.select(*columns).schema).parquet(target_path)
+    return spark.read.schema(facts.select(*columns).schema).parquet(target_path).select(*columns)
 
 
 def trip_facts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
