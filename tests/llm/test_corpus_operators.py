@@ -74,7 +74,6 @@ def test_near_links_miss_no_pair(spark):
     found = {p: p for p in points}
     component, expected = found, {p: root(p) for p in points}
     for a, b in links:
-        assert ((a ^ b) & (1 << 64) - 1).bit_count() <= 64
         component[max(root(a), root(b))] = min(root(a), root(b))
     assert {p: root(p) for p in points} == expected
 
