@@ -21,7 +21,9 @@ def test_classifier_quality_on_later_steps(spark, small_dir):
 
 
 def test_training_rows_exclude_scored_steps(spark, small_dir):
-    features = fraud_model.model_features(transaction_features(read_table(spark, small_dir, "transactions_raw")))
-    train = features.where(F.col("step") <= fraud_model.TRAIN_UNTIL_STEP)
-    assert train.where(F.col("step") > 600).count() == 0
+    features = transaction_features(read_table(spark, small_dir, "transactions_raw"))
+    used = fraud_model.training_rows(features)
+    assert used.agg(F.max("step")).first()[0] <= 600
+    totals = [r[0] for r in used.groupBy("label").agg(F.sum("weight")).select("sum(weight)").collect()]
+    assert len(totals) == 2 and abs(totals[0] - totals[1]) < 1e-6 * totals[0]
     assert "isFraud" not in fraud_model.NUMERIC_FEATURES and "isFlaggedFraud" not in fraud_model.NUMERIC_FEATURES

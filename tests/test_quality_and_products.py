@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tollgate.operators.dedup import dedupe_keep_first
 from tollgate.operators.quality import (
     Check,
@@ -95,3 +97,15 @@ def test_invalid_bodies_and_prices(spark):
     assert bad == {3: "invalid_json", 4: "no_products", 6: "no_products"}
     avg = {r.brand: r.avg_price for r in average_price_by_brand_from(products_projected_from(feeds(spark))).collect()}
     assert avg == {"A": 17.25, "N/A": None, None: 12.99, " A": None}
+
+
+def test_repeated_keys_and_what_follows_a_value(spark):
+    bodies = ['{"products": [{"brand": "A", "price": 1}], "page": 1, "page": 2}', '{"products": []} and more', "1, 2",
+              "{'products': []}", '{"products": "[1]"}', ""]
+    df = spark.createDataFrame([(i, "u", b) for i, b in enumerate(bodies)], "fetch_id bigint, source_url string, body string")
+    assert {r.fetch_id: r.reason for r in invalid_feed_bodies_from(df).collect()} == {
+        1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 4: "no_products", 5: "invalid_json"}
+    assert [tuple(r) for r in products_projected_from(df).collect()] == [(0, 0, "A", "1")]
+    long = spark.range(1).select(F.lit(7).alias("fetch_id"), F.lit("u").alias("source_url"), F.concat(
+        F.lit('[{"brand": "'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}]')).alias("body"))
+    assert invalid_feed_bodies_from(long).isEmpty()

@@ -92,3 +92,22 @@ def test_streams_over_an_empty_landing_folder(spark):
     trips = dedup_trip_stream(spark, empty, empty, payment_types, fresh_location(spark, "t"), fresh_location(spark, "ck"))
     assert trips.count() == 0 and trips.columns[0] == "trip_id"
     assert stored_revenue(spark, fresh_location(spark, "r")).count() == 0
+
+
+def test_empty_landing_folder_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    table = ingest_new_files(spark, str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "ckpt"))
+    assert table.count() == 0 and "unique_row_id" in table.columns
+
+
+def test_month_in_two_parts_keeps_all_copies(spark, tiny_dir):
+    """The second part repeats trips of the first; a new checkpoint then reads both parts again."""
+    trip = read_table(spark, tiny_dir, "yellow_trips").where(F.col("filename") == "yellow_tripdata_2024-01.csv").limit(3)
+    landing, target, checkpoint, later = (fresh_location(spark, n) for n in ("landing", "target", "ckpt", "ckpt"))
+    for expected in (3, 6):
+        trip.coalesce(1).write.mode("append").partitionBy("filename").parquet(landing)
+        assert ingest_new_files(spark, landing, target, checkpoint).count() == expected
+    assert ingest_new_files(spark, landing, target, later).count() == 6
+    resent = trip.withColumn("filename", F.lit("yellow_tripdata_2024-02.csv"))
+    resent.coalesce(1).write.mode("append").partitionBy("filename").parquet(landing)
+    assert ingest_new_files(spark, landing, target, checkpoint).count() == 6

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from tests.conftest import assert_same_rows, rows_of
 from tollgate.operators.filters import filter_after_high_water
 from tollgate.plans.loads import MergedTripTable, backfill, file_rows, monthly_filenames
 from tollgate.sources.files import read_table
+from tollgate.tables.locations import work_root
 from tollgate.tables.merge import incremental_upsert, merge_insert_only
+from tollgate.tables.writers import partitioned_clustered_write
 
 
 def scratch() -> str:
@@ -94,3 +97,19 @@ def test_insert_only_never_updates(spark):
     spark.createDataFrame([("a", 1)], "k string, v bigint").write.parquet(path)
     merge_insert_only(spark, path, spark.createDataFrame([("a", 2), ("b", 3), ("b", 3)], "k string, v bigint"), "k")
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("a", 1), ("b", 3), ("b", 3)]
+
+
+def test_partitions_get_few_files_and_no_copies_stay(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 16).select(F.col("id").cast("string").alias("k"), (F.col("id") % 10).alias("day"),
+                                                (F.col("id") % 7).alias("vendor"))
+    merged, laid_out, upserted = (str(tmp_path / n) for n in ("merged", "laid_out", "upserted"))
+    work = Path(work_root(spark)) / "tollgate" / "upsert-staging"
+    merge_insert_only(spark, merged, rows, "k", "day")
+    partitioned_clustered_write(rows, laid_out, "day", ["vendor", "k"])
+    for _ in range(2):
+        incremental_upsert(spark, upserted, rows, "k", "day")
+    for path in (merged, laid_out, upserted):
+        stored_rows = spark.read.parquet(path)
+        assert stored_rows.count() == 20_000
+        assert len(stored_rows.inputFiles()) <= 20
+    assert not list(work.glob("*"))

@@ -16,11 +16,12 @@ from tollgate.functions.fingerprints import fingerprint_bytes, fingerprint_hex,
 from tollgate.functions.temporal import month_label_from_filename, service_from_filename
 from tollgate.operators.aggregates import approx_quantiles
 from tollgate.operators.filters import filter_between, filter_time_window
-from tollgate.operators.joins import Lookup, inner_join_dimension, left_join_dimension
+from tollgate.operators.joins import Lookup, inner_join_dimension, left_join_dimension, sized_broadcast
 from tollgate.operators.ordering import top_k
 from tollgate.operators.quality import check_freshness
 from tollgate.session import prepare_session
 from tollgate.sources.files import read_table
+from tollgate.tables.locations import stored
 
 # The seven fields of the hexadecimal yellow-trip fingerprint, in concatenation order.
 HEX_FINGERPRINT_FIELDS = [
@@ -206,17 +207,13 @@ def cross_file_duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFram
     """Yellow trips re-sent in a later monthly file: per fingerprint and later file, the first
     file holding it and the number of copies in the later file.
 
-    Rows are first counted per (fingerprint, file) with map-side reduction; the earliest file
-    per fingerprint is then a window over at most one row per file, so no fingerprint's raw
-    rows ever gather in one task."""
-    from pyspark.sql import Window
-
-    yellow = hex_fingerprint(_tables(spark, tables_dir, "yellow_trips"))
-    per_file = yellow.groupBy("unique_row_id", "filename").agg(F.count(F.lit(1)).alias("copies"))
-    first = F.min("filename").over(Window.partitionBy("unique_row_id"))
-    return per_file.withColumn("first_filename", first).where(F.col("filename") > F.col("first_filename")).select(
-        "unique_row_id", "first_filename", "filename", "copies"
-    )
+    One aggregate finds the few fingerprints whose first and last file differ; only their rows
+    are then counted per file."""
+    yellow = hex_fingerprint(_tables(spark, tables_dir, "yellow_trips")).select("unique_row_id", "filename")
+    span = yellow.groupBy("unique_row_id").agg(F.min("filename").alias("first_filename"), F.max("filename").alias("last_filename"))
+    resent = stored(span.where("first_filename < last_filename").drop("last_filename"), "resent-trips")
+    return (yellow.join(sized_broadcast(resent), "unique_row_id").where(F.col("filename") > F.col("first_filename"))
+            .groupBy("unique_row_id", "first_filename", "filename").agg(F.count(F.lit(1)).alias("copies")))
 
 
 def fhv_base_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

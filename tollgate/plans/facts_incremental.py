@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.temporal import month_start
 from tollgate.operators.filters import filter_after_high_water
-from tollgate.plans.loads import filename_month_at_most
+from tollgate.plans.loads import rows_up_to_month
 from tollgate.plans.trips import FACT_COLUMNS, TripWarehouse
 from tollgate.session import prepare_session
 from tollgate.sources.files import read_table
@@ -32,8 +32,8 @@ def facts_from_months(spark: SparkSession, tables_dir: str, last_month: int | No
     green = read_table(spark, tables_dir, "green_trips")
     yellow = read_table(spark, tables_dir, "yellow_trips")
     if last_month is not None:
-        green = green.where(filename_month_at_most(last_month))
-        yellow = yellow.where(filename_month_at_most(last_month))
+        green = rows_up_to_month(green, last_month)
+        yellow = rows_up_to_month(yellow, last_month)
     return TripWarehouse(spark, tables_dir, carry=carry, green=green, yellow=yellow).facts()
 
 

@@ -21,6 +21,7 @@ from tollgate.operators.joins import Lookup
 from tollgate.plans.fraud import transaction_features
 from tollgate.session import prepare_session
 from tollgate.sources.files import read_table
+from tollgate.tables.locations import stored
 
 NUMERIC_FEATURES = [
     "amount_filled", "old_balance_origin", "new_balance_origin", "old_balance_dest", "new_balance_dest",
@@ -48,7 +49,7 @@ def class_weights(train: DataFrame) -> DataFrame:
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     weights = counts.withColumn("weight", total / (F.lit(2.0) * F.col("n"))).select("label", "weight")
-    return train.join(Lookup(weights).frame, ["label"], "left")
+    return train.join(Lookup(stored(weights, "class-weights")).frame, ["label"], "left")
 
 
 def pipeline(seed: int = 7) -> Pipeline:
@@ -61,9 +62,13 @@ def pipeline(seed: int = 7) -> Pipeline:
     ])
 
 
+def training_rows(features: DataFrame, until_step: int = TRAIN_UNTIL_STEP) -> DataFrame:
+    """The labelled transactions up to ``until_step``, with features and class weights."""
+    return class_weights(model_features(features).where((F.col("step") <= until_step) & F.col("isFraud").isNotNull()))
+
+
 def train(features: DataFrame, until_step: int = TRAIN_UNTIL_STEP) -> PipelineModel:
-    labelled = model_features(features).where((F.col("step") <= until_step) & F.col("isFraud").isNotNull())
-    return pipeline().fit(class_weights(labelled))
+    return pipeline().fit(training_rows(features, until_step))
 
 
 def score(model: PipelineModel, features: DataFrame, after_step: int = TRAIN_UNTIL_STEP) -> DataFrame:
@@ -95,7 +100,7 @@ def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     features = transaction_features(read_table(spark, tables_dir, "transactions_raw"))
     model = train(features)
-    scored = score(model, features)
+    scored = stored(score(model, features), "fraud-scores")  # read by each metric and by the caller
     metrics = evaluation(scored)
     spark.createDataFrame([(k, float(v)) for k, v in metrics.items()], "metric string, value double") \
         .createOrReplaceTempView("fraud_classifier_metrics")

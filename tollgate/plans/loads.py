@@ -13,10 +13,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.functions.temporal import calendar_date, month_label_from_filename, month_start
+from tollgate.functions.temporal import calendar_date, month_start
 from tollgate.plans.adhoc import binary_fingerprint, hex_fingerprint
 from tollgate.session import prepare_session
 from tollgate.sources.files import (
@@ -28,7 +28,7 @@ from tollgate.sources.files import (
     table_path,
 )
 from tollgate.sources.schemas import YELLOW_FILE_TYPES, columns
-from tollgate.tables.locations import fresh_location, single_writer
+from tollgate.tables.locations import fresh_location, single_writer, staged
 from tollgate.tables.merge import earliest_file_rows, merge_insert_only
 from tollgate.tables.writers import (
     create_table_as,
@@ -68,6 +68,9 @@ GREEN_MERGED = columns(
     "total_amount double, payment_type bigint, trip_type string, congestion_surcharge double, pickup_date date"
 )
 
+# The Parquet file in which a row of a monthly file arrived. Stored with streamed rows only.
+LANDED_PART = "landed_part"
+
 
 class MergedTripTable:
     """An insert-only merged trip table for one service.
@@ -90,12 +93,13 @@ class MergedTripTable:
         return create_table_if_absent(self.spark, self.path, self.schema, [self.partition])
 
     def stamp(self, rows: DataFrame) -> DataFrame:
-        """Add the fingerprint, the file name and the partition column."""
+        """Add the fingerprint, the file name and the partition column; keep ``landed_part`` if present."""
         if self.service == "yellow":
             out = hex_fingerprint(rows).withColumn(self.partition, month_start(F.col("tpep_pickup_datetime")))
         else:
             out = binary_fingerprint(rows).withColumn(self.partition, calendar_date(F.col("lpep_pickup_datetime")))
-        return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        part = [LANDED_PART] if LANDED_PART in rows.columns else []
+        return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields], *part)
 
     def load_file(self, rows: DataFrame, view_name: str | None = None) -> None:
         """Merge one monthly file: reload the staging table with it, stamp, insert new
@@ -110,18 +114,18 @@ class MergedTripTable:
 
     def load_files_at_once(self, rows: DataFrame) -> None:
         """Merge rows from several files in one job: each fingerprint keeps only the rows of the
-        earliest file (by file month) holding it, then new fingerprints are inserted.
+        earliest file (by file month) holding it, then new fingerprints are inserted. When rows carry
+        ``landed_part``, a monthly file may arrive in several parts over time, and all its copies land.
 
         The stamped rows are stored once in the run's work folder: the earliest-file rule reads
         them twice (per-key minimum and the join back), and reading stored rows is cheaper than
         fingerprinting every row twice; it also cuts the lineage before the shuffles."""
         self.create_if_absent()
-        stamped_path = fresh_location(self.spark, "stamped-batch")
-        self.stamp(rows).write.parquet(stamped_path)
-        stamped = self.spark.read.parquet(stamped_path)
-        # Monthly files of one service differ only in their "yyyy-MM" suffix, which sorts by month.
-        kept = earliest_file_rows(stamped, "unique_row_id", F.substring_index(F.col("filename"), "_", -1))
-        merge_insert_only(self.spark, self.path, kept, "unique_row_id", self.partition)
+        parts = ("filename", LANDED_PART) if LANDED_PART in rows.columns else None
+        with staged(self.stamp(rows), "stamped-batch") as stamped:
+            # Monthly files of one service differ only in their "yyyy-MM" suffix, which sorts by month.
+            kept = earliest_file_rows(stamped, "unique_row_id", F.substring_index(F.col("filename"), "_", -1))
+            merge_insert_only(self.spark, self.path, kept, "unique_row_id", self.partition, parts)
 
     def table(self) -> DataFrame:
         """The merged rows; none before the first load."""
@@ -278,15 +282,16 @@ def yellow_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     native.createOrReplaceTempView("yellow_tripdata_native")
     laid_out_path = fresh_location(spark, "yellow_tripdata_partitioned")
     with_day = native.withColumn("dropoff_date", calendar_date(F.col("tpep_dropoff_datetime")))
-    partitioned_clustered_write(with_day, laid_out_path, "dropoff_date", ["VendorID"])
+    partitioned_clustered_write(with_day, laid_out_path, "dropoff_date", ["VendorID", "tpep_dropoff_datetime"])
     laid_out = spark.read.parquet(laid_out_path)
     laid_out.createOrReplaceTempView("yellow_tripdata_partitioned")
     return laid_out.select(*native.columns, "dropoff_date")
 
 
-def filename_month_at_most(month: int, year: int = 2024) -> Column:
-    y, m = month_label_from_filename(F.col("filename"))
-    return (y < year) | ((y == year) & (m <= month))
+def rows_up_to_month(raw: DataFrame, month: int, year: int = 2024) -> DataFrame:
+    """Rows of the monthly files up to a month, chosen by file name so that the scan skips the rest."""
+    last = f"{year}-{month:02d}"
+    return raw.where(F.col("filename").isin([n for n in monthly_filenames(raw) if n.rsplit("_", 1)[-1][:7] <= last]))
 
 
 def green_parquet_db_load(spark: SparkSession, parquet_path: str, zones: DataFrame, url: str,

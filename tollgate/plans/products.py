@@ -1,8 +1,8 @@
 """The product feed job.
 
 Fetched catalogue pages arrive as JSON text: an object with the products under ``products`` or a
-bare array of products. Each body is validated and classified through Spark's semi-structured
-VARIANT type; its product elements are then read as text and each element as a
+bare array of products. Spark's JSON functions tell whether a body is one JSON value, of any size
+and with repeated keys or not; its product elements are then read as text and each element as a
 ``map<string,string>``, which keeps the difference between a missing key and an explicit JSON
 null and leaves numbers as their JSON text (``24.0`` stays ``24.0``). Products are exploded into
 one record per element, projected to the chosen fields with a default for missing keys, and the
@@ -27,23 +27,24 @@ DEFAULT_FIELDS = ["brand", "price"]
 MISSING = "N/A"
 
 
-def _parsed(feeds: DataFrame) -> DataFrame:
-    v = F.try_parse_json(F.col("body"))
-    return feeds.withColumn("__doc", v)
+# Standard JSON only (no single quotes, no NaN), with strings of any length.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
-def _product_array(doc: Column) -> Column:
-    """The top-level array, or the array under ``products`` of an object; NULL otherwise."""
-    return F.coalesce(F.try_variant_get(doc, "$", "array<variant>"), F.try_variant_get(doc, "$.products", "array<variant>"))
+def is_json(body: Column) -> Column:
+    """Whether a text is exactly one JSON value. Put in a list before an end mark, it must give a
+    list of two: a broken value breaks the list, and anything after the value adds to it."""
+    end = "end of body"
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{end}"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(listed) == 2) & (F.element_at(listed, -1) == end), F.lit(False))
 
 
-def _element_texts(body: Column, doc: Column) -> Column:
+def _element_texts(body: Column) -> Column:
     """The product elements of a body as JSON texts: the top-level array's elements, or those of
-    the array under ``products``; NULL when the body holds neither."""
-    top_is_array = F.try_variant_get(doc, "$", "array<variant>").isNotNull()
-    nested_is_array = F.try_variant_get(doc, "$.products", "array<variant>").isNotNull()
-    return (F.when(top_is_array, F.from_json(body, "array<string>"))
-            .when(nested_is_array, F.from_json(body, "struct<products: array<string>>").getField("products")))
+    the array under ``products``; NULL when the body holds neither or is not valid JSON."""
+    top_is_array = body.rlike(r"^\s*\[")
+    return F.when(is_json(body), F.when(top_is_array, F.from_json(body, "array<string>", STRICT)).otherwise(
+        F.from_json(body, "struct<products: array<string>>", STRICT).getField("products")))
 
 
 def json_records(feeds: DataFrame, body_column: str = "body", keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
@@ -51,7 +52,7 @@ def json_records(feeds: DataFrame, body_column: str = "body", keep: Sequence[str
     (0-based index in its array) and ``product``, the element's keys mapped to their values as
     text (NULL for an element that is not an object)."""
     body = F.col(body_column)
-    parsed = feeds.withColumn("__elements", _element_texts(body, F.try_parse_json(body)))
+    parsed = feeds.withColumn("__elements", _element_texts(body))
     exploded = parsed.select(*keep, F.posexplode(F.col("__elements")).alias("position", "__element"))
     return exploded.select(*keep, "position", F.from_json(F.col("__element"), "map<string,string>").alias("product"))
 
@@ -76,10 +77,9 @@ def products_projected_from(feeds: DataFrame, fields: Sequence[str] = DEFAULT_FI
 def invalid_feed_bodies_from(feeds: DataFrame) -> DataFrame:
     """Fetched pages whose body is not valid JSON (``invalid_json``) or holds no product list
     (``no_products``), with the body length in characters. Empty product lists are valid."""
-    parsed = _parsed(feeds)
-    reason = (F.when(F.col("__doc").isNull(), F.lit("invalid_json"))
-              .when(_product_array(F.col("__doc")).isNull(), F.lit("no_products")))
-    return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+    body = F.col("body")
+    reason = F.when(~is_json(body), F.lit("invalid_json")).when(_element_texts(body).isNull(), F.lit("no_products"))
+    return feeds.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "fetch_id", "source_url", "reason", F.length("body").cast("int").alias("body_length")
     )
 

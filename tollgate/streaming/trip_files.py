@@ -2,15 +2,17 @@
 
 Each run merges every file that arrived since the last run into the merged trip table, then
 stops. Within one micro-batch, a fingerprint keeps only the rows of the earliest file holding
-it; against the table, only fingerprints it lacks are inserted. Replaying a micro-batch after a
-failure inserts nothing twice, because its fingerprints are then already in the table."""
+it; against the table, only fingerprints it lacks are inserted, or holds only from other parts of the
+same monthly file, which may arrive in any number of Parquet files. Replaying a micro-batch after a
+failure inserts nothing twice, because the rows of its files are then already in the table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollgate.plans.loads import MergedTripTable
+from tollgate.plans.loads import LANDED_PART, MergedTripTable
 from tollgate.session import prepare_session
 from tollgate.sources.schemas import GREEN_RAW, YELLOW_RAW
 from tollgate.streaming.runner import run_available
@@ -36,7 +38,7 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, target_path: str, ch
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
         table.load_files_at_once(batch)
 
-    stream = landing_stream(spark, landing_dir, schema, max_files_per_trigger)
+    stream = landing_stream(spark, landing_dir, schema, max_files_per_trigger).select("*", F.col("_metadata.file_path").alias(LANDED_PART))
     run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
     table.create_if_absent()
     return table.table()

@@ -36,7 +36,7 @@ from tollgate.plans.trips import (
 from tollgate.session import prepare_session
 from tollgate.sources.schemas import GREEN_RAW, YELLOW_RAW
 from tollgate.streaming.runner import run_available
-from tollgate.tables.locations import fresh_location
+from tollgate.tables.locations import staged
 from tollgate.tables.merge import incremental_upsert
 from tollgate.tables.writers import read_stored, table_exists
 
@@ -96,12 +96,10 @@ def dedup_trip_stream(spark: SparkSession, green_dir: str, yellow_dir: str, paym
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         # Store the micro-batch once: the merge reads it several times, and a stored copy does
         # not re-run the stateful aggregate.
-        staged_path = fresh_location(spark, "dedup-batch")
-        _cleaned(changed, payment_lookup).write.parquet(staged_path)
-        cleaned = spark.read.parquet(staged_path)
-        incremental_upsert(spark, trips_path, cleaned, "trip_id", PARTITION)
-        if zone_dim is not None and revenue_path is not None:
-            _refresh_revenue(spark, trips_path, revenue_path, cleaned.select(PARTITION), zone_dim)
+        with staged(_cleaned(changed, payment_lookup), "dedup-batch") as cleaned:
+            incremental_upsert(spark, trips_path, cleaned, "trip_id", PARTITION)
+            if zone_dim is not None and revenue_path is not None:
+                _refresh_revenue(spark, trips_path, revenue_path, cleaned.select(PARTITION), zone_dim)
 
     best = best_trip_per_key(unioned_trip_stream(spark, green_dir, yellow_dir, max_files_per_trigger))
     run_available(best.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)

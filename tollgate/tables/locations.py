@@ -56,6 +56,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, name: str):
+    """As :func:`stored`, for rows that only the ``with`` block reads: their files go when it ends, so
+    a load or a stream that runs for long leaves no copies behind."""
+    spark = df.sparkSession
+    path = fresh_location(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        target, fs = file_system(spark, path)
+        fs.delete(target, True)
+
+
 class TargetBusy(RuntimeError):
     """Another run is writing the same target."""
 

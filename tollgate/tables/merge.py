@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.tables.locations import fresh_location
+from tollgate.tables.locations import staged
 from tollgate.tables.writers import read_stored, table_exists
 
 
@@ -36,40 +36,54 @@ def _partition_filter(batch: DataFrame, partition_column: str) -> Column | None:
     return cond
 
 
+def gathered(rows: DataFrame, partition_column: str) -> DataFrame:
+    """Bring the rows of each partition together before a write, so that it gets few files instead
+    of one from every task. Adaptive execution splits large partitions and joins small ones."""
+    return rows.hint("rebalance", F.col(partition_column))
+
+
 def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
-                      partition_column: str | None = None) -> None:
+                      partition_column: str | None = None, parts: tuple[str, str] | None = None) -> None:
     """Append the batch rows whose ``key`` is absent from the target; rows sharing a key inside
     the batch all land.
 
+    ``parts`` names the columns holding a row's file and the part of that file it arrived in, for
+    files that arrive in several parts: a row also lands when the target holds its key only from
+    other parts of the same file. A part that arrives again adds nothing.
+
     When the target is partitioned by a column that the key determines (a pickup date when the
     key fingerprints the pickup time), only the target partitions the batch touches are read
     for the anti-join. The append reads the target's files as listed when the plan is built
     and publishes its own files only when the write job commits, so reading and appending the
     same table in one job is safe; a failed job publishes nothing."""
     if table_exists(spark, target_path):
-        target = read_stored(spark, target_path)
+        target = spark.read.schema(batch.schema).parquet(target_path) if parts else read_stored(spark, target_path)
+        existing = target
         if partition_column:
             cond = _partition_filter(batch, partition_column)
             existing = target.where(cond) if cond is not None else target.limit(0)
-            # Joining on the key alone (it determines the partition) keeps the batch's partitioning
-            # by key, so a batch already shuffled by key is not shuffled again.
-            new_rows = batch.join(existing.select(key), [key], "left_anti")
+        # Joining on the key alone (it determines the partition) keeps the batch's partitioning
+        # by key, so a batch already shuffled by key is not shuffled again.
+        if parts:
+            file, part = parts
+            held = existing.select(F.col(key).alias("__key"), F.col(file).alias("__file"), F.col(part).alias("__part"))
+            other_part = F.coalesce((F.col(file) == F.col("__file")) & (F.col(part) != F.col("__part")), F.lit(False))
+            new_rows = batch.join(held, (F.col(key) == F.col("__key")) & ~other_part, "left_anti")
         else:
-            new_rows = batch.join(target.select(key), [key], "left_anti")
+            new_rows = batch.join(existing.select(key), [key], "left_anti")
     else:
         new_rows = batch
-    writer = new_rows.write.mode("append")
     if partition_column:
-        writer = writer.partitionBy(partition_column)
-    writer.parquet(target_path)
+        gathered(new_rows, partition_column).write.mode("append").partitionBy(partition_column).parquet(target_path)
+    else:
+        new_rows.write.mode("append").parquet(target_path)
 
 
 def earliest_file_rows(batch: DataFrame, key: str, file_order: Column) -> DataFrame:
     """Keep, for every key, the rows of the earliest file (by ``file_order``) holding it, all of
     its copies there.
 
-    The earliest file per key is an aggregate (reduced map-side, so a hot key stays cheap) joined
-    back on the key; adaptive execution splits a skewed key on the join's large side."""
+    The earliest file per key is an aggregate, reduced map-side, joined back on the key."""
     ordered = batch.withColumn("__file_order", file_order)
     first = ordered.groupBy(key).agg(F.min("__file_order").alias("__first_order"))
     kept = ordered.join(first, [key], "inner").where(F.col("__file_order") == F.col("__first_order"))
@@ -87,7 +101,7 @@ def incremental_upsert(spark: SparkSession, target_path: str, batch: DataFrame,
     partition overwrite. The first run (no target yet) writes the batch as the table. Columns
     the batch adds appear in the table; rows of untouched partitions read them as NULL."""
     if not table_exists(spark, target_path):
-        batch.write.mode("overwrite").partitionBy(partition_column).parquet(target_path)
+        gathered(batch, partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(target_path)
         return
     target = read_stored(spark, target_path, merge_schema=True)
     cond = _partition_filter(batch, partition_column)
@@ -98,8 +112,6 @@ def incremental_upsert(spark: SparkSession, target_path: str, batch: DataFrame,
     merged = kept.unionByName(batch, allowMissingColumns=True)
     if output_columns:
         merged = merged.select(*output_columns, partition_column)
-    staged_path = fresh_location(spark, "upsert-staging")
-    merged.write.mode("overwrite").partitionBy(partition_column).parquet(staged_path)
-    staged = read_stored(spark, staged_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(target_path))
+    with staged(merged, "upsert-staging") as content:
+        (gathered(content, partition_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_column).parquet(target_path))

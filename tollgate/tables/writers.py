@@ -94,9 +94,10 @@ def partitioned_clustered_write(df: DataFrame, path: str, partition_column: str,
     ``cluster_by`` inside every file, so that range filters on the partition column prune
     folders and filters on the clustering columns skip row groups by their statistics.
 
-    No shuffle: each task sorts its own rows, so a hot partition value never lands in a single
-    task."""
-    (df.sortWithinPartitions(partition_column, *cluster_by).write.mode("overwrite")
+    Rows are dealt to tasks by ranges of all these columns, so a partition's files hold neighbouring
+    values. End ``cluster_by`` with a column of many values, which lets a busy partition be split."""
+    cluster_by = list(cluster_by)
+    (df.repartitionByRange(partition_column, *cluster_by).sortWithinPartitions(partition_column, *cluster_by).write.mode("overwrite")
      .option("maxRecordsPerFile", max_records_per_file).partitionBy(partition_column).parquet(path))
 
 
