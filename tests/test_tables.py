@@ -16,7 +16,7 @@ from tollgate.plans.loads import MergedTripTable, backfill, file_rows, monthly_f
 from tollgate.sources.files import read_table
 from tollgate.tables.locations import work_root
 from tollgate.tables.merge import incremental_upsert, merge_insert_only
-from tollgate.tables.writers import partitioned_clustered_write
+from tollgate.tables.writers import partitioned_clustered_write, table_exists
 
 
 def scratch() -> str:
@@ -113,3 +113,10 @@ def test_partitions_get_few_files_and_no_copies_stay(spark, tmp_path):
         assert stored_rows.count() == 20_000
         assert len(stored_rows.inputFiles()) <= 20
     assert not list(work.glob("*"))
+
+
+def test_partition_column_that_starts_with_underscores(spark, tmp_path):
+    path = str(tmp_path / "months")
+    assert not table_exists(spark, path)
+    spark.range(3).select("id", F.lit("a").alias("__month")).write.partitionBy("__month").parquet(path)
+    assert table_exists(spark, path)

@@ -19,7 +19,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds files or partitions of a table. A table that cannot be read exists all
     the same, so nothing takes its place."""
     target, fs = file_system(spark, path)
-    return fs.exists(target) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(target))
+    if not fs.exists(target):
+        return False
+    names = [f.getPath().getName() for f in fs.listStatus(target)]
+    # Names that start with an underscore are hidden, save for partitions such as "__month=2024-01-01".
+    return any(not n.startswith(".") and ("=" in n or not n.startswith("_")) for n in names)
 
 
 def read_stored(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
