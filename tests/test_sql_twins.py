@@ -17,6 +17,8 @@ from tollgate.plans import (
     product_sql,
     products,
     trip_jobs,
+    trip_report_sql,
+    trip_reports,
     trip_sql,
 )
 
@@ -68,6 +70,11 @@ CASES = [
     (products.average_price_by_brand, product_sql.AVERAGE_PRICE_BY_BRAND),
     (products.product_feed_report, product_sql.AVERAGE_PRICE_BY_BRAND),
     (products.invalid_feed_bodies, product_sql.INVALID_FEED_BODIES),
+    (products.product_price_history, product_sql.PRODUCT_PRICE_HISTORY),
+    (fraud_jobs.fraud_account_networks, fraud_sql.FRAUD_ACCOUNT_NETWORKS),
+    (trip_reports.vendor_monthly_activity, trip_report_sql.VENDOR_MONTHLY_ACTIVITY),
+    (trip_reports.zone_service_share, trip_report_sql.ZONE_SERVICE_SHARE),
+    (trip_reports.trip_build_reconciliation, trip_report_sql.TRIP_BUILD_RECONCILIATION),
 ]
 
 

@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.casts import flag_to_boolean
 from tollgate.functions.labels import first_match_label
-from tollgate.functions.numeric import exact_mean, exact_sum, percent, round_half_up, unrounded_percent
+from tollgate.functions.numeric import decimal_of, exact_mean, exact_sum, percent, round_half_up, unrounded_percent
 from tollgate.operators.aggregates import conditional_count, share_of_total
+from tollgate.operators.graph import connected_components
+from tollgate.operators.joins import sized_broadcast
+from tollgate.tables.locations import stored
 
 # A transaction above this amount is large (200,000 exactly is not).
 LARGE_TRANSACTION_AMOUNT = 200_000
@@ -28,8 +31,6 @@ SIZE_BUCKETS = [(10_000, "SMALL"), (100_000, "MEDIUM"), (500_000, "LARGE")]
 
 TRANSACTION_TYPES = ["CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER"]
 
-RISK_LEVELS = ["CONFIRMED_FRAUD", "HIGH_RISK", "MEDIUM_RISK", "LOW_RISK"]
-
 FEATURE_COLUMNS = [
     "step", "type", "amount", "customer_id", "old_balance_origin", "new_balance_origin", "recipient_id",
     "old_balance_dest", "new_balance_dest", "isFraud", "isFlaggedFraud", "is_large_transaction", "balance_mismatch",
@@ -43,11 +44,6 @@ STAGED_COLUMNS = [
 
 FACT_COLUMNS = [*STAGED_COLUMNS, "risk_level", "origin_balance_change", "transaction_size"]
 
-RAW_SCHEMA = (
-    "step bigint, type string, amount double, nameOrig string, oldbalanceOrg double, newbalanceOrig double, "
-    "nameDest string, oldbalanceDest double, newbalanceDest double, isFraud bigint, isFlaggedFraud bigint"
-)
-
 BALANCES = ["old_balance_origin", "new_balance_origin", "old_balance_dest", "new_balance_dest"]
 
 
@@ -300,3 +296,24 @@ def balance_noise(features: DataFrame) -> DataFrame:
         conditional_count(real).alias("cent_mismatches"),
         conditional_count(exact & ~real).alias("noise_only_mismatches"),
     )
+
+
+def fraud_account_networks(facts: DataFrame) -> DataFrame:
+    """Accounts joined by fraudulent transactions, directly or through others: one row per account
+    with its network's smallest account, size, frauds received and their exact amount.
+
+    Frauds are first reduced to one row per recipient, and the networks are stored apart from the
+    accounts, so that an account or a network with very many frauds stays cheap. A NULL sender is no
+    account."""
+    frauds = stored(facts.where(F.col("is_fraud")).select("customer_id", "recipient_id", "amount"), "fraud-links")
+    received = frauds.groupBy(F.col("recipient_id").alias("account_id")).agg(
+        F.count(F.lit(1)).alias("frauds"), F.sum(decimal_of(F.col("amount"))).alias("total"))
+    accounts = frauds.select(F.explode(F.array("customer_id", "recipient_id")).alias("account_id")).dropna().distinct()
+    linked = connected_components(frauds.select("customer_id", "recipient_id").distinct(), "customer_id", "recipient_id")
+    members = stored(accounts.join(linked.withColumnRenamed("node", "account_id"), "account_id", "left")
+                     .select("account_id", F.coalesce("component", "account_id").alias("network_id")), "fraud-network-members")
+    networks = stored(members.join(received, "account_id", "left").groupBy("network_id").agg(
+        F.count(F.lit(1)).alias("network_accounts"), F.coalesce(F.sum("frauds"), F.lit(0)).alias("network_frauds"),
+        F.sum("total").cast("double").alias("network_amount")), "fraud-networks")
+    return members.join(sized_broadcast(networks), "network_id").select(
+        "account_id", "network_id", "network_accounts", "network_frauds", "network_amount")

@@ -164,3 +164,8 @@ def run_fraud_batch(spark: SparkSession, ingested_path: str) -> tuple[DataFrame,
 def transaction_balance_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance mismatches per type: exact, in whole cents, and floating-point noise only."""
     return fraud.balance_noise(fraud.transaction_features(_raw(spark, tables_dir)))
+
+
+def fraud_account_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole rings of accounts linked by fraudulent transactions, for investigators."""
+    return fraud.fraud_account_networks(_facts(spark, tables_dir))

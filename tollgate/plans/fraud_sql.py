@@ -175,3 +175,20 @@ SELECT type, count(*) AS transactions, count(*) FILTER (WHERE balance_mismatch =
        count(*) FILTER (WHERE balance_mismatch = 1 AND NOT real_mismatch) AS noise_only_mismatches
 FROM c GROUP BY 1
 """
+
+FRAUD_ACCOUNT_NETWORKS = f"""
+WITH RECURSIVE f AS MATERIALIZED (
+  SELECT customer_id AS s, recipient_id AS r, amount FROM ({TRANSACTION_FACTS}) t WHERE is_fraud
+), links AS MATERIALIZED (
+  SELECT s AS a, r AS b FROM f WHERE s IS NOT NULL UNION SELECT r, s FROM f WHERE s IS NOT NULL UNION SELECT r, r FROM f
+  UNION SELECT s, s FROM f WHERE s IS NOT NULL
+), reach AS (
+  SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a
+), members AS (SELECT a AS account_id, min(b) AS network_id FROM reach GROUP BY 1),
+frauds AS (
+  SELECT network_id, count(*) AS n, CAST(sum(CAST(amount AS DECIMAL(38,2))) AS DOUBLE) AS total
+  FROM f JOIN members ON f.r = members.account_id GROUP BY 1
+)
+SELECT account_id, m.network_id, count(*) OVER (PARTITION BY m.network_id) AS network_accounts, n AS network_frauds, total AS network_amount
+FROM members m JOIN frauds USING (network_id)
+"""

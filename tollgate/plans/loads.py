@@ -13,30 +13,33 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.functions.temporal import calendar_date, month_start
+from tollgate.functions.temporal import calendar_date, date_bound, month_start
 from tollgate.plans.adhoc import binary_fingerprint, hex_fingerprint
 from tollgate.session import prepare_session
 from tollgate.sources.files import (
+    csv_external_table,
     csv_scan_by_name,
     month_range,
+    monthly_file_scan,
+    monthly_files,
     parquet_external_table,
     parquet_scan,
     read_table,
     table_path,
 )
-from tollgate.sources.schemas import YELLOW_FILE_TYPES, columns
+from tollgate.sources.schemas import MONTHLY_CSV_SCHEMAS, YELLOW_FILE_TYPES, columns
 from tollgate.tables.locations import fresh_location, single_writer, staged
-from tollgate.tables.merge import earliest_file_rows, merge_insert_only
+from tollgate.tables.merge import earliest_file_rows, merge_insert_only, replace_keys
 from tollgate.tables.writers import (
+    aligned,
     create_table_as,
     create_table_if_absent,
     jdbc_batch_write,
     partitioned_clustered_write,
     read_stored,
-    staging_reload,
     table_exists,
     truncate_load,
 )
@@ -72,6 +75,11 @@ GREEN_MERGED = columns(
 LANDED_PART = "landed_part"
 
 
+def file_month() -> Column:
+    """Orders the monthly files of one service, which differ only in their "yyyy-MM" suffix."""
+    return F.substring_index(F.col("filename"), "_", -1)
+
+
 class MergedTripTable:
     """An insert-only merged trip table for one service.
 
@@ -87,7 +95,6 @@ class MergedTripTable:
             self.schema, self.columns, self.partition = GREEN_MERGED, GREEN_COLUMNS, "pickup_date"
         else:
             raise ValueError(f"no merged table layout for service {service!r}")
-        self.staging_path = f"{path}__staging"
 
     def create_if_absent(self) -> bool:
         return create_table_if_absent(self.spark, self.path, self.schema, [self.partition])
@@ -101,16 +108,13 @@ class MergedTripTable:
         part = [LANDED_PART] if LANDED_PART in rows.columns else []
         return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields], *part)
 
-    def load_file(self, rows: DataFrame, view_name: str | None = None) -> None:
-        """Merge one monthly file: reload the staging table with it, stamp, insert new
-        fingerprints."""
-        self.create_if_absent()
+    def load_file(self, rows: DataFrame) -> None:
+        """Merge one monthly file: stage it with the table's columns and types (columns it lacks are
+        NULL), stamp, insert new fingerprints. The staged copy goes when the file is merged."""
         types = {f.name: f.dataType.simpleString() for f in self.schema.fields if f.name in self.columns}
-        staging_reload(rows, self.staging_path, ["filename", *self.columns], types)
-        staged = self.spark.read.parquet(self.staging_path)
-        if view_name:
-            staged.createOrReplaceTempView(view_name)
-        merge_insert_only(self.spark, self.path, self.stamp(staged), "unique_row_id", self.partition)
+        with single_writer(self.spark, self.path), staged(aligned(rows, ["filename", *self.columns], types), "staged-file") as batch:
+            self.create_if_absent()
+            merge_insert_only(self.spark, self.path, self.stamp(batch), "unique_row_id", self.partition)
 
     def load_files_at_once(self, rows: DataFrame) -> None:
         """Merge rows from several files in one job: each fingerprint keeps only the rows of the
@@ -120,13 +124,30 @@ class MergedTripTable:
         The stamped rows are stored once in the run's work folder: the earliest-file rule reads
         them twice (per-key minimum and the join back), and reading stored rows is cheaper than
         fingerprinting every row twice; it also cuts the lineage before the shuffles."""
-        self.create_if_absent()
         parts = ("filename", LANDED_PART) if LANDED_PART in rows.columns else None
-        with staged(self.stamp(rows), "stamped-batch") as stamped:
-            # Monthly files of one service differ only in their "yyyy-MM" suffix, which sorts by month.
-            kept = earliest_file_rows(stamped, "unique_row_id", F.substring_index(F.col("filename"), "_", -1))
+        with single_writer(self.spark, self.path), staged(self.stamp(rows), "stamped-batch") as stamped:
+            self.create_if_absent()
+            kept = earliest_file_rows(stamped, "unique_row_id", file_month())
             merge_insert_only(self.spark, self.path, kept, "unique_row_id", self.partition, parts)
 
+    def reload_file(self, filename: str, files: DataFrame) -> None:
+        """Replace one monthly file that was published again. ``files`` holds the raw rows of every
+        file as they are now, the new one among them.
+
+        Trips are decided anew where the old or the new file holds their fingerprint: each goes to the
+        earliest file that has it now, so a trip that only the old file kept out of a later month
+        comes back. All other rows, and the partitions without such trips, stay as they are."""
+        raw = files.select("filename", *self.columns)
+        with single_writer(self.spark, self.path):
+            target = self.spark.read.schema(self.schema).parquet(self.path)
+            reissued = self.stamp(raw.where(F.col("filename") == filename))
+            touched = target.where(F.col("filename") == filename).unionByName(reissued).select("unique_row_id", self.partition).distinct()
+            with staged(touched, "reissued-trips") as keys:
+                current = self.stamp(raw).join(keys.select("unique_row_id"), "unique_row_id", "left_semi")
+                with staged(current, "reissued-rows") as rows:
+                    decided = earliest_file_rows(rows, "unique_row_id", file_month())
+                    replace_keys(self.spark, self.path, target, keys, decided, "unique_row_id", self.partition)
+
     def table(self) -> DataFrame:
         """The merged rows; none before the first load."""
         stored = (self.spark.read.schema(self.schema).parquet(self.path) if table_exists(self.spark, self.path)
@@ -155,13 +176,35 @@ def yellow_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def green_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every green monthly file, exposed as a view, into a day-partitioned merged table
-    keyed by a binary fingerprint."""
+    """Load every green monthly file, each exposed in place as the view ``green_tripdata_ext``, into
+    a day-partitioned merged table keyed by a binary fingerprint."""
     prepare_session(spark)
     raw = read_table(spark, tables_dir, "green_trips")
     table = MergedTripTable(spark, fresh_location(spark, "green_merged"), "green")
     for name in monthly_filenames(raw):
-        table.load_file(file_rows(raw, name), view_name="green_tripdata_ext")
+        file_rows(raw, name).createOrReplaceTempView("green_tripdata_ext")
+        table.load_file(spark.table("green_tripdata_ext"))
+    return table.table()
+
+
+def merge_yellow_csv_files(spark: SparkSession, folder: str, months: Sequence[tuple[int, int]], target_path: str) -> DataFrame:
+    """Merge monthly yellow CSV files (``yellow_tripdata_<yyyy>-<MM>.csv``, gzip allowed) in the given
+    order into the table at ``target_path``. A value that does not fit its declared type fails the load."""
+    prepare_session(spark)
+    table = MergedTripTable(spark, target_path, "yellow")
+    for month in months:
+        table.load_file(monthly_file_scan(spark, folder, "yellow", [month]))
+    return table.table()
+
+
+def merge_green_csv_files(spark: SparkSession, folder: str, months: Sequence[tuple[int, int]], target_path: str) -> DataFrame:
+    """As :func:`merge_yellow_csv_files` for green files, which are queried in place as the external
+    table ``green_tripdata_ext``; columns that a file has beyond the declared ones are ignored."""
+    prepare_session(spark)
+    table = MergedTripTable(spark, target_path, "green")
+    for month, path in zip(months, monthly_files(folder, "green", months)):
+        rows = csv_external_table(spark, "green_tripdata_ext", path, MONTHLY_CSV_SCHEMAS["green"])
+        table.load_file(rows.withColumn("filename", F.lit(path.rsplit("/", 1)[-1])))
     return table.table()
 
 
@@ -178,12 +221,11 @@ def scheduled_month_load(spark: SparkSession, tables_dir: str, trigger_date="202
     wanted = f"yellow_tripdata_{label}.csv"
     raw = read_table(spark, tables_dir, "yellow_trips")
     table = MergedTripTable(spark, target_path or fresh_location(spark, "yellow_merged"), "yellow")
-    with single_writer(spark, table.path):
-        if target_path is None:
-            for name in monthly_filenames(raw):
-                if name < wanted:
-                    table.load_file(file_rows(raw, name))
-        table.load_file(file_rows(raw, wanted))
+    if target_path is None:
+        for name in monthly_filenames(raw):
+            if name < wanted:
+                table.load_file(file_rows(raw, name))
+    table.load_file(file_rows(raw, wanted))
     return table.table()
 
 
@@ -272,10 +314,10 @@ def lookup_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outputs["taxi_zones"]
 
 
-def yellow_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lay_out_yellow_trips(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Expose the yellow files as an external table, copy it into a native table, and write a
     copy partitioned by drop-off date with rows ordered by vendor inside every partition.
-    Returns the laid-out copy."""
+    Returns both copies."""
     prepare_session(spark)
     external = parquet_external_table(spark, "yellow_tripdata_external", table_path(tables_dir, "yellow_trips"))
     native = create_table_as(external, fresh_location(spark, "yellow_tripdata_native"))
@@ -285,7 +327,33 @@ def yellow_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitioned_clustered_write(with_day, laid_out_path, "dropoff_date", ["VendorID", "tpep_dropoff_datetime"])
     laid_out = spark.read.parquet(laid_out_path)
     laid_out.createOrReplaceTempView("yellow_tripdata_partitioned")
-    return laid_out.select(*native.columns, "dropoff_date")
+    return native, laid_out.select(*native.columns, "dropoff_date")
+
+
+def yellow_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the yellow warehouse tables and return the partitioned one."""
+    return lay_out_yellow_trips(spark, tables_dir)[1]
+
+
+def partition_scan_savings(spark: SparkSession, tables_dir: str, lo: str = "2024-03-01", hi: str = "2024-03-15") -> DataFrame:
+    """What the question for the vendors in a range of drop-off times has to read from the plain and
+    from the partitioned yellow table: vendors found, rows in reach and bytes.
+
+    The bytes are the sizes of the files in reach, which Spark reports with every row. Within a
+    file, a scan may read less: only the columns and row groups it needs."""
+    native, laid_out = lay_out_yellow_trips(spark, tables_dir)
+    days = F.col("dropoff_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+    in_range = F.col("tpep_dropoff_datetime").between(date_bound(lo), date_bound(hi))
+
+    def measured(layout: str, reach: DataFrame) -> DataFrame:
+        vendor = F.when(in_range, F.struct("VendorID"))  # a struct counts a NULL vendor as a value
+        per_file = reach.groupBy("_metadata.file_path").agg(F.max("_metadata.file_size").alias("size"), F.count(F.lit(1)).alias("n"),
+                                                            F.collect_set(vendor).alias("vendors"))
+        found = per_file.agg(F.size(F.array_distinct(F.flatten(F.collect_set("vendors")))).cast("bigint").alias("vendors"),
+                             F.coalesce(F.sum("n"), F.lit(0)).alias("rows_in_reach"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes_read"))
+        return found.select(F.lit(layout).alias("layout"), "vendors", "rows_in_reach", "bytes_read")
+
+    return measured("native", native).unionByName(measured("partitioned", laid_out.where(days)))
 
 
 def rows_up_to_month(raw: DataFrame, month: int, year: int = 2024) -> DataFrame:

@@ -40,3 +40,22 @@ FROM product_feeds
 WHERE NOT json_valid(body)
    OR NOT (json_type(body) = 'ARRAY' OR (json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.products'), '') = 'ARRAY'))
 """
+
+PRODUCT_PRICE_HISTORY = _PRODUCTS + f"""
+, sightings AS (
+  SELECT json_extract_string(p, '$.id') AS product_id, {_PRICE.replace('price', "json_extract_string(p, '$.price')")} AS price,
+         fetched_at, fetch_id, position
+  FROM elems JOIN (SELECT DISTINCT fetch_id, fetched_at FROM product_feeds) USING (fetch_id)
+), good AS (
+  SELECT *, lag(price) OVER w IS DISTINCT FROM price AS changed FROM sightings
+  WHERE product_id IS NOT NULL AND price IS NOT NULL WINDOW w AS (PARTITION BY product_id ORDER BY fetched_at, fetch_id, position, price)
+), numbered AS (
+  SELECT *, sum(changed::INTEGER) OVER (PARTITION BY product_id ORDER BY fetched_at, fetch_id, position, price
+                                        ROWS UNBOUNDED PRECEDING) AS period FROM good
+), periods AS (
+  SELECT product_id, CAST(period AS BIGINT) AS period, CAST(any_value(price) AS DOUBLE) AS price, min(fetched_at) AS valid_from, count(*) AS sightings
+  FROM numbered GROUP BY ALL
+)
+SELECT product_id, period, price, valid_from, lead(valid_from) OVER (PARTITION BY product_id ORDER BY period) AS valid_to, sightings
+FROM periods
+"""

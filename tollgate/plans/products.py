@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.numeric import exact_mean
@@ -94,10 +94,50 @@ def average_price_by_brand_from(projected: DataFrame) -> DataFrame:
     )
 
 
+def write_projected(feeds: DataFrame, path: str, fields: Sequence[str] = DEFAULT_FIELDS, default: str = MISSING) -> DataFrame:
+    """Write the projected records to ``path`` as JSON with nulls kept; returns the written records."""
+    json_write(products_projected_from(feeds, fields, default), path)
+    schema = "fetch_id bigint, position int, " + ", ".join(f"{f} string" for f in fields)
+    return feeds.sparkSession.read.schema(schema).json(path)
+
+
+def product_price_history_from(feeds: DataFrame) -> DataFrame:
+    """One row per product and period of unchanged price, from every sighting of a product that has
+    an id and a price that reads as a decimal number.
+
+    Sightings are first joined up within each day, where a product that every page shows is
+    split over many tasks; only the day's price changes are then ordered per product."""
+    product = F.col("product")
+    order = F.struct("fetched_at", "fetch_id", "position", "price")
+    sightings = json_records(feeds, keep=("fetch_id", "fetched_at")).select(
+        product["id"].alias("product_id"), product["price"].try_cast("decimal(38,9)").alias("price"), "fetched_at", "fetch_id",
+        "position").where("product_id IS NOT NULL AND price IS NOT NULL")
+    seen = sightings.select("product_id", "price", F.to_date("fetched_at").alias("day"), order.alias("first"), F.lit(1).alias("sightings"))
+
+    def joined_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Successive rows with equal price become one row, numbered within ``keys``."""
+        in_order = Window.partitionBy(*keys).orderBy("first")
+        changed = rows.withColumn("changed", (~F.col("price").eqNullSafe(F.lag("price").over(in_order))).cast("long"))
+        return changed.withColumn("period", F.sum("changed").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+            *keys, "period").agg(F.first("price").alias("price"), F.min("first").alias("first"), F.sum("sightings").alias("sightings"))
+
+    periods = joined_up(joined_up(seen, ["product_id", "day"]), ["product_id"])
+    following = F.lead("first.fetched_at").over(Window.partitionBy("product_id").orderBy("period"))
+    return periods.select("product_id", "period", F.col("price").cast("double").alias("price"),
+                          F.col("first.fetched_at").alias("valid_from"), following.alias("valid_to"), "sightings")
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price history of every product over all fetched pages."""
+    prepare_session(spark)
+    return product_price_history_from(read_table(spark, tables_dir, "product_feeds"))
+
+
 def products_projected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per product element of every fetched page, holding brand and price."""
+    """One record per product element of every fetched page, holding brand and price, written as JSON
+    and read back."""
     prepare_session(spark)
-    return products_projected_from(read_table(spark, tables_dir, "product_feeds"))
+    return write_projected(read_table(spark, tables_dir, "product_feeds"), fresh_location(spark, "products_projected"))
 
 
 def average_price_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,12 +158,8 @@ def run_product_feed(spark: SparkSession, feeds: DataFrame, output_dir: str,
     ``output_dir/invalid``), write the projected records as JSON with nulls kept
     (``output_dir/products``) and return the mean price per brand computed from the written
     records."""
-    projected = products_projected_from(feeds, fields, default)
     json_write(invalid_feed_bodies_from(feeds), f"{output_dir}/invalid")
-    json_write(projected, f"{output_dir}/products")
-    schema = "fetch_id bigint, position int, " + ", ".join(f"{f} string" for f in fields)
-    written = spark.read.schema(schema).json(f"{output_dir}/products")
-    return average_price_by_brand_from(written)
+    return average_price_by_brand_from(write_projected(feeds, f"{output_dir}/products", fields, default))
 
 
 def product_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:

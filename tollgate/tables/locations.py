@@ -7,6 +7,7 @@ session without that setting falls back to a new temporary folder."""
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from contextlib import contextmanager
 
@@ -75,19 +76,41 @@ class TargetBusy(RuntimeError):
 
 
 @contextmanager
-def single_writer(spark: SparkSession, target_path: str):
-    """Hold an exclusive lock on ``target_path`` for the duration of a run.
-
-    The lock is a marker file created with the file system's create-if-absent, which fails when
-    another run holds it; the marker is removed when the run ends, successful or not."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{target_path.rstrip('/')}.lock")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def single_writer(spark: SparkSession, target_path: str, stale_hours: float = 24):
+    """Hold an exclusive lock on ``target_path`` while the ``with`` block writes to it.
+
+    The lock is a marker file that names its owner, created with the file system's create-if-absent,
+    which fails when another run holds it; the marker goes when the block ends, successful or not. A
+    run that was killed leaves its marker, which the next run takes over once it is ``stale_hours``
+    old; no single write may take longer."""
+    marker, fs = file_system(spark, f"{target_path.rstrip('/')}.lock")
+    owner = uuid.uuid4().hex
+
+    def sign(overwrite: bool) -> None:
+        out = fs.create(marker, overwrite)
+        out.writeBytes(owner)
+        out.close()
+
+    def signed() -> bool:
+        if not fs.exists(marker):
+            return False
+        with_owner = fs.open(marker)
+        try:
+            return with_owner.readLine() == owner
+        finally:
+            with_owner.close()
+
     try:
-        fs.create(marker, False).close()
+        sign(overwrite=False)
     except Exception as exc:  # the file system reports an existing marker as an error
-        raise TargetBusy(f"another run is writing {target_path}") from exc
+        age = time.time() - fs.getFileStatus(marker).getModificationTime() / 1000 if fs.exists(marker) else 0
+        if age < stale_hours * 3600:
+            raise TargetBusy(f"another run is writing {target_path}") from exc
+        sign(overwrite=True)
+    if not signed():
+        raise TargetBusy(f"another run has taken over {target_path}")
     try:
         yield
     finally:
-        fs.delete(marker, False)
+        if signed():
+            fs.delete(marker, False)

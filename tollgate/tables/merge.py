@@ -115,3 +115,21 @@ def incremental_upsert(spark: SparkSession, target_path: str, batch: DataFrame,
     with staged(merged, "upsert-staging") as content:
         (gathered(content, partition_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_column).parquet(target_path))
+
+
+def replace_keys(spark: SparkSession, target_path: str, target: DataFrame, keys: DataFrame, rows: DataFrame, key: str,
+                 partition_column: str) -> None:
+    """Put ``rows`` in place of all target rows with one of ``keys`` (``key`` and its partition); a key
+    without rows goes. Only the partitions of these keys are rewritten, and one that is left without
+    rows is overwritten by an empty file, since a dynamic overwrite leaves it alone."""
+    cond = _partition_filter(keys, partition_column)
+    if cond is None:
+        return
+    kept = target.where(cond).join(keys.select(key), key, "left_anti")
+    with staged(kept.unionByName(rows), "replaced-partitions") as content:
+        filled = {r[0] for r in content.select(partition_column).distinct().collect()}
+        (gathered(content, partition_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_column).parquet(target_path))
+        for value in {r[0] for r in keys.select(partition_column).distinct().collect()} - filled:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            content.drop(partition_column).limit(0).write.mode("overwrite").parquet(f"{target_path}/{partition_column}={folder}")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,16 +74,16 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: StructType, p
     return True
 
 
-def staging_reload(batch: DataFrame, path: str, columns: Sequence[str], types: dict[str, str] | None = None) -> None:
-    """Empty the staging table and copy one batch into the listed columns; columns the batch
-    lacks stay NULL."""
+def aligned(batch: DataFrame, columns: Sequence[str], types: dict[str, str] | None = None) -> DataFrame:
+    """The listed columns of a batch with the types of the table it goes to (text where none is
+    given); columns the batch lacks are NULL."""
     types = types or {}
-    aligned = batch.select(*[
-        (F.col(c) if c in batch.columns else F.lit(None)).cast(types[c]).alias(c) if c in types
-        else (F.col(c) if c in batch.columns else F.lit(None).cast("string")).alias(c)
-        for c in columns
-    ])
-    aligned.write.mode("overwrite").parquet(path)
+
+    def column(name: str) -> Column:
+        value = F.col(name) if name in batch.columns else F.lit(None).cast("string")
+        return (value.cast(types[name]) if name in types else value).alias(name)
+
+    return batch.select(*map(column, columns))
 
 
 def create_table_as(df: DataFrame, path: str) -> DataFrame:
