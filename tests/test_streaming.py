@@ -79,6 +79,8 @@ def test_transaction_streams_across_runs(spark, tiny_dir):
     # a run with nothing new changes nothing
     again = fraud_kpis_stream(spark, f"{landing}/*", state, ck2)
     assert_same_rows(rows_of(again), rows_of(headline))
+    # However many batches ran, the state is two rows of totals, the senders and the headline.
+    assert sorted(os.listdir(state)) == ["fraud_customers", "headline", "totals_0", "totals_1"]
 
 
 def test_streams_over_an_empty_landing_folder(spark):

@@ -2,9 +2,10 @@
 
 Scoring is row-local, so the stream applies the batch rules unchanged and appends to the fact
 table through Spark's file sink, whose commit log makes every row land exactly once across
-restarts. The headline figures keep their running state as per-micro-batch partial aggregates
-stored by batch id: a replayed batch overwrites its own partial, so nothing is counted twice,
-and the headline is recomputed from the partials after every batch."""
+restarts. The headline figures keep one row of running totals and the set of fraudulent senders, so
+their state does not grow with the number of micro-batches. The totals after the last two batches
+are kept: a replayed batch starts again from those of the batch before it, and its senders are
+already in the set, so nothing is counted twice."""
 
 from __future__ import annotations
 
@@ -17,6 +18,7 @@ from tollgate.plans.fraud import score_transactions
 from tollgate.session import prepare_session
 from tollgate.sources.schemas import TRANSACTIONS_RAW
 from tollgate.streaming.runner import run_available
+from tollgate.tables.locations import staged
 from tollgate.tables.writers import table_exists
 
 
@@ -37,37 +39,56 @@ def score_transaction_stream(spark: SparkSession, source_dir: str, fact_path: st
     return spark.read.parquet(fact_path) if table_exists(spark, fact_path) else spark.createDataFrame([], scored.schema)
 
 
-def _partials(facts: DataFrame, batch_id: int) -> DataFrame:
+TOTALS = "total_transactions long, fraud_cases long, fraud_amount_sum decimal(38,2), fraud_amount_n long, high_risk_transactions long, batch_id long"
+
+
+def _batch_totals(facts: DataFrame, batch_id: int) -> DataFrame:
     fraud_amount = F.when(F.col("is_fraud"), F.col("amount").cast("decimal(38,2)"))
     return facts.agg(
         F.count(F.lit(1)).alias("total_transactions"),
         conditional_count(F.col("is_fraud")).alias("fraud_cases"),
-        F.sum(fraud_amount).alias("fraud_amount_sum"),
+        F.sum(fraud_amount).cast("decimal(38,2)").alias("fraud_amount_sum"),
         F.count(fraud_amount).alias("fraud_amount_n"),
         conditional_count(F.col("risk_level") == F.lit("HIGH_RISK")).alias("high_risk_transactions"),
-    ).withColumn("batch_id", F.lit(batch_id))
-
-
-def headline_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The headline row from the stored partials: transactions, fraud cases and rate, total and
-    mean fraud amount (cents), high-risk count and share, distinct fraudulent senders."""
-    partials = spark.read.parquet(f"{state_dir}/partials")
-    totals = partials.agg(
-        F.sum("total_transactions").cast("bigint").alias("total_transactions"),
-        F.sum("fraud_cases").cast("bigint").alias("fraud_cases"),
-        F.sum("fraud_amount_sum").alias("fraud_amount_sum"),
-        F.sum("fraud_amount_n").alias("fraud_amount_n"),
-        F.sum("high_risk_transactions").cast("bigint").alias("high_risk_transactions"),
-    )
-    fraudulent = spark.read.schema("customer_id string, batch_id long").parquet(f"{state_dir}/fraud_customers").agg(F.count_distinct("customer_id")).scalar()
-    return totals.withColumn("fraudulent_customers", fraudulent).select(
+    ).withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
+def _add_totals(spark: SparkSession, state_dir: str, facts: DataFrame, batch_id: int) -> DataFrame:
+    """Add a micro-batch to the totals of the one before it. Even and odd batches have a folder each."""
+    totals = _batch_totals(facts, batch_id)
+    before = f"{state_dir}/totals_{(batch_id + 1) % 2}"
+    if table_exists(spark, before):
+        totals = totals.unionByName(spark.read.schema(TOTALS).parquet(before))
+    sums = [F.sum(c).alias(c) for c in totals.columns if c not in ("batch_id", "fraud_amount_sum")]
+    now = f"{state_dir}/totals_{batch_id % 2}"
+    (totals.agg(*sums, F.sum("fraud_amount_sum").cast("decimal(38,2)").alias("fraud_amount_sum"), F.max("batch_id").alias("batch_id"))
+     .write.mode("overwrite").parquet(now))
+    return spark.read.schema(TOTALS).parquet(now)
+
+
+def _add_senders(spark: SparkSession, state_dir: str, facts: DataFrame) -> int:
+    """Add the fraudulent senders that the set lacks; returns how many it holds."""
+    path = f"{state_dir}/fraud_customers"
+    senders = facts.where(F.col("is_fraud") & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    if table_exists(spark, path):
+        senders = senders.join(spark.read.schema("customer_id string").parquet(path), "customer_id", "left_anti")
+    with staged(senders, "new-fraud-senders") as new:
+        if not new.isEmpty():
+            new.hint("rebalance").write.mode("append").parquet(path)
+    return spark.read.schema("customer_id string").parquet(path).count() if table_exists(spark, path) else 0
+
+
+def _headline(totals: DataFrame, fraudulent_customers: int) -> DataFrame:
+    """The headline row: transactions, fraud cases and rate, total and mean fraud amount (cents),
+    high-risk count and share, distinct fraudulent senders."""
+    return totals.select(
         "total_transactions", "fraud_cases",
         unrounded_percent(F.col("fraud_cases"), F.col("total_transactions")).alias("fraud_rate_pct"),
         F.col("fraud_amount_sum").cast("double").alias("total_fraud_amount"),
         rounded_ratio(F.col("fraud_amount_sum"), F.col("fraud_amount_n"), 2, 2).alias("avg_fraud_amount"),
         "high_risk_transactions",
         unrounded_percent(F.col("high_risk_transactions"), F.col("total_transactions")).alias("high_risk_pct"),
-        "fraudulent_customers",
+        F.lit(fraudulent_customers).cast("long").alias("fraudulent_customers"),
     )
 
 
@@ -79,12 +100,8 @@ def fraud_kpis_stream(spark: SparkSession, source_dir: str, state_dir: str, chec
 
     def update(batch: DataFrame, batch_id: int) -> None:
         facts = score_transactions(batch)
-        (_partials(facts, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{state_dir}/partials"))
-        (facts.where(F.col("is_fraud") & F.col("customer_id").isNotNull()).select("customer_id").distinct()
-         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{state_dir}/fraud_customers"))
-        headline_from_state(spark, state_dir).write.mode("overwrite").parquet(f"{state_dir}/headline")
+        customers = _add_senders(spark, state_dir, facts)
+        _headline(_add_totals(spark, state_dir, facts, batch_id), customers).write.mode("overwrite").parquet(f"{state_dir}/headline")
 
     stream = transaction_stream(spark, source_dir, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(update), checkpoint)
