@@ -186,6 +186,15 @@ def test_quality_network(spark):
     assert quality_cnn.learn_quality(docs, labels.where("quality = 1")) is None
 
 
+@pytest.mark.parametrize("per_class", [80, 200, 800])
+def test_quality_follows_the_share_of_all_labels(spark, per_class):
+    """Texts that tell nothing score the share of good labels, whether or not a class fills its sample."""
+    docs = frame(spark, [(i, "the same text") for i in range(400)])
+    labels = spark.range(400).selectExpr("id AS doc_id", "int(id % 4 > 0) AS quality")
+    net = quality_cnn.learn_quality(docs, labels, per_class=per_class)
+    assert abs(net.probabilities([b"the same text"] * 400).mean() - 0.75) < 0.05
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     rows = [(i, "x" * 400, rng.choice(["a", "a", "a", "b"]), rng.choice(["en", "en", None])) for i in range(3000)] + [(-1, None, None, None), (-2, "", "b", "en")]

@@ -88,8 +88,9 @@ class QualityNet:
 
 
 def train(texts: list[bytes], good: np.ndarray, share_good: float, epochs: int = 20, seed: int = 1) -> QualityNet:
-    """Fit the network with Adam on a class-balanced sample; ``share_good`` is the share of good
-    documents among all labelled ones, to which the probabilities are set at the end."""
+    """Fit the network with Adam on a sample that has both classes; ``share_good`` is the share of
+    good documents among all labelled ones, to which the probabilities are set at the end, from the
+    share that the sample has."""
     rng = np.random.default_rng(seed)
     net = QualityNet(rng.normal(0, 0.3, (2 * WIDTH, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
                      rng.normal(0, 0.1, FILTERS).astype(np.float32), 0.0)
@@ -123,7 +124,8 @@ def train(texts: list[bytes], good: np.ndarray, share_good: float, epochs: int =
                 v += 0.01 * (g * g - v)
                 rate = 0.01 * (1 - epoch / epochs) + 0.0005
                 value -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
-    net.offset = float(offset[0] + np.log(share_good / (1 - share_good)))
+    sampled = good.mean()
+    net.offset = float(offset[0] + np.log(share_good / (1 - share_good)) - np.log(sampled / (1 - sampled)))
     return net
 
 
