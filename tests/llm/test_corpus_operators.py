@@ -205,3 +205,27 @@ def test_mix_meets_its_targets(spark):
     share = {r["source"]: r["n"] / sum(x["n"] for x in drawn) for r in drawn}
     assert abs(share["b"] - 0.5) < 0.06
     assert source_mixing.mix_documents(docs.limit(0), {"source": 0.5, "lang": 1.0, "topic": 1.0}).count() == 0
+
+
+def test_mix_meets_its_targets_when_a_source_runs_out(spark):
+    """One source has most tokens, and the others too few for their targets at the usual share."""
+    rng = random.Random(3)
+    rows = [(i, rng.choice(["x", "x", "@"]) * 400, rng.choice("aaaaaaaabc"), rng.choice(["en", "en", "en", "es"])) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    powers = {"source": 0.5, "lang": 0.8, "topic": 0.9}
+    cells = source_mixing.mix_documents(docs, powers).select("mix.*").toPandas()
+    expected = cells["tokens"] * cells["probability"]
+    for column, power in powers.items():
+        target = cells.groupby(column)["tokens"].sum() ** power
+        share = expected.groupby(cells[column]).sum() / expected.sum()
+        assert np.allclose(share, target / target.sum(), rtol=0.015), column
+    assert cells["probability"].max() <= 1 and expected.sum() > 0.4 * cells["tokens"].sum()
+
+
+def test_mix_draws_a_very_rare_source_whole(spark):
+    rows = [(i, "x" * 400, "c" if i == 0 else "ab"[i % 4 == 1], "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    cells = source_mixing.mix_documents(docs, {"source": 0.5, "lang": 1.0, "topic": 1.0}).select("mix.*").toPandas()
+    expected = (cells["tokens"] * cells["probability"]).groupby(cells["source"]).sum()
+    assert cells["probability"][cells["source"] == "c"].tolist() == pytest.approx([1.0])
+    assert expected.sum() > 0.34 * cells["tokens"].sum() and expected["a"] / expected["b"] == pytest.approx(3**0.5, rel=0.02)
