@@ -151,6 +151,16 @@ def test_warc_records(spark):
     assert found["<urn:2>", "conversion"]["block"] == "" and len({r["record_id"] for r in found.values()}) == 4
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><style>p {}</style><body><p>One</p><p>two</p>",
+    "<head><meta charset=utf-8><title>T</title><p>One</p><p>two</p>",
+    "<body><p>One<svg class='a>b' /></p><p>two</p></body>",
+    "<body><p><svg-icon name=x></svg-icon>One</p><p>two<svg><text>no</text></svg></p></body>",
+])
+def test_page_text_goes_on_after_open_heads_and_empty_drawings(page):
+    assert warc_derivatives.page_text(page) == "One\ntwo"
+
+
 def test_fingerprints_tell_changed_from_other_texts(spark):
     rng = random.Random(5)
     vocabulary = [f"term{i}" for i in range(3000)]

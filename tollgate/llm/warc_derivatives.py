@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# The end of <head> may be omitted, so its elements with text are hidden one by one. Only an svg can close itself.
+_HIDDEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*?/>"""
+                     r"|<(script|style|noscript|template|svg|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|main|aside|pre|blockquote|title|dd|dt|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
