@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import byte_bpe, exact_dedup, language_profiles, line_dedup, quality_cnn, simhash, source_mixing
+from tollgate.llm import (
+    byte_bpe,
+    exact_dedup,
+    language_profiles,
+    line_dedup,
+    quality_cnn,
+    simhash,
+    source_mixing,
+    toxicity,
+)
 
 # How much the observed shares count for the target mix: 1 keeps them, 0 evens them out.
 MIX_POWERS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
@@ -76,3 +85,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language_profiles.learn_profiles(docs.where(~held_out), "text", "lang")
     return (docs.select("doc_id", held_out.alias("held_out"), language_profiles.identify(F.col("text"), profiles).alias("found"))
             .select("doc_id", "held_out", "found.*"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; the lexicon comes from the labelled documents of four folds in five."""
+    docs = documents(spark, folder)
+    held_out = fold(F.col("doc_id"), 5) == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.where(~held_out), labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
