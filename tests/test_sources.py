@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, rows_of
 from tollgate.operators.aggregates import grouped_measures, label_distribution
 from tollgate.operators.projections import fill_nulls, rename_columns, stamp_lineage
-from tollgate.plans.products import json_records, select_with_default
+from tollgate.plans.products import parsed_products, select_with_default
 from tollgate.sources.files import (
     csv_external_table,
     csv_scan_inferred,
+    csv_scan_typed,
     json_records_scan,
     lookup_load,
     monthly_file_scan,
@@ -91,8 +92,8 @@ def test_json_round_trip_keeps_nulls(spark, tiny_dir):
         with open(os.path.join(root, f"page{i}.json"), "w") as f:
             f.write(row.body)
     scanned = json_records_scan(spark, root).withColumn("fetch_id", F.lit(1).cast("bigint"))
-    projected = select_with_default(json_records(scanned), ["brand", "price"])
-    direct = select_with_default(json_records(feeds.withColumn("fetch_id", F.lit(1).cast("bigint"))), ["brand", "price"])
+    projected = select_with_default(scanned.withColumnRenamed("record", "product"), ["brand", "price"])
+    direct = select_with_default(parsed_products(feeds.withColumn("fetch_id", F.lit(1).cast("bigint"))), ["brand", "price"])
     def bag(rows):
         return sorted(tuple("" if v is None else v for v in r[2:]) for r in rows)
 
@@ -141,3 +142,28 @@ def test_typed_csv_fails_on_unreadable_values(spark):
         f.write("id,t\nnot-a-number,2024-01-02 03:04:05\n")
     with pytest.raises(Exception):
         csv_scan_typed(spark, bad, columns("id bigint, t timestamp_ntz")).collect()
+
+
+def test_json_records_keep_numbers_as_written(spark, tmp_path):
+    """Made-up pages: the records of a list, of a list under a chosen key, and pages that have none."""
+    pages = {"a": '[{"id": 7, "price": 136.60, "size": {"w": 1.50}},\n {"id": "x", "price": 1e2, "note": null}, 5, null]',
+             "b": '{"items": [{"price": 0.10, "n": "a\\nb"}], "products": [{"price": 2.0}]}', "c": '{"items": {"price": 1}}',
+             "d": '[{"price": 1}', "e": '[1], "end": [2]', "f": ""}
+    for name, text in pages.items():
+        (tmp_path / f"{name}.json").write_text(text)
+
+    def read(field):
+        rows = json_records_scan(spark, str(tmp_path), field).collect()
+        return sorted((r["source_file"][-6], r["position"], r["record"]) for r in rows)
+
+    listed = [("a", 0, {"id": "7", "price": "136.60", "size": '{"w": 1.50}'}), ("a", 1, {"id": "x", "price": "1e2", "note": None}), ("a", 2, None), ("a", 3, None)]
+    assert read("items") == [*listed, ("b", 0, {"price": "0.10", "n": "a\nb"})]
+    assert read("products") == [*listed, ("b", 0, {"price": "2.0"})]
+    assert read(None) == listed
+
+
+def test_a_header_in_another_order_stops_a_typed_scan(spark, tmp_path):
+    schema = columns("pickup string, dropoff string")
+    (tmp_path / "swapped.csv").write_text("dropoff,pickup\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        csv_scan_typed(spark, str(tmp_path / "swapped.csv"), schema).collect()

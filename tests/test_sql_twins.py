@@ -10,16 +10,19 @@ from tollgate.plans import (
     adhoc,
     adhoc_sql,
     facts_incremental,
+    fraud_behaviour,
     fraud_jobs,
     fraud_sql,
     load_sql,
     loads,
+    location_bitmaps,
     product_sql,
     products,
     trip_jobs,
     trip_report_sql,
     trip_reports,
     trip_sql,
+    trip_traffic,
 )
 
 CASES = [
@@ -75,6 +78,11 @@ CASES = [
     (trip_reports.vendor_monthly_activity, trip_report_sql.VENDOR_MONTHLY_ACTIVITY),
     (trip_reports.zone_service_share, trip_report_sql.ZONE_SERVICE_SHARE),
     (trip_reports.trip_build_reconciliation, trip_report_sql.TRIP_BUILD_RECONCILIATION),
+    (trip_traffic.peak_trips_on_road, trip_report_sql.PEAK_TRIPS_ON_ROAD),
+    (location_bitmaps.distinct_pickups_any_period, adhoc_sql.DISTINCT_PICKUPS_ANY_PERIOD),
+    (fraud_behaviour.sender_recent_activity, fraud_sql.SENDER_RECENT_ACTIVITY),
+    (fraud_behaviour.customer_risk_history, fraud_sql.CUSTOMER_RISK_HISTORY),
+    (fraud_behaviour.fraud_patterns, fraud_sql.FRAUD_PATTERNS),
 ]
 
 

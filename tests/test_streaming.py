@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, rows_of
 from tollgate.plans.fraud import score_transactions
 from tollgate.plans.loads import MergedTripTable, file_rows, monthly_filenames
+from tollgate.plans.trips import TripWarehouse, monthly_zone_revenue
 from tollgate.sources.files import read_table
 from tollgate.sources.schemas import YELLOW_RAW
+from tollgate.streaming import trips as trips_module
 from tollgate.streaming.transactions import fraud_kpis_stream, score_transaction_stream
 from tollgate.streaming.trip_files import ingest_new_files, landing_stream
+from tollgate.streaming.trips import covering_batches, dedup_trip_stream, stored_revenue
 from tollgate.tables.locations import fresh_location
 
 
@@ -84,8 +87,6 @@ def test_transaction_streams_across_runs(spark, tiny_dir):
 
 
 def test_streams_over_an_empty_landing_folder(spark):
-    from tollgate.streaming.trips import dedup_trip_stream, stored_revenue
-
     empty = fresh_location(spark, "empty")
     os.makedirs(empty.replace("file:", ""), exist_ok=True)
     headline = fraud_kpis_stream(spark, empty, fresh_location(spark, "state"), fresh_location(spark, "ck"))
@@ -93,7 +94,8 @@ def test_streams_over_an_empty_landing_folder(spark):
     payment_types = spark.createDataFrame([(1, "Credit card")], "payment_type bigint, description string")
     trips = dedup_trip_stream(spark, empty, empty, payment_types, fresh_location(spark, "t"), fresh_location(spark, "ck"))
     assert trips.count() == 0 and trips.columns[0] == "trip_id"
-    assert stored_revenue(spark, fresh_location(spark, "r")).count() == 0
+    zones = spark.createDataFrame([], "LocationID bigint, Borough string, Zone string, service_zone string")
+    assert stored_revenue(spark, fresh_location(spark, "r"), zones).count() == 0
 
 
 def test_empty_landing_folder_gives_an_empty_table(spark, tmp_path):
@@ -103,13 +105,50 @@ def test_empty_landing_folder_gives_an_empty_table(spark, tmp_path):
 
 
 def test_month_in_two_parts_keeps_all_copies(spark, tiny_dir):
-    """The second part repeats trips of the first; a new checkpoint then reads both parts again."""
-    trip = read_table(spark, tiny_dir, "yellow_trips").where(F.col("filename") == "yellow_tripdata_2024-01.csv").limit(3)
+    """The second part repeats trips of the first. A part that is delivered again adds nothing, whatever its
+    name and order, and neither does a new checkpoint that reads all parts again."""
+    month = read_table(spark, tiny_dir, "yellow_trips").where(F.col("filename") == "yellow_tripdata_2024-01.csv")
+    first = month.limit(3)
+    second = first.unionByName(month.exceptAll(first).limit(1))
     landing, target, checkpoint, later = (fresh_location(spark, n) for n in ("landing", "target", "ckpt", "ckpt"))
-    for expected in (3, 6):
-        trip.coalesce(1).write.mode("append").partitionBy("filename").parquet(landing)
+
+    def land(rows):
+        rows.coalesce(1).write.mode("append").partitionBy("filename").parquet(landing)
+
+    for part, expected in ((first, 3), (second, 7), (second.orderBy(F.desc("total_amount")), 7), (first, 7)):
+        land(part)
         assert ingest_new_files(spark, landing, target, checkpoint).count() == expected
-    assert ingest_new_files(spark, landing, target, later).count() == 6
-    resent = trip.withColumn("filename", F.lit("yellow_tripdata_2024-02.csv"))
-    resent.coalesce(1).write.mode("append").partitionBy("filename").parquet(landing)
-    assert ingest_new_files(spark, landing, target, checkpoint).count() == 6
+    assert ingest_new_files(spark, landing, target, later).count() == 7
+    land(first.withColumn("filename", F.lit("yellow_tripdata_2024-02.csv")))
+    assert ingest_new_files(spark, landing, target, checkpoint).count() == 7
+
+
+def test_changes_of_all_batches_are_covered_once():
+    for missing in (set(), {0}, {5}, {3, 7}):
+        committed = set(range(40)) - missing
+        for last in range(40):
+            chosen = covering_batches(committed, last)
+            batches = [b for c in chosen for b in range(c - ((c + 1) & -(c + 1)) + 1, c + 1)]
+            assert sorted(batches) == sorted(set(batches)) and set(range(last + 1)) - missing <= set(batches)
+            assert missing or len(chosen) <= 6
+
+
+def test_revenue_takes_back_replaced_trips(spark, tiny_dir):
+    """Files arrive one by one, later ones with better rows for trips already counted; one micro-batch is replayed."""
+    tables = {t: read_table(spark, tiny_dir, t) for t in ("green_trips", "yellow_trips", "payment_types", "taxi_zones")}
+    early = tables["yellow_trips"].withColumns({"tpep_dropoff_datetime": F.expr("tpep_dropoff_datetime - interval 1 minute"), "fare_amount": F.lit(1.0)})
+    files = [tables["yellow_trips"], early.sample(0.3, seed=1)]
+    green, yellow, trips, revenue, checkpoint = (fresh_location(spark, n) for n in ("green", "yellow", "trips", "revenue", "ckpt"))
+    tables["green_trips"].drop("filename").write.parquet(f"{green}/all")
+    for i, rows in enumerate(files):
+        rows.coalesce(1).write.parquet(f"{yellow}/{i}")
+        dedup_trip_stream(spark, f"{green}/*", f"{yellow}/*", tables["payment_types"], trips, checkpoint, revenue)
+    assert any("RocksDB" in open(os.path.join(root, f), errors="ignore").read() for root, _, names in os.walk(checkpoint.replace("file:", ""))
+               for f in names if "offsets" in root)
+    both = TripWarehouse(spark, tiny_dir, yellow=spark.read.schema(YELLOW_RAW).parquet(f"{yellow}/*"))
+    expected = rows_of(monthly_zone_revenue(both.facts()))
+    assert_same_rows(rows_of(stored_revenue(spark, revenue, tables["taxi_zones"])), expected)
+    last = max(int(n.removeprefix("batch-")) for n in os.listdir(revenue.replace("file:", "")) if n.startswith("batch-"))
+    replayed = spark.read.parquet(trips).limit(50)
+    trips_module._store_revenue_changes(spark, trips, revenue, replayed, last)
+    assert_same_rows(rows_of(stored_revenue(spark, revenue, tables["taxi_zones"])), expected)

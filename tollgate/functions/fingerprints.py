@@ -57,3 +57,11 @@ def surrogate_key(parts: Sequence[Column]) -> Column:
     Parts are joined by ``-`` and a NULL part prints as a fixed placeholder, so NULL, empty text
     and different part boundaries all give different keys."""
     return F.md5(F.concat_ws("-", *[F.coalesce(p.cast("string"), F.lit(NULL_KEY_PART)) for p in parts]))
+
+
+def rows_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a digest of a set of rows that depends on their values and on how often each occurs, but
+    not on their order. NULL and empty text differ."""
+    missing = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns])
+    hashes = [F.sum(F.xxhash64(F.lit(seed), missing, *columns).cast("decimal(20,0)")) for seed in range(3)]
+    return F.sha2(F.concat_ws(",", F.count(F.lit(1)).cast("string"), *[h.cast("string") for h in hashes]), 256)

@@ -120,3 +120,10 @@ WITH t AS (
 )
 SELECT service, filename, pickup_month, count(*) AS rows FROM m WHERE pickup_month <> file_month GROUP BY 1, 2, 3
 """
+
+DISTINCT_PICKUPS_ANY_PERIOD = """
+WITH months AS (SELECT DISTINCT filename FROM yellow_trips)
+SELECT a.filename AS first_file, b.filename AS last_file,
+       (SELECT count(DISTINCT PULocationID) FROM yellow_trips y WHERE y.filename BETWEEN a.filename AND b.filename) AS locations
+FROM months a JOIN months b ON a.filename <= b.filename
+"""

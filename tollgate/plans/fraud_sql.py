@@ -192,3 +192,54 @@ frauds AS (
 SELECT account_id, m.network_id, count(*) OVER (PARTITION BY m.network_id) AS network_accounts, n AS network_frauds, total AS network_amount
 FROM members m JOIN frauds USING (network_id)
 """
+
+SENDER_RECENT_ACTIVITY = """
+WITH hourly AS (
+  SELECT nameOrig, step, count(*) AS n, sum(CAST(amount AS DECIMAL(38,6))) AS amount, list(DISTINCT nameDest) AS recipients
+  FROM transactions_raw WHERE nameOrig IS NOT NULL GROUP BY ALL
+), activity AS (
+  SELECT a.nameOrig, a.step, CAST(sum(b.n) FILTER (WHERE b.step > a.step - 24) AS BIGINT) AS sent_24h,
+         CAST(round(sum(b.amount) FILTER (WHERE b.step > a.step - 24), 2) AS DOUBLE) AS amount_24h,
+         len(list_distinct(flatten(list(b.recipients) FILTER (WHERE b.step > a.step - 24)))) AS recipients_24h,
+         a.step - max(b.step) FILTER (WHERE b.step < a.step) AS hours_since_previous
+  FROM hourly a JOIN hourly b ON a.nameOrig = b.nameOrig AND b.step <= a.step GROUP BY a.nameOrig, a.step
+), first_payments AS (
+  SELECT nameOrig, nameDest, min(step) AS first_step FROM transactions_raw WHERE nameOrig IS NOT NULL GROUP BY ALL
+)
+SELECT t.step, type, amount, t.nameOrig, t.nameDest, isFraud, sent_24h, amount_24h, recipients_24h, hours_since_previous,
+       t.step = first_step AS new_recipient
+FROM transactions_raw t LEFT JOIN activity a ON t.nameOrig = a.nameOrig AND t.step = a.step
+LEFT JOIN first_payments f ON t.nameOrig = f.nameOrig AND t.nameDest = f.nameDest
+"""
+
+CUSTOMER_RISK_HISTORY = f"""
+WITH running AS (
+  SELECT customer_id, time_step, count(*) OVER w AS total_transactions, count(*) FILTER (WHERE is_fraud) OVER w AS fraud_count,
+         count(*) FILTER (WHERE has_balance_mismatch) OVER w AS mismatch_count
+  FROM ({TRANSACTION_FACTS}) f
+  WINDOW w AS (PARTITION BY customer_id ORDER BY time_step RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), periods AS (
+  SELECT customer_id, CASE WHEN fraud_count > 0 THEN 'FRAUDSTER' WHEN mismatch_count > 2 THEN 'SUSPICIOUS' ELSE 'CLEAN' END AS customer_risk_label,
+         min(time_step) AS valid_from, max(total_transactions) AS total_transactions, max(fraud_count) AS fraud_count, max(mismatch_count) AS mismatch_count
+  FROM running GROUP BY 1, 2
+)
+SELECT customer_id, customer_risk_label, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       total_transactions, fraud_count, mismatch_count
+FROM periods
+"""
+
+_TRAITS = ["transaction_type", "transaction_size", "has_balance_mismatch", "account_emptied", "hour_of_day"]
+
+FRAUD_PATTERNS = f"""
+WITH counted AS (
+  SELECT concat_ws(',', {', '.join(f"CASE WHEN grouping({t}) = 0 THEN '{t}' END" for t in _TRAITS)}) AS traits, {', '.join(_TRAITS)},
+         count(*) AS transactions, count(*) FILTER (WHERE is_fraud) AS frauds
+  FROM (SELECT *, coalesce(old_balance_origin > 0 AND new_balance_origin = 0, FALSE) AS account_emptied,
+               CAST(time_step % 24 AS INTEGER) AS hour_of_day FROM ({TRANSACTION_FACTS}) t) f
+  GROUP BY CUBE ({', '.join(_TRAITS)})
+), whole AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_fraud) AS f FROM ({TRANSACTION_FACTS}) t)
+SELECT traits, {', '.join(_TRAITS)}, transactions, frauds, frauds * 100.0::DOUBLE / transactions AS fraud_rate_pct,
+       CASE WHEN f > 0 THEN frauds * 100.0::DOUBLE / f END AS fraud_share_pct,
+       CASE WHEN f > 0 THEN (frauds * 100.0::DOUBLE / transactions) / (f * 100.0::DOUBLE / n) END AS lift
+FROM counted, whole WHERE n > 0
+"""

@@ -47,3 +47,9 @@ FROM fhv_trips
 LOOKUP_TABLES_LOAD = "SELECT LocationID, Borough, Zone, service_zone FROM taxi_zones"
 
 YELLOW_WAREHOUSE_TABLES = "SELECT *, CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date FROM yellow_trips"
+
+DELIVERED_TRIPS = f"""
+SELECT filename, {', '.join(f"nullif({c}, '') AS {c}" if c in ("VendorID", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID") else c
+                            for c in YELLOW_COLUMNS.split(", "))}
+FROM yellow_trips
+"""

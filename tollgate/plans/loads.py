@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.functions.fingerprints import rows_digest
 from tollgate.functions.temporal import calendar_date, date_bound, month_start
 from tollgate.plans.adhoc import binary_fingerprint, hex_fingerprint
 from tollgate.session import prepare_session
@@ -31,6 +32,7 @@ from tollgate.sources.files import (
     table_path,
 )
 from tollgate.sources.schemas import MONTHLY_CSV_SCHEMAS, YELLOW_FILE_TYPES, columns
+from tollgate.tables.compaction import compact_partitions
 from tollgate.tables.locations import fresh_location, single_writer, staged
 from tollgate.tables.merge import earliest_file_rows, merge_insert_only, replace_keys
 from tollgate.tables.writers import (
@@ -71,7 +73,8 @@ GREEN_MERGED = columns(
     "total_amount double, payment_type bigint, trip_type string, congestion_surcharge double, pickup_date date"
 )
 
-# The Parquet file in which a row of a monthly file arrived. Stored with streamed rows only.
+# Tells apart the files in which the rows of a month arrived: the digest of such a file's rows. Stored with
+# streamed rows only, which carry the path of their file until they are merged.
 LANDED_PART = "landed_part"
 
 
@@ -119,7 +122,8 @@ class MergedTripTable:
     def load_files_at_once(self, rows: DataFrame) -> None:
         """Merge rows from several files in one job: each fingerprint keeps only the rows of the
         earliest file (by file month) holding it, then new fingerprints are inserted. When rows carry
-        ``landed_part``, a monthly file may arrive in several parts over time, and all its copies land.
+        ``landed_part``, a monthly file may arrive in several parts over time, and all its copies land; a
+        part that arrives again adds nothing, whatever its name and the order of its rows.
 
         The stamped rows are stored once in the run's work folder: the earliest-file rule reads
         them twice (per-key minimum and the join back), and reading stored rows is cheaper than
@@ -127,9 +131,18 @@ class MergedTripTable:
         parts = ("filename", LANDED_PART) if LANDED_PART in rows.columns else None
         with single_writer(self.spark, self.path), staged(self.stamp(rows), "stamped-batch") as stamped:
             self.create_if_absent()
+            if parts:
+                stamped = self._by_content(stamped)
             kept = earliest_file_rows(stamped, "unique_row_id", file_month())
             merge_insert_only(self.spark, self.path, kept, "unique_row_id", self.partition, parts)
 
+    def _by_content(self, stamped: DataFrame) -> DataFrame:
+        """Name the parts by what they hold instead of by their path, and keep one of equal parts."""
+        parts = stamped.groupBy("filename", F.col(LANDED_PART).alias("path")).agg(rows_digest(self.columns).alias(LANDED_PART))
+        first = parts.groupBy("filename", LANDED_PART).agg(F.min("path").alias("path")).select("path", LANDED_PART).collect()
+        named = F.broadcast(self.spark.createDataFrame(first, f"path string, {LANDED_PART} string"))  # one row per file
+        return stamped.withColumnRenamed(LANDED_PART, "path").join(named, "path").select(*stamped.columns)
+
     def reload_file(self, filename: str, files: DataFrame) -> None:
         """Replace one monthly file that was published again. ``files`` holds the raw rows of every
         file as they are now, the new one among them.
@@ -175,7 +188,7 @@ def yellow_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.table()
 
 
-def green_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_green_months(spark: SparkSession, tables_dir: str) -> MergedTripTable:
     """Load every green monthly file, each exposed in place as the view ``green_tripdata_ext``, into
     a day-partitioned merged table keyed by a binary fingerprint."""
     prepare_session(spark)
@@ -184,7 +197,20 @@ def green_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in monthly_filenames(raw):
         file_rows(raw, name).createOrReplaceTempView("green_tripdata_ext")
         table.load_file(spark.table("green_tripdata_ext"))
-    return table.table()
+    return table
+
+
+def green_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged green trips after loading all months one by one."""
+    return load_green_months(spark, tables_dir).table()
+
+
+def trip_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the small files that loading the green months one by one leaves in the days' partitions, and
+    report files and bytes of every day before and after."""
+    table = load_green_months(spark, tables_dir)
+    return compact_partitions(spark, table.path, table.schema, table.partition).withColumnRenamed("rows", "trips").select(
+        table.partition, "trips", "files_before", "files_after", "bytes_before", "bytes_after")
 
 
 def merge_yellow_csv_files(spark: SparkSession, folder: str, months: Sequence[tuple[int, int]], target_path: str) -> DataFrame:

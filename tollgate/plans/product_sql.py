@@ -59,3 +59,17 @@ PRODUCT_PRICE_HISTORY = _PRODUCTS + f"""
 SELECT product_id, period, price, valid_from, lead(valid_from) OVER (PARTITION BY product_id ORDER BY period) AS valid_to, sightings
 FROM periods
 """
+
+PRODUCT_CATALOG = _PRODUCTS + f"""
+, sightings AS (
+  SELECT json_extract_string(p, '$.id') AS product_id, {', '.join(_field(f) for f in ("title", "description", "category", "brand", "price"))},
+         CASE WHEN json_type(p, '$.tags') = 'ARRAY' THEN CAST(json_extract(p, '$.tags') AS VARCHAR[]) END AS tags, fetched_at, fetch_id, position
+  FROM elems JOIN (SELECT DISTINCT fetch_id, fetched_at FROM product_feeds) USING (fetch_id)
+)
+SELECT product_id, title, description, category, brand, price, tags, first_seen, last_seen, sightings
+FROM (
+  SELECT *, min(fetched_at) OVER w AS first_seen, max(fetched_at) OVER w AS last_seen, count(*) OVER w AS sightings,
+         row_number() OVER (PARTITION BY product_id ORDER BY fetched_at DESC, fetch_id DESC, position DESC) AS place
+  FROM sightings WHERE product_id IS NOT NULL WINDOW w AS (PARTITION BY product_id)
+) WHERE place = 1
+"""

@@ -4,10 +4,10 @@ Fetched catalogue pages arrive as JSON text: an object with the products under `
 bare array of products. Spark's JSON functions tell whether a body is one JSON value, of any size
 and with repeated keys or not; its product elements are then read as text and each element as a
 ``map<string,string>``, which keeps the difference between a missing key and an explicit JSON
-null and leaves numbers as their JSON text (``24.0`` stays ``24.0``). Products are exploded into
-one record per element, projected to the chosen fields with a default for missing keys, and the
-mean price per brand is reported. Bodies that do not parse, or hold no product list, are set
-aside with the reason. All parsing runs in the JVM; no Python touches a row.
+null. Where products are passed on, numbers stay as the page has them (``136.60`` stays ``136.60``).
+Products are exploded into one record per element, projected to the chosen fields with a default for
+missing keys, and the mean price per brand is reported. Bodies that do not parse, or hold no product
+list, are set aside with the reason. All parsing runs in the JVM; no Python touches a row.
 """
 
 from __future__ import annotations
@@ -19,38 +19,29 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.numeric import exact_mean
 from tollgate.session import prepare_session
-from tollgate.sources.files import read_table
+from tollgate.sources.files import STRICT_JSON, is_json, json_records, json_records_scan, read_table
 from tollgate.tables.locations import fresh_location
-from tollgate.tables.writers import json_write
+from tollgate.tables.writers import create_table_as, json_write
 
 DEFAULT_FIELDS = ["brand", "price"]
 MISSING = "N/A"
 
 
-# Standard JSON only (no single quotes, no NaN), with strings of any length.
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-
-
-def is_json(body: Column) -> Column:
-    """Whether a text is exactly one JSON value. Put in a list before an end mark, it must give a
-    list of two: a broken value breaks the list, and anything after the value adds to it."""
-    end = "end of body"
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{end}"]')), "array<string>", STRICT)
-    return F.coalesce((F.size(listed) == 2) & (F.element_at(listed, -1) == end), F.lit(False))
-
-
 def _element_texts(body: Column) -> Column:
     """The product elements of a body as JSON texts: the top-level array's elements, or those of
     the array under ``products``; NULL when the body holds neither or is not valid JSON."""
     top_is_array = body.rlike(r"^\s*\[")
-    return F.when(is_json(body), F.when(top_is_array, F.from_json(body, "array<string>", STRICT)).otherwise(
-        F.from_json(body, "struct<products: array<string>>", STRICT).getField("products")))
+    return F.when(is_json(body), F.when(top_is_array, F.from_json(body, "array<string>", STRICT_JSON)).otherwise(
+        F.from_json(body, "struct<products: array<string>>", STRICT_JSON).getField("products")))
 
 
-def json_records(feeds: DataFrame, body_column: str = "body", keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
+def parsed_products(feeds: DataFrame, body_column: str = "body", keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
     """One row per product element of every parsable body: the kept columns, ``position``
     (0-based index in its array) and ``product``, the element's keys mapped to their values as
-    text (NULL for an element that is not an object)."""
+    text (NULL for an element that is not an object).
+
+    Numbers keep their value but not their spelling (136.60 reads 136.6), which is enough to calculate with
+    them; :func:`tollgate.sources.files.json_records` keeps both and takes an extra write."""
     body = F.col(body_column)
     parsed = feeds.withColumn("__elements", _element_texts(body))
     exploded = parsed.select(*keep, F.posexplode(F.col("__elements")).alias("position", "__element"))
@@ -71,7 +62,8 @@ def select_with_default(records: DataFrame, fields: Sequence[str], default: str
 
 
 def products_projected_from(feeds: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS, default: str = MISSING) -> DataFrame:
-    return select_with_default(json_records(feeds), fields, default)
+    """The chosen fields of every product, exactly as the page gives them."""
+    return select_with_default(json_records(feeds, keep=["fetch_id"]).withColumnRenamed("record", "product"), fields, default)
 
 
 def invalid_feed_bodies_from(feeds: DataFrame) -> DataFrame:
@@ -109,7 +101,7 @@ def product_price_history_from(feeds: DataFrame) -> DataFrame:
     split over many tasks; only the day's price changes are then ordered per product."""
     product = F.col("product")
     order = F.struct("fetched_at", "fetch_id", "position", "price")
-    sightings = json_records(feeds, keep=("fetch_id", "fetched_at")).select(
+    sightings = parsed_products(feeds, keep=("fetch_id", "fetched_at")).select(
         product["id"].alias("product_id"), product["price"].try_cast("decimal(38,9)").alias("price"), "fetched_at", "fetch_id",
         "position").where("product_id IS NOT NULL AND price IS NOT NULL")
     seen = sightings.select("product_id", "price", F.to_date("fetched_at").alias("day"), order.alias("first"), F.lit(1).alias("sightings"))
@@ -143,7 +135,7 @@ def products_projected(spark: SparkSession, tables_dir: str) -> DataFrame:
 def average_price_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean product price per brand from the projected records."""
     prepare_session(spark)
-    return average_price_by_brand_from(products_projected_from(read_table(spark, tables_dir, "product_feeds")))
+    return average_price_by_brand_from(select_with_default(parsed_products(read_table(spark, tables_dir, "product_feeds")), DEFAULT_FIELDS))
 
 
 def invalid_feed_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,3 +159,31 @@ def product_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     feeds = read_table(spark, tables_dir, "product_feeds")
     return run_product_feed(spark, feeds, fresh_location(spark, "product_feed"))
+
+
+CATALOG_TEXTS = ["title", "description", "category", "brand", "price"]
+
+
+def product_catalog_from(sightings: DataFrame) -> DataFrame:
+    """The latest details of every product. ``sightings`` has ``fetch_id``, ``fetched_at``, ``position`` and
+    ``record`` for every product on every page; those without an identifier are ignored.
+
+    Each task keeps one sighting per product before anything moves, so a product that every page shows
+    costs no more than any other."""
+    record = F.col("record")
+    details = F.struct(*[field_text(record, f).alias(f) for f in CATALOG_TEXTS], F.from_json(record["tags"], "array<string>", STRICT_JSON).alias("tags"))
+    latest = F.max_by(details, F.struct("fetched_at", "fetch_id", "position"))
+    return (sightings.where(record["id"].isNotNull()).groupBy(record["id"].alias("product_id"))
+            .agg(latest.alias("latest"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("sightings"))
+            .select("product_id", "latest.*", "first_seen", "last_seen", "sightings"))
+
+
+def build_product_catalog(spark: SparkSession, pages: str, fetches: DataFrame, target_path: str, field: str = "products") -> DataFrame:
+    """Build the catalogue from JSON page files and write it to ``target_path``; returns the stored table.
+
+    Pages lie in folders named ``fetch_id=<id>`` under ``pages``; ``fetches`` tells when each was fetched
+    (``fetch_id``, ``fetched_at``). A page holds its products in an array, or in one under ``field``."""
+    prepare_session(spark)
+    fetch_id = F.regexp_extract("source_file", r"/fetch_id=(-?\d+)/", 1).cast("bigint")
+    sightings = json_records_scan(spark, pages, field).withColumn("fetch_id", fetch_id).join(fetches.select("fetch_id", "fetched_at"), "fetch_id")
+    return create_table_as(product_catalog_from(sightings), target_path)

@@ -40,3 +40,25 @@ SELECT r.service_type, r.pickup_month, raw_rows, no_vendor_rows, raw_rows - no_v
        coalesce(fact_trips, 0) AS fact_trips, raw_amount, coalesce(fact_amount, 0) AS fact_amount
 FROM r LEFT JOIN f ON r.service_type = f.service_type AND r.pickup_month IS NOT DISTINCT FROM f.pickup_month
 """
+
+PEAK_TRIPS_ON_ROAD = f"""
+WITH days AS (
+  SELECT s AS service_type, CAST(d AS DATE) AS service_date, d AS since, d + INTERVAL 1 DAY AS until
+  FROM (VALUES ('Green'), ('Yellow')) v(s), range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-07-01', INTERVAL 1 DAY) r(d)
+), trips AS (
+  SELECT service_type, service_date, greatest(pickup_datetime, since) AS a, least(dropoff_datetime, until) AS b
+  FROM ({TRIP_FACTS}) f JOIN days USING (service_type)
+  WHERE pickup_datetime < dropoff_datetime AND pickup_datetime < until AND dropoff_datetime > since
+), changes AS (
+  SELECT service_type, service_date, moment, sum(change) AS change
+  FROM (SELECT service_type, service_date, a AS moment, 1 AS change FROM trips UNION ALL SELECT service_type, service_date, b, -1 FROM trips) c GROUP BY ALL
+), running AS (
+  SELECT *, sum(change) OVER (PARTITION BY service_type, service_date ORDER BY moment) AS n FROM changes
+), peaks AS (
+  SELECT service_type, service_date, max(n) AS peak, arg_max(moment, (n, -epoch_us(moment))) AS peak_at FROM running GROUP BY ALL
+), means AS (
+  SELECT service_type, service_date, sum(epoch_us(b) - epoch_us(a)) AS micros FROM trips GROUP BY ALL
+)
+SELECT service_type, service_date, CAST(coalesce(peak, 0) AS BIGINT) AS peak_trips, peak_at, coalesce(CAST(micros AS DOUBLE), 0) / 86400000000 AS mean_trips
+FROM days LEFT JOIN peaks USING (service_type, service_date) LEFT JOIN means USING (service_type, service_date)
+"""

@@ -10,7 +10,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+from tollgate.tables.locations import file_system, fresh_location
 
 
 def table_path(root: str, name: str) -> str:
@@ -57,13 +59,16 @@ def csv_scan_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFra
 def csv_scan_typed(spark: SparkSession, path: str | Sequence[str], schema: StructType, strict: bool = True) -> DataFrame:
     """Read CSV with a header against a declared schema (bound by position).
 
-    ``strict`` stops the job on a value that does not convert; otherwise such values become
-    NULL and surplus values are ignored. gzip input is decompressed transparently."""
+    ``strict`` stops the job on a header that names other columns or another order than the schema, and
+    on a value that does not convert; otherwise the header is ignored, such values become NULL and
+    surplus values are dropped. gzip input is decompressed transparently. For files whose columns come
+    in any order, see :func:`csv_scan_by_header`."""
     paths = [path] if isinstance(path, str) else list(path)
     mode = "FAILFAST" if strict else "PERMISSIVE"
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", not strict)
         .option("mode", mode)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(paths)
@@ -77,6 +82,38 @@ def csv_scan_by_name(spark: SparkSession, path: str | Sequence[str], types: dict
     return raw.select([F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in raw.columns])
 
 
+def csv_scan_by_header(spark: SparkSession, paths: Sequence[str], schema: StructType) -> tuple[DataFrame, dict[str, str]]:
+    """Read CSV files whose columns come in any order, by the names in each file's header, whatever their
+    case. Columns that ``schema`` doesn't name are ignored.
+
+    Returns the typed rows with ``source_file`` and ``unfit``, true for a line with too few or too many values or
+    with one that doesn't convert to its type (it reads NULL), and the files that could not be read at all,
+    with the reason. Empty values are NULL. Files with the same header are read in one scan."""
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    unreadable: dict[str, str] = {}
+    for path in paths:
+        first = spark.read.csv(path).first()
+        header = tuple((name or "").strip().lower() for name in first or ())
+        wrong = [f.name for f in schema.fields if header.count(f.name.lower()) != 1]
+        if wrong:
+            unreadable[path] = f"not exactly one column {wrong[0]}"
+        else:
+            layouts.setdefault(header, []).append(path)
+    typed = spark.createDataFrame([], StructType([*schema.fields, StructField("source_file", StringType()), StructField("unfit", BooleanType())]))
+    for header, files in layouts.items():
+        places = {name: f"c{i}" for i, name in enumerate(header)}
+        text = StructType([StructField(name, StringType()) for name in [*places.values(), "misfit"]])
+        raw = spark.read.schema(text).option("header", True).option("columnNameOfCorruptRecord", "misfit").csv(files)
+        given = {f.name: F.nullif(F.col(places[f.name.lower()]), F.lit("")) for f in schema.fields}
+        cast = {f.name: given[f.name].try_cast(f.dataType) for f in schema.fields}
+        unfit = F.col("misfit").isNotNull()
+        for name, value in given.items():
+            unfit = unfit | (value.isNotNull() & cast[name].isNull())
+        typed = typed.unionByName(raw.select(*[c.alias(n) for n, c in cast.items()], F.col("_metadata.file_path").alias("source_file"),
+                                             unfit.alias("unfit")))
+    return typed, unreadable
+
+
 def file_name_column() -> Column:
     """Name (not path) of the file each row was read from, without a ``.gz`` suffix."""
     return F.regexp_replace(F.col("_metadata.file_name"), r"\.gz$", "")
@@ -130,13 +167,65 @@ def monthly_file_scan(spark: SparkSession, root: str, service: str, months: Iter
     return df.withColumn(file_name, file_name_column()) if file_name else df
 
 
+# Standard JSON only (no single quotes, no NaN), with strings of any length.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def is_json(body: Column) -> Column:
+    """Whether a text is exactly one JSON value. Put in a list before an end mark, it must give a
+    list of two: a broken value breaks the list, and anything after the value adds to it. The mark is a
+    digest of the text, which the text therefore cannot hold."""
+    end = F.sha2(body, 256)
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(listed) == 2) & (F.element_at(listed, -1) == end), F.lit(False))
+
+
+def json_lines(lines: DataFrame, schema: str, name: str) -> DataFrame:
+    """Write JSON texts (column ``value``) to a shared folder, one per line, and read them with Spark's JSON
+    reader. Unlike ``from_json`` it keeps the text of a number as it was written: 136.60 stays 136.60."""
+    spark = lines.sparkSession
+    path = fresh_location(spark, name)
+    # Outside of strings, where JSON has them escaped, line breaks are only white space.
+    lines.select(F.regexp_replace("value", "[\r\n]", " ").alias("value")).write.text(path)
+    target, fs = file_system(spark, path)
+    fs.deleteOnExit(target)
+    return spark.read.schema(schema).options(**STRICT_JSON).json(path)
+
+
+def json_records(documents: DataFrame, body_column: str = "body", keep: Sequence[str] = (), field: str | None = "products") -> DataFrame:
+    """The records in JSON documents: the elements of a document's top-level array, or of the array under
+    ``field``. Documents that are not valid JSON or hold no such array have none.
+
+    Returns the columns ``keep``, ``position`` (from 0) and ``record``, which maps an object's keys to their
+    values as text: a string as it is, a number or a nested value as written, NULL for null. An element
+    that is no object has a NULL record."""
+    body = F.col(body_column)
+    kept = documents.select(*keep).schema
+    about = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in keep])) if keep else F.lit("{}")
+    about_schema = f"about struct<{', '.join(f'`{c}`: string' for c in keep)}>, " if keep else ""
+
+    def line(name: str, value: Column) -> Column:
+        return F.concat(F.lit('{"about": '), about, F.lit(f', "{name}": '), value, F.lit("}"))
+
+    under = (field or "").replace("`", "``")
+    pages = json_lines(documents.where(is_json(body)).select(
+        F.when(body.rlike(r"^\s*\["), line("listed", body)).otherwise(line("page", body)).alias("value")),
+        f"{about_schema}listed array<string>" + (f", page struct<`{under}`: array<string>>" if field else ""), "json-pages")
+    elements = F.coalesce("listed", F.col("page")[field]) if field else F.col("listed")
+    found = pages.select(*[F.col("about")[c].alias(c) for c in keep], F.posexplode(elements).alias("position", "element"))
+    element = F.when(F.col("element").rlike(r"^\s*\{") & is_json(F.col("element")), F.col("element")).otherwise("null")
+    records = json_lines(found.select(F.concat(F.lit('{"about": '), about, F.lit(', "position": '), F.col("position").cast("string"),
+                                               F.lit(', "record": '), element, F.lit("}")).alias("value")),
+                         f"{about_schema}position int, record map<string, string>", "json-records")
+    return records.select(*[F.col("about")[f.name].cast(f.dataType).alias(f.name) for f in kept.fields], "position", "record")
+
+
 def json_records_scan(spark: SparkSession, path: str | Sequence[str], field: str | None = "products") -> DataFrame:
-    """One row per file of JSON documents: ``source_file`` and ``body`` (the whole text), ready
-    for :func:`tollgate.plans.products.json_records`. Each file is one document, so files are
-    read whole; ``field`` is recorded for the record extraction."""
-    paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.option("wholetext", True).text(paths)
-    return df.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body"))
+    """The records in files that hold one JSON document each: ``source_file``, ``position`` and ``record``, as
+    :func:`json_records` returns them."""
+    documents = spark.read.text([path] if isinstance(path, str) else list(path), wholetext=True)
+    return json_records(documents.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body")),
+                        keep=["source_file"], field=field)
 
 
 def lookup_load(spark: SparkSession, sources: dict[str, str], target_root: str,

@@ -3,8 +3,9 @@
 Each run merges every file that arrived since the last run into the merged trip table, then
 stops. Within one micro-batch, a fingerprint keeps only the rows of the earliest file holding
 it; against the table, only fingerprints it lacks are inserted, or holds only from other parts of the
-same monthly file, which may arrive in any number of Parquet files. Replaying a micro-batch after a
-failure inserts nothing twice, because the rows of its files are then already in the table."""
+same monthly file, which may arrive in any number of Parquet files. These parts are told apart by the
+rows they hold, so one that is delivered again under another name adds nothing, and neither does a
+micro-batch that is replayed after a failure."""
 
 from __future__ import annotations
 

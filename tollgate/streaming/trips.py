@@ -5,24 +5,26 @@ the batch warehouse (distance and money kept as doubles until a row wins, which
 small), then reduced per (vendor, pickup time, pickup zone, service) by a
 streaming aggregate that keeps the row with the earliest drop-off; Spark holds that per-key
 state in the checkpoint, so a better row arriving in a later file still wins. Every micro-batch
-upserts the changed keys into the deduplicated trip table, partitioned by pickup month, and —
-for the revenue report — recomputes only the revenue months those keys fall in. Both writes
-replace whole partitions, so replaying a micro-batch after a failure gives the same tables.
+upserts the changed keys into the deduplicated trip table, partitioned by pickup month. The revenue
+report is not computed anew: each micro-batch stores what its trips add and what the trips they replace
+take back. A micro-batch that is replayed after a failure gives the same tables.
 
-Late rows are never dropped, so the per-key state is not bounded by a watermark: it grows
-with the number of distinct trips. On a cluster use the RocksDB state store provider."""
+Late rows are never dropped, so the per-key state is not bounded by a watermark: it grows with the
+number of distinct trips. It is kept in RocksDB, on the executors' disks instead of in their heaps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.functions.casts import MONEY_TYPE
 from tollgate.functions.fingerprints import surrogate_key
 from tollgate.functions.temporal import month_start
-from tollgate.operators.joins import Lookup, lookup_with_default
+from tollgate.operators.joins import Lookup, left_join_dimension, lookup_with_default
 from tollgate.plans.trips import (
     CLEANED_COLUMNS,
     DEDUP_KEY,
+    MONEY_COLUMNS,
     REVENUE_COLUMNS,
     money_to_decimal,
     monthly_zone_revenue,
@@ -35,8 +37,8 @@ from tollgate.plans.trips import (
 )
 from tollgate.session import prepare_session
 from tollgate.sources.schemas import GREEN_RAW, YELLOW_RAW
-from tollgate.streaming.runner import run_available
-from tollgate.tables.locations import staged
+from tollgate.streaming.runner import keep_state_in_rocksdb, run_available
+from tollgate.tables.locations import file_system, staged
 from tollgate.tables.merge import incremental_upsert
 from tollgate.tables.writers import read_stored, table_exists
 
@@ -71,35 +73,74 @@ def _cleaned(changed: DataFrame, payment_types: Lookup) -> DataFrame:
     return described.select(*CLEANED_COLUMNS).withColumn(PARTITION, month_start(F.col("pickup_datetime")))
 
 
-def _refresh_revenue(spark: SparkSession, trips_path: str, revenue_path: str, months: DataFrame, zones: Lookup) -> None:
-    """Recompute the revenue rows of the months the micro-batch touched from the stored trips,
-    and replace those months in the revenue table."""
-    touched = [r[0] for r in months.distinct().collect()]
-    if not touched:
+def _committed(spark: SparkSession, changes_path: str) -> set[int]:
+    folder, fs = file_system(spark, changes_path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    batches = {int(n.removeprefix("batch-")) for n in names if n.startswith("batch-")}
+    return {b for b in batches if fs.exists(file_system(spark, f"{changes_path}/batch-{b}/_SUCCESS")[0])}
+
+
+def covering_batches(committed: set[int], last: int) -> list[int]:
+    """The stored changes that together cover the micro-batches 0 to ``last``, each once.
+
+    A batch is stored together with as many before it as the lowest set bit of its number (from 1) says, less
+    one. No more than the logarithm of their number has to be read, and none is ever rewritten."""
+    found = []
+    while last >= 0:
+        found += [last] if last in committed else []
+        last -= (last + 1) & -(last + 1) if last in committed else 1
+    return found
+
+
+def _changes(trips: DataFrame, sign: int) -> DataFrame:
+    """What trips add to the revenue figures (``sign`` 1), or take from them (-1)."""
+    parts = [*MONEY_COLUMNS, "trip_distance", "passenger_count"]
+    counts = {"trips": F.lit(1), "distances": F.col("trip_distance").isNotNull().cast("int"), "passengers": F.col("passenger_count").isNotNull().cast("int")}
+    return trips.select("pickup_location_id", month_start(F.col("pickup_datetime")).alias("revenue_month"), "service_type",
+                        *[(-F.col(c) if sign < 0 else F.col(c)).cast(MONEY_TYPE).alias(c) for c in parts],
+                        *[(c * sign).cast("long").alias(n) for n, c in counts.items()])
+
+
+def _added_up(changes: DataFrame, keys: list) -> DataFrame:
+    names = [c for c in changes.columns if c not in ("pickup_location_id", "pickup_zone", "revenue_month", "service_type")]
+    return changes.groupBy(*keys).agg(*[F.sum(c).cast(changes.schema[c].dataType).alias(c) for c in names])
+
+
+def _store_revenue_changes(spark: SparkSession, trips_path: str, revenue_path: str, batch: DataFrame, batch_id: int) -> None:
+    """Store how a micro-batch changes the revenue: its trips come in, and those they replace go out.
+
+    This happens before the trips are replaced. If the batch is replayed after that, the replaced trips are
+    gone from the table, but the changes are already stored and stay as they are."""
+    committed = _committed(spark, revenue_path)
+    if batch_id in committed:
         return
-    trips = read_stored(spark, trips_path).where(F.col(PARTITION).isin(touched)).select(*CLEANED_COLUMNS)
-    revenue = monthly_zone_revenue(trip_facts(trips, zones))
-    (revenue.withColumn("__month", F.col("revenue_month")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("__month").parquet(revenue_path))
+    changes = _changes(batch, 1)
+    if table_exists(spark, trips_path):
+        months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+        replaced = read_stored(spark, trips_path).where(F.col(PARTITION).isin(months)).join(batch.select("trip_id"), "trip_id", "left_semi")
+        changes = changes.unionByName(_changes(replaced, -1))
+    first = batch_id - ((batch_id + 1) & -(batch_id + 1)) + 1
+    for earlier in [b for b in covering_batches(committed, batch_id - 1) if b >= first]:
+        changes = changes.unionByName(spark.read.schema(changes.schema).parquet(f"{revenue_path}/batch-{earlier}"))
+    _added_up(changes, ["pickup_location_id", "revenue_month", "service_type"]).write.mode("overwrite").parquet(f"{revenue_path}/batch-{batch_id}")
 
 
 def dedup_trip_stream(spark: SparkSession, green_dir: str, yellow_dir: str, payment_types: DataFrame, trips_path: str,
-                      checkpoint: str, zones: DataFrame | None = None, revenue_path: str | None = None,
+                      checkpoint: str, revenue_path: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Deduplicate trips from the files that arrived since the last run, then stop. With
-    ``zones`` and ``revenue_path`` the monthly zone revenue is maintained as well. Returns the
-    deduplicated trip table."""
+    ``revenue_path`` the monthly zone revenue is maintained as well. Returns the deduplicated trip table."""
     prepare_session(spark)
-    zone_dim = Lookup(zone_dimension(zones)) if zones is not None else None
+    keep_state_in_rocksdb(spark)
     payment_lookup = Lookup(payment_types)
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
+    def upsert(changed: DataFrame, batch_id: int) -> None:
         # Store the micro-batch once: the merge reads it several times, and a stored copy does
         # not re-run the stateful aggregate.
         with staged(_cleaned(changed, payment_lookup), "dedup-batch") as cleaned:
+            if revenue_path is not None:
+                _store_revenue_changes(spark, trips_path, revenue_path, cleaned, batch_id)
             incremental_upsert(spark, trips_path, cleaned, "trip_id", PARTITION)
-            if zone_dim is not None and revenue_path is not None:
-                _refresh_revenue(spark, trips_path, revenue_path, cleaned.select(PARTITION), zone_dim)
 
     best = best_trip_per_key(unioned_trip_stream(spark, green_dir, yellow_dir, max_files_per_trigger))
     run_available(best.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
@@ -118,8 +159,16 @@ def _empty_facts(spark: SparkSession) -> DataFrame:
     return trip_facts(cleaned, zone_dimension(zones))
 
 
-def stored_revenue(spark: SparkSession, revenue_path: str) -> DataFrame:
-    """The maintained revenue table; empty (with the report's columns) before any trip arrived."""
-    if not table_exists(spark, revenue_path):
+def stored_revenue(spark: SparkSession, revenue_path: str, zones: DataFrame) -> DataFrame:
+    """The monthly zone revenue, added up from the stored changes; empty before any trip arrived."""
+    committed = _committed(spark, revenue_path)
+    if not committed:
         return monthly_zone_revenue(_empty_facts(spark)).select(*REVENUE_COLUMNS)
-    return read_stored(spark, revenue_path).select(*REVENUE_COLUMNS)
+    stored = [f"{revenue_path}/batch-{b}" for b in covering_batches(committed, max(committed))]
+    named = left_join_dimension(spark.read.parquet(*stored), zone_dimension(zones), "pickup_location_id", "location_id", {"zone": "pickup_zone"})
+    named = named.withColumn("pickup_zone", F.coalesce("pickup_zone", F.lit("Unknown Zone")))
+    sums = _added_up(named.drop("pickup_location_id"), ["pickup_zone", "revenue_month", "service_type"]).where("trips > 0")
+    figures = [*[F.col(c) for c in MONEY_COLUMNS], F.col("trips"),
+               F.when(F.col("passengers") > 0, F.col("passenger_count").cast("double") / F.col("passengers")),
+               F.when(F.col("distances") > 0, F.col("trip_distance").cast("double") / F.col("distances"))]
+    return sums.select(*REVENUE_COLUMNS[:3], *[f.alias(n) for f, n in zip(figures, REVENUE_COLUMNS[3:])])

@@ -67,10 +67,11 @@ def truncate_load(spark: SparkSession, source_paths: str | Sequence[str], target
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
     """Create an empty typed table once; returns True when it was created by this call. A partitioned
-    table has no file until its first rows, so creating it again before then does no harm."""
+    table starts with one empty file in its partition for NULL, so that it can be read at once."""
     if table_exists(spark, path):
         return False
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+    folder = "".join(f"/{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
+    spark.createDataFrame([], schema).drop(*partition_by).write.mode("append").parquet(path + folder)
     return True
 
 
