@@ -13,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.tables.locations import stored
+
 STEP = 4  # bytes between two positions of a filter
 HALF_CHUNK = 256  # bytes; a chunk is two of these
 FILTERS = 64
-# Labelled documents of each class that the network learns from.
-SAMPLE_PER_CLASS = 1200
+# Labelled documents of each class that the network learns from, and the bytes that they may have together.
+SAMPLE_PER_CLASS, SAMPLE_BYTES = 1200, 32 << 20
+PIECE = 1 << 18  # bytes whose filter responses are held at once, a whole number of half-chunks
 
 
 def _byte_features() -> np.ndarray:
@@ -51,11 +54,24 @@ class QualityNet:
     weights: np.ndarray
     offset: float
 
-    def _halves(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        steps = FEATURES[data].reshape(-1, WIDTH)
-        responses = steps @ self.filters[:WIDTH]
-        responses[:-1] += steps[1:] @ self.filters[WIDTH:]
-        return steps, responses.reshape(-1, HALF_CHUNK // STEP, FILTERS)
+    def _strongest(self, data: np.ndarray, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The strongest response of every filter in every half-chunk, and the position it comes from. The last
+        position of a text has nothing after it: the next text doesn't count."""
+        per_half = HALF_CHUNK // STEP
+        starts = (np.cumsum(halves) - halves) * per_half
+        pooled, places = [np.zeros((0, FILTERS), np.float32)], [np.zeros((0, FILTERS), np.int64)]
+        for at in range(0, len(data), PIECE):
+            steps = FEATURES.take(data[at:at + PIECE + HALF_CHUNK], 0, mode="clip").reshape(-1, WIDTH).T
+            first, n = at // STEP, steps.shape[1]
+            after = self.filters[WIDTH:].T @ steps
+            after[:, starts[np.searchsorted(starts, first):np.searchsorted(starts, first + n)] - first] = 0
+            responses = self.filters[:WIDTH].T @ steps
+            responses[:, :-1] += after[:, 1:]
+            responses = responses.reshape(FILTERS, -1, per_half)[:, : PIECE // HALF_CHUNK]
+            best = responses.argmax(2)
+            pooled.append(np.take_along_axis(responses, best[..., None], 2)[..., 0].T)
+            places.append(best.T + first + np.arange(best.shape[1])[:, None] * per_half)
+        return np.concatenate(pooled), np.concatenate(places)
 
     @staticmethod
     def _chunks(halves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,13 +94,26 @@ class QualityNet:
 
     def _group(self, texts: list[bytes]) -> np.ndarray:
         data, halves = lay_out(texts)
-        piece = 1 << 18  # bytes whose filter responses are held at once, a whole number of half-chunks
-        pooled = np.concatenate([self._halves(data[a:a + piece + HALF_CHUNK])[1].max(1)[: piece // HALF_CHUNK]
-                                 for a in range(0, len(data), piece)])
+        pooled, _ = self._strongest(data, halves)
         first, last, per_doc = self._chunks(halves)
         chunk = np.maximum(np.maximum(pooled[first], pooled[last]) + self.bias, 0)
         mean = np.add.reduceat(chunk, np.cumsum(per_doc) - per_doc, axis=0) / per_doc[:, None]
-        return 1 / (1 + np.exp(-np.clip(mean @ self.weights + self.offset, -50, 50)))
+        # Rounded, so that sums taken in another order give the same score.
+        return np.round(1 / (1 + np.exp(-np.clip((mean * self.weights).sum(1, np.float64) + self.offset, -50, 50))), 6)
+
+
+def slopes(data: np.ndarray, halves: np.ndarray, places: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """How the filters should change, from the positions that their responses came from: for each of the bytes that
+    a filter covers, the changes are added up per value of the byte."""
+    chunk, number = np.nonzero(down)
+    change, at = down[chunk, number], places[chunk, number]
+    last = np.zeros(len(data) // STEP, bool)
+    last[np.cumsum(halves) * (HALF_CHUNK // STEP) - 1] = True
+    before_end = change * ~last[at]
+    padded = np.concatenate([data, np.zeros(STEP, np.uint8)])
+    slope = [FEATURES.T @ np.bincount(padded[at * STEP + k].astype(np.int64) * FILTERS + number, change if k < STEP else before_end,
+                                      256 * FILTERS).reshape(256, FILTERS) for k in range(2 * STEP)]
+    return np.concatenate(slope).astype(np.float32)
 
 
 def train(texts: list[bytes], good: np.ndarray, share_good: float, epochs: int = 20, seed: int = 1) -> QualityNet:
@@ -105,9 +134,7 @@ def train(texts: list[bytes], good: np.ndarray, share_good: float, epochs: int =
         for k in rng.permutation(len(batches)):
             rows = batches[k]
             data, halves = lay_out([texts[i] for i in rows])
-            steps, responses = net._halves(data)
-            best = responses.argmax(1)
-            pooled = np.take_along_axis(responses, best[:, None], 1)[:, 0]
+            pooled, places = net._strongest(data, halves)
             first, last, per_doc = net._chunks(halves)
             from_half = np.where(pooled[first] >= pooled[last], first[:, None], last[:, None])
             chunk = np.maximum(np.take_along_axis(pooled, from_half, 0) + net.bias, 0)
@@ -115,9 +142,7 @@ def train(texts: list[bytes], good: np.ndarray, share_good: float, epochs: int =
             p = 1 / (1 + np.exp(-np.clip(mean @ net.weights + offset[0], -50, 50)))
             error = ((p - good[rows]) / len(rows)).astype(np.float32)
             down = np.repeat(error / per_doc, per_doc)[:, None] * net.weights * (chunk > 0)
-            at = from_half * (HALF_CHUNK // STEP) + np.take_along_axis(best, from_half, 0)
-            after = np.minimum(at + 1, len(steps) - 1)
-            slope = np.concatenate([np.einsum("cf,cfw->wf", down, steps[i]) for i in (at, after)])
+            slope = slopes(data, halves, np.take_along_axis(places, from_half, 0), down)
             step += 1
             for value, (m, v), g in zip(values, moments, (slope, down.sum(0), mean.T @ error, error.sum(keepdims=True))):
                 m += 0.1 * (g - m)
@@ -131,11 +156,12 @@ def train(texts: list[bytes], good: np.ndarray, share_good: float, epochs: int =
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   label_column: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> QualityNet | None:
-    """Train on at most ``per_class`` whole documents of either class, drawn by a hash of the
-    identifier. Only the drawn texts are fetched.
+    """Train on at most ``per_class`` whole documents of either class, drawn by a hash of the identifier, and
+    fewer if their texts have more than ``SAMPLE_BYTES`` together: a text that no longer fits is passed over.
+    Only the drawn texts are fetched.
 
     Documents without a label are ignored, a NULL text counts as empty, and of rows that repeat an
-    identifier one is used. ``None`` when one of the two classes has no documents."""
+    identifier one is used. ``None`` when one of the two classes has no documents to learn from."""
     marked = (docs.select(F.col(id_column).alias("id")).join(
         labels.select(F.col(id_column).alias("id"), (F.col(label_column) > 0).alias("good")), "id")
         .where("good IS NOT NULL").groupBy("id").agg(F.max("good").alias("good")))
@@ -144,8 +170,17 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         return None
     drawn = [marked.where(F.col("good") == good).orderBy(F.xxhash64("id"), "id").limit(per_class) for good in (False, True)]
     chosen = docs.sparkSession.createDataFrame([tuple(r) for some in drawn for r in some.collect()], marked.schema)
-    texts = (docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-             .join(F.broadcast(chosen), "id").dropDuplicates(["id"]).orderBy("id").toPandas())
+    sample = stored(docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+                    .join(F.broadcast(chosen), "id").dropDuplicates(["id"]), "quality-sample")
+    fitting, room = [], {good: SAMPLE_BYTES // 2 for good in (False, True)}
+    for row in sample.select("id", "good", F.octet_length("text").alias("size")).orderBy(F.xxhash64("id"), "id").collect():
+        if row["size"] <= room[row["good"]]:
+            room[row["good"]] -= row["size"]
+            fitting.append((row["id"],))
+    within = F.broadcast(docs.sparkSession.createDataFrame(fitting, sample.select("id").schema))
+    texts = sample.join(within, "id", "left_semi").orderBy("id").toPandas()
+    if texts["good"].nunique() < 2:
+        return None
     return train([t.encode("utf-8") for t in texts["text"]], texts["good"].to_numpy(float), counts[True] / sum(counts.values()))
 
 
