@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -20,22 +22,25 @@ from pyspark.sql import functions as F
 # How the vocabulary's texts were split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-# Pieces whose ids a worker remembers; it forgets all of them when there are more.
-REMEMBERED_PIECES = 250_000
+# Pieces whose ids a worker remembers; it forgets all of them when there are more. Longer pieces are rare.
+REMEMBERED_PIECES, LONGEST_REMEMBERED = 250_000, 64
+LONG_PIECE, LONG_TEXT = 1 << 12, 1 << 20
 NO_PAIR = 1 << 62
 
 
-def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> Sequence[int]:
     """The ids of one piece: merge the leftmost pair of the lowest rank until no pair has one."""
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
-    n = len(piece)
-    size = 1 << (n - 1).bit_length()
-    after = list(range(1, n + 1))  # where the token that starts at a position ends
-    before = list(range(-1, n - 1))  # where the token to its left starts
+    n = size = len(piece)
+    after = range(1, n + 1)  # where the token that starts at a position ends
+    before = range(-1, n - 1)  # where the token to its left starts
     rank_of = ranks.get
-    tree = [NO_PAIR] * (2 * size)
+    if n < LONG_PIECE:
+        after, before, tree = list(after), list(before), [NO_PAIR] * (2 * size)
+    else:  # a quarter of the memory, and a little slower
+        after, before, tree = array("i", after), array("i", before), array("q", [NO_PAIR]) * (2 * size)
     for i in range(n - 1):
         rank = rank_of(piece[i:i + 2])
         if rank is not None:
@@ -69,7 +74,7 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
                 if other < value:
                     value = other
                 node >>= 1
-    ids, at = [], 0
+    ids, at = array("i"), 0
     while at < n:
         ids.append(ranks[piece[at:after[at]]])
         at = after[at]
@@ -84,19 +89,23 @@ class Codec:
             self.ranks = ranks
 
         def __missing__(self, piece: str) -> bytes:
-            ids = self[piece] = np.array(merge_piece(piece.encode(), self.ranks), np.int32).tobytes()
+            ids = np.array(merge_piece(piece.encode(), self.ranks), np.int32).tobytes()
+            if len(piece) <= LONGEST_REMEMBERED:
+                self[piece] = ids
             return ids
 
     def __init__(self, rank_lines: bytes, pattern: str):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         self.pieces = self._Pieces(self.ranks)
 
     def encode(self, text: str) -> np.ndarray:
         if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
-        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), np.int32)
+        # A list of all pieces is quicker but takes many times the memory of the text.
+        pieces = self.pattern.findall(text) if len(text) < LONG_TEXT else (m[0] for m in self.pattern.finditer(text))
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
