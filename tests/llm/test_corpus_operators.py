@@ -158,7 +158,7 @@ def test_warc_records(spark):
     "<body><p><svg-icon name=x></svg-icon>One</p><p>two<svg><text>no</text></svg></p></body>",
 ])
 def test_page_text_goes_on_after_open_heads_and_empty_drawings(page):
-    assert warc_derivatives.page_text(page) == "One\ntwo"
+    assert warc_derivatives.read_html(page)[0] == "One\ntwo"
 
 
 def test_fingerprints_tell_changed_from_other_texts(spark):

@@ -14,32 +14,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The end of <head> may be omitted, so its elements with text are hidden one by one. Only an svg can close itself.
-_HIDDEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*?/>"""
-                     r"|<(script|style|noscript|template|svg|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|main|aside|pre|blockquote|title|dd|dt|hr)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
+# Elements whose content isn't shown. The end of <head> may be omitted, so its elements with text are listed here.
+_HIDDEN = {"script", "style", "noscript", "template", "svg", "title"}
+_BREAKS = {"p", "div", "br", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "tr", "table", "article", "section", "header", "footer",
+           "nav", "main", "aside", "pre", "blockquote", "dd", "dt", "hr"}
+# A tag's name and the rest of it. An angle bracket in a quoted value doesn't end the tag; no part is ever tried twice.
+_NAME = re.compile(r"</?([a-z][^\s/>]*+)", re.I)
+_REST = re.compile(r"""(?:[^>="']++|=\s*+(?:"[^"]*+"|'[^']*+')|[="'])*+""")
+_CLOSE = {name: re.compile(rf"</{name}\s*>", re.I) for name in _HIDDEN}
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
 FIELDS = ["record_type", "record_id", "refers_to", "target_uri", "date", "content_type", "content_length", "block_digest", "block"]
 
 
-def page_text(page: str) -> str:
-    """The visible text of an HTML page, one line per block, entities decoded."""
-    shown = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page.replace("\n", " ")))))
-    return _LINES.sub("\n", _BLANKS.sub(" ", shown)).strip()
+def read_html(page: str) -> tuple[str, str | None, str | None]:
+    """The visible text of an HTML page, one line per block with entities decoded, its title and its language.
+
+    The page is read once from start to end. A hidden element or a comment without an end hides the rest."""
+    shown, title, language, at = [], None, None, 0
+    while (tag := page.find("<", at)) >= 0:
+        shown.append(page[at:tag].replace("\n", " "))
+        named = _NAME.match(page, tag)
+        if page.startswith("<!--", tag):
+            end = page.find("-->", tag + 4)
+            shown.append(" ")
+            at = end + 3 if end >= 0 else len(page)
+        elif named:
+            name, end = named[1].lower(), _REST.match(page, named.end()).end()
+            at = end + 1
+            if name in _BREAKS:
+                shown.append("\n")
+            elif name == "html" and language is None and (said := _LANGUAGE.search(page, named.end(), end)):
+                language = said[1]
+            elif name in _HIDDEN and page[tag + 1] != "/":
+                shown.append(" ")
+                if name == "svg" and page[end - 1] == "/":
+                    continue
+                close = _CLOSE[name].search(page, at)
+                if name == "title" and title is None and close:
+                    title = html.unescape(" ".join(page[at:close.start()].split()))
+                at = close.end() if close else len(page)
+        elif page[tag + 1:tag + 2] in ("/", "!", "?"):
+            end = page.find(">", tag)
+            at = end + 1 if end >= 0 else len(page)
+        else:
+            shown.append("<")
+            at = tag + 1
+    shown.append(page[at:].replace("\n", " "))
+    text = html.unescape("".join(shown))
+    return _LINES.sub("\n", _BLANKS.sub(" ", text)).strip(), title, language
 
 
 @F.arrow_udf(StructType().add("text", "string").add("title", "string").add("language", "string"))
 def read_page(pages: pa.Array) -> pa.Array:
-    rows = []
-    for page in pages.to_pylist():
-        title, language = _TITLE.search(page), _LANGUAGE.search(page)
-        rows.append({"text": page_text(page), "title": html.unescape(" ".join(title[1].split())) if title else None,
-                     "language": language[1] if language else None})
-    return pa.array(rows, pa.struct([("text", pa.string()), ("title", pa.string()), ("language", pa.string())]))
+    text, title, language = zip(*map(read_html, pages.to_pylist())) if len(pages) else ((), (), ())
+    return pa.StructArray.from_arrays([pa.array(c, pa.string()) for c in (text, title, language)], ["text", "title", "language"])
 
 
 def digest(block: Column) -> Column:
