@@ -7,15 +7,16 @@ document was changed, so the share of equal hashes tells how alike two documents
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -24,6 +25,8 @@ RAREST, MOST_COMMON = 0.0005, 0.2
 # Each subset keeps one in so many terms (powers of 2); every rate is drawn SUBSETS times.
 RATES = [4, 16, 64, 256, 1024]
 SUBSETS = 24
+# Documents whose texts are laid side by side in one task, and the most such ranges.
+NEIGHBOURS, MOST_RANGES = 2000, 10_000
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _SEEDS = np.arange(1, SUBSETS + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
 _TERM = re.compile(r"\w+")
@@ -73,16 +76,6 @@ def fingerprint(text: str, lexicon: np.ndarray) -> str:
     return np.stack(sums, 1).astype(">u4").tobytes().hex()
 
 
-def fingerprints(text: Column, lexicon: np.ndarray) -> Column:
-    """The fingerprint of a text column; NULL counts as empty. Equal texts have equal fingerprints."""
-
-    @F.pandas_udf("string")
-    def imatch(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, lexicon) for t in texts], dtype=object)
-
-    return imatch(F.coalesce(text, F.lit("")))
-
-
 def alike(a: str, b: str) -> float:
     """How alike two fingerprints are (0 to 1): the largest share of equal hashes at one rate, among
     the rates at which a third of the subsets or more hold terms of either document."""
@@ -98,3 +91,55 @@ def alike(a: str, b: str) -> float:
 @F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([alike(x, y) for x, y in zip(a, b)], dtype="float64")
+
+
+def _in_ranges(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id``, ``text`` and ``guest``, from the highest identifier to the lowest within a range of them. The highest of a
+    range is also a guest in the range above it (the highest of all: in the lowest), so that every text meets
+    the next lower one in its own range and moves once."""
+    ids = docs.select(F.col(id_column).alias("id"))
+    n_ranges = min(MOST_RANGES, max(1, ids.count() // NEIGHBOURS))
+    found = ids.approxQuantile("id", [i / n_ranges for i in range(1, n_ranges)], 0.1 / n_ranges) if n_ranges > 1 else []
+    bounds = np.unique(np.array(found, np.int64))
+
+    @F.arrow_udf("int")
+    def range_of(some: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, some.fill_null(-(1 << 63)).to_numpy(zero_copy_only=False)), pa.int32())
+
+    tops = sorted(tuple(r) for r in ids.where("id IS NOT NULL").groupBy(range_of("id").alias("part")).agg(F.max("id").alias("top")).collect())
+    above = [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)]
+    guests = F.broadcast(docs.sparkSession.createDataFrame(above, "top long, above int"))  # one row per range
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    own = F.struct(range_of("id").alias("part"), F.lit(False).alias("guest"))
+    places = F.array_compact(F.array(own, F.when(F.col("above").isNotNull(), F.struct(F.col("above").alias("part"), F.lit(True).alias("guest")))))
+    return (texts.join(guests, F.col("id") == F.col("top"), "left").select("id", "text", F.explode(places).alias("at")).select("id", "text", "at.*")
+            .repartition("part").sortWithinPartitions("part", "guest", F.desc("id"), "text").select("id", "text", "guest"))
+
+
+def compare_with_next(docs: DataFrame, lexicon: np.ndarray, change: Callable[[str, str], str], id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """Fingerprint every text, a changed version of it and the next text, in descending order of the identifier (after
+    the lowest comes the highest). ``change`` makes the changed version from a text and the next one.
+
+    Returns one row per input row: the identifier, ``n_chars``, ``changed_sha256``, ``fingerprint``, ``changed_fingerprint`` and
+    ``next_fingerprint``. NULL texts are empty. Rows that repeat an identifier follow each other in the order of
+    their texts; rows without one come last. Identifiers are whole numbers. Other columns are ignored."""
+
+    def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None
+        for batch in batches:
+            rows = []
+            for identifier, text, guest in zip(batch["id"].astype(object), batch["text"], batch["guest"]):
+                if guest and before is None:
+                    continue
+                own = fingerprint(text, lexicon)
+                if before:
+                    changed = change(before[1], text)
+                    rows.append((before[0], len(before[1]), hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(), before[2],
+                                 fingerprint(changed, lexicon), own))
+                before = None if guest else (None if pd.isna(identifier) else int(identifier), text, own)
+            yield pd.DataFrame(rows, columns=["id", "n_chars", "changed_sha256", "fingerprint", "changed_fingerprint", "next_fingerprint"]).astype({"id": "Int64"})
+
+    found = _in_ranges(docs, id_column, text_column).mapInPandas(
+        prints, "id long, n_chars long, changed_sha256 string, fingerprint string, changed_fingerprint string, next_fingerprint string")
+    return found.withColumnRenamed("id", id_column)
