@@ -7,7 +7,6 @@ import datetime as dt
 import decimal
 import math
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +31,6 @@ def spark() -> SparkSession:
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     yield session
 
 

@@ -7,7 +7,7 @@ its failure count and status. NULL values never violate ``unique``, ``accepted_v
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -142,16 +142,21 @@ def _failure_count(df: DataFrame, check: Check) -> DataFrame:
     )
 
 
-def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check],
+                   null_counts: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
     """Evaluate ``checks`` and return one row per check:
     (table_name, test, column_name, failures, status).
 
-    All not_null checks of one table are counted in a single aggregate pass over that table;
+    ``null_counts`` (table, then column) holds NULLs that were counted while a table was written; these
+    not_null checks read nothing. The others of one table are counted in a single aggregate pass over it;
     each other check is its own small aggregate. The union of the results is a few rows."""
     parts = []
     by_table: dict[str, list[Check]] = {}
+    counted = []
     for c in checks:
-        if c.kind == "not_null":
+        if c.kind == "not_null" and c.columns[0] in (null_counts or {}).get(c.table_name, {}):
+            counted.append((c.table_name, c.kind, c.columns[0], null_counts[c.table_name][c.columns[0]]))
+        elif c.kind == "not_null":
             by_table.setdefault(c.table_name, []).append(c)
         else:
             parts.append(_failure_count(tables[c.table_name], c))
@@ -167,6 +172,9 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
         )
         parts.append(stacked.select(F.lit(table_name).alias("table_name"), F.lit("not_null").alias("test"),
                                     "r.column_name", "r.failures"))
+    if counted:
+        spark = next(iter(tables.values())).sparkSession
+        parts.append(spark.createDataFrame(counted, "table_name string, test string, column_name string, failures bigint"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -21,7 +21,7 @@ from tollgate.plans.trips import (
 )
 from tollgate.session import prepare_session
 from tollgate.tables.locations import fresh_location
-from tollgate.tables.writers import materialize
+from tollgate.tables.writers import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -114,12 +114,20 @@ def unmatched_trip_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(zones, ["location_id"], "left_anti").select("role", "location_id", "trips")
 
 
+# Columns of the written tables that must never be NULL.
+REQUIRED = {
+    **{t: ["trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"] for t in ("trips_cleaned", "trip_facts")},
+    "zone_dimension": ["location_id"], "vendor_dimension": ["vendor_id"],
+    "monthly_zone_revenue": ["pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips"],
+}
+
+
 def trip_warehouse_checks(tables: dict[str, DataFrame]) -> list[Check]:
     """The declared data tests of the trip warehouse tables (29 tests)."""
     checks: list[Check] = []
     for t in ("trips_cleaned", "trip_facts"):
         checks.append(Check(t, "unique", ["trip_id"]))
-        for c in ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount"):
+        for c in REQUIRED[t]:
             checks.append(Check(t, "not_null", [c]))
         checks.append(Check(t, "accepted_values", ["service_type"], SERVICE_TYPES))
     for c in ("pickup_location_id", "dropoff_location_id"):
@@ -127,15 +135,16 @@ def trip_warehouse_checks(tables: dict[str, DataFrame]) -> list[Check]:
     for t, k in (("zone_dimension", "location_id"), ("vendor_dimension", "vendor_id"), ("payment_types", "payment_type")):
         checks.append(Check(t, "unique", [k]))
         checks.append(Check(t, "not_null", [k]))
-    for c in ("pickup_zone", "revenue_month", "service_type", "revenue_monthly_total_amount", "total_monthly_trips"):
+    for c in REQUIRED["monthly_zone_revenue"]:
         checks.append(Check("monthly_zone_revenue", "not_null", [c]))
     checks.append(Check("monthly_zone_revenue", "accepted_values", ["service_type"], SERVICE_TYPES))
     checks.append(Check("monthly_zone_revenue", "unique_combination", ["pickup_zone", "revenue_month", "service_type"]))
     return checks
 
 
-def build_trip_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Build and publish every warehouse table; returns the stored tables by model name.
+def build_trip_warehouse(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], dict[str, dict[str, int]]]:
+    """Build and publish every warehouse table; returns the stored tables by model name, and how many NULLs
+    their required columns have.
 
     Staging and the union are published as views; cleaned trips, both dimensions, the facts
     (under their column contract) and the revenue report are written as tables, each computed
@@ -144,25 +153,25 @@ def build_trip_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, Data
     materialize(wh.staged_green(), "staged_green_trips")
     materialize(wh.staged_yellow(), "staged_yellow_trips")
     materialize(wh.unioned(), "trips_unioned")
-    cleaned = materialize(wh.cleaned(), "trips_cleaned", "table", fresh_location(spark, "trips_cleaned"))
-    zones = materialize(wh.zones(), "zone_dimension", "table", fresh_location(spark, "zone_dimension"))
-    facts = enforce_contract(trip_facts(cleaned, zones), FACT_CONTRACT)
-    facts = materialize(facts, "trip_facts", "table", fresh_location(spark, "trip_facts"))
-    vendors = materialize(vendor_dimension(facts), "vendor_dimension", "table", fresh_location(spark, "vendor_dimension"))
-    revenue = materialize(monthly_zone_revenue(facts), "monthly_zone_revenue", "table",
-                          fresh_location(spark, "monthly_zone_revenue"))
-    return {
-        "trips_cleaned": cleaned, "zone_dimension": zones, "trip_facts": facts, "vendor_dimension": vendors,
-        "monthly_zone_revenue": revenue, "payment_types": wh.raw("payment_types"),
-    }
+    tables, nulls = {}, {}
+
+    def write(name: str, model: DataFrame) -> DataFrame:
+        tables[name], nulls[name] = materialize_counted(model, name, fresh_location(spark, name), REQUIRED[name])
+        return tables[name]
+
+    cleaned, zones = write("trips_cleaned", wh.cleaned()), write("zone_dimension", wh.zones())
+    facts = write("trip_facts", enforce_contract(trip_facts(cleaned, zones), FACT_CONTRACT))
+    write("vendor_dimension", vendor_dimension(facts))
+    write("monthly_zone_revenue", monthly_zone_revenue(facts))
+    return tables | {"payment_types": wh.raw("payment_types")}, nulls
 
 
 def trip_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole warehouse, then its declared data tests, and return the monthly zone
     revenue table. The test report is published as the view ``trip_quality_report``; failing
     tests do not remove published tables."""
-    tables = build_trip_warehouse(spark, tables_dir)
-    report = quality_report(tables, trip_warehouse_checks(tables))
+    tables, nulls = build_trip_warehouse(spark, tables_dir)
+    report = quality_report(tables, trip_warehouse_checks(tables), nulls)
     stored = materialize(report, "trip_quality_report", "table", fresh_location(spark, "trip_quality_report"))
     for r in stored.collect():
         log.info("test %s %s(%s): %s, %d failures", r["table_name"], r["test"], r["column_name"], r["status"],
@@ -173,8 +182,8 @@ def trip_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the warehouse and evaluate its 29 declared data tests: one row per test with its
     failure count and status."""
-    tables = build_trip_warehouse(spark, tables_dir)
-    return quality_report(tables, trip_warehouse_checks(tables))
+    tables, nulls = build_trip_warehouse(spark, tables_dir)
+    return quality_report(tables, trip_warehouse_checks(tables), nulls)
 
 
 def zone_pair_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,3 +117,11 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
     stored = create_table_as(df, path)
     stored.createOrReplaceTempView(name)
     return stored
+
+
+def materialize_counted(df: DataFrame, name: str, path: str, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """As :func:`materialize` for a table, with the number of NULLs in each of ``columns``, counted as the rows are
+    written."""
+    nulls = Observation(f"nulls in {name}")
+    observed = df.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    return materialize(observed, name, "table", path), dict(nulls.get)
