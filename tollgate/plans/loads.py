@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,9 @@ from tollgate.sources.files import (
     table_path,
 )
 from tollgate.sources.schemas import MONTHLY_CSV_SCHEMAS, YELLOW_FILE_TYPES, columns
+from tollgate.tables.buckets import BucketedTable
 from tollgate.tables.compaction import compact_partitions
+from tollgate.tables.curves import LEAST_FILES, ROWS_PER_FILE, bytes_in_reach, curve_clustered_write, file_count
 from tollgate.tables.locations import fresh_location, single_writer, staged
 from tollgate.tables.merge import earliest_file_rows, merge_insert_only, replace_keys
 from tollgate.tables.writers import (
@@ -116,8 +119,12 @@ class MergedTripTable:
         NULL), stamp, insert new fingerprints. The staged copy goes when the file is merged."""
         types = {f.name: f.dataType.simpleString() for f in self.schema.fields if f.name in self.columns}
         with single_writer(self.spark, self.path), staged(aligned(rows, ["filename", *self.columns], types), "staged-file") as batch:
-            self.create_if_absent()
-            merge_insert_only(self.spark, self.path, self.stamp(batch), "unique_row_id", self.partition)
+            self.insert_new(self.stamp(batch))
+
+    def insert_new(self, stamped: DataFrame, parts: tuple[str, str] | None = None) -> None:
+        """Add the stamped rows whose fingerprint the table lacks."""
+        self.create_if_absent()
+        merge_insert_only(self.spark, self.path, stamped, "unique_row_id", self.partition, parts)
 
     def load_files_at_once(self, rows: DataFrame) -> None:
         """Merge rows from several files in one job: each fingerprint keeps only the rows of the
@@ -130,11 +137,9 @@ class MergedTripTable:
         fingerprinting every row twice; it also cuts the lineage before the shuffles."""
         parts = ("filename", LANDED_PART) if LANDED_PART in rows.columns else None
         with single_writer(self.spark, self.path), staged(self.stamp(rows), "stamped-batch") as stamped:
-            self.create_if_absent()
             if parts:
                 stamped = self._by_content(stamped)
-            kept = earliest_file_rows(stamped, "unique_row_id", file_month())
-            merge_insert_only(self.spark, self.path, kept, "unique_row_id", self.partition, parts)
+            self.insert_new(earliest_file_rows(stamped, "unique_row_id", file_month()), parts)
 
     def _by_content(self, stamped: DataFrame) -> DataFrame:
         """Name the parts by what they hold instead of by their path, and keep one of equal parts."""
@@ -168,6 +173,27 @@ class MergedTripTable:
         return stored.select(*[f.name for f in self.schema.fields if f.name != self.partition])
 
 
+class BucketedTripTable(MergedTripTable):
+    """A merged trip table bucketed by fingerprint, for tables that have grown far beyond a month's file:
+    a merge shuffles the file and not the table. Files must arrive whole, and a month that was
+    published again cannot be replaced."""
+
+    def __init__(self, spark: SparkSession, path: str, service: str = "yellow", buckets: int = 64):
+        super().__init__(spark, path, service)
+        self.store = BucketedTable(spark, path, self.schema, "unique_row_id", self.partition, buckets)
+
+    def create_if_absent(self) -> bool:
+        return not table_exists(self.spark, self.path)  # the first insert makes the partitions
+
+    def insert_new(self, stamped: DataFrame, parts: tuple[str, str] | None = None) -> None:
+        if parts:
+            raise ValueError("a bucketed table takes whole files only")
+        self.store.insert_new(stamped)
+
+    def reload_file(self, filename: str, files: DataFrame) -> None:
+        raise NotImplementedError("a bucketed table cannot replace a month")
+
+
 def monthly_filenames(raw: DataFrame) -> list[str]:
     """Distinct file names of a raw table in month order (a few names per year of data)."""
     names = [r[0] for r in raw.select("filename").distinct().collect()]
@@ -188,6 +214,17 @@ def yellow_monthly_merge_load(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.table()
 
 
+def yellow_bucketed_merge_load(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """As :func:`yellow_monthly_merge_load`, into a table bucketed by fingerprint, so that no merge
+    shuffles what earlier months have stored."""
+    prepare_session(spark)
+    raw = read_table(spark, tables_dir, "yellow_trips")
+    table = BucketedTripTable(spark, fresh_location(spark, "yellow_bucketed"), "yellow", buckets)
+    for name in monthly_filenames(raw):
+        table.load_file(file_rows(raw, name))
+    return table.table()
+
+
 def load_green_months(spark: SparkSession, tables_dir: str) -> MergedTripTable:
     """Load every green monthly file, each exposed in place as the view ``green_tripdata_ext``, into
     a day-partitioned merged table keyed by a binary fingerprint."""
@@ -382,6 +419,23 @@ def partition_scan_savings(spark: SparkSession, tables_dir: str, lo: str = "2024
     return measured("native", native).unionByName(measured("partitioned", laid_out.where(days)))
 
 
+def clustering_scan_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What filters on one vendor, one pickup zone or one drop-off zone read of the yellow trips, on average
+    over all values, when files are ordered by these columns one after another and when they follow a
+    space-filling curve over all three. Both layouts have the same number of files."""
+    prepare_session(spark)
+    trips = read_table(spark, tables_dir, "yellow_trips")
+    filtered, then_by = ["VendorID", "PULocationID", "DOLocationID"], "tpep_pickup_datetime"
+    in_turn, curve = fresh_location(spark, "yellow_in_turn"), fresh_location(spark, "yellow_curve")
+    n = file_count(trips, ROWS_PER_FILE, LEAST_FILES)
+    (trips.repartitionByRange(n, *filtered, then_by).sortWithinPartitions(*filtered, then_by)
+     .write.parquet(in_turn))
+    curve_clustered_write(trips, curve, filtered, then_by)
+    reports = [bytes_in_reach(spark.read.parquet(path), column).select(F.lit(layout).alias("layout"), F.lit(column).alias("filter_column"), "*")
+               for layout, path in (("columns in turn", in_turn), ("curve", curve)) for column in filtered]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def rows_up_to_month(raw: DataFrame, month: int, year: int = 2024) -> DataFrame:
     """Rows of the monthly files up to a month, chosen by file name so that the scan skips the rest."""
     last = f"{year}-{month:02d}"

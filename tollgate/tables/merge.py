@@ -21,7 +21,7 @@ from tollgate.tables.locations import staged
 from tollgate.tables.writers import read_stored, table_exists
 
 
-def _partition_filter(batch: DataFrame, partition_column: str) -> Column | None:
+def partition_filter(batch: DataFrame, partition_column: str) -> Column | None:
     """A static filter selecting the partitions a batch touches.
 
     The distinct partition values are few (days or months), so they are fetched to the
@@ -60,7 +60,7 @@ def merge_insert_only(spark: SparkSession, target_path: str, batch: DataFrame, k
         target = spark.read.schema(batch.schema).parquet(target_path) if parts else read_stored(spark, target_path)
         existing = target
         if partition_column:
-            cond = _partition_filter(batch, partition_column)
+            cond = partition_filter(batch, partition_column)
             existing = target.where(cond) if cond is not None else target.limit(0)
         # Joining on the key alone (it determines the partition) keeps the batch's partitioning
         # by key, so a batch already shuffled by key is not shuffled again.
@@ -104,7 +104,7 @@ def incremental_upsert(spark: SparkSession, target_path: str, batch: DataFrame,
         gathered(batch, partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(target_path)
         return
     target = read_stored(spark, target_path, merge_schema=True)
-    cond = _partition_filter(batch, partition_column)
+    cond = partition_filter(batch, partition_column)
     if cond is None:
         return
     touched = target.where(cond)
@@ -122,7 +122,7 @@ def replace_keys(spark: SparkSession, target_path: str, target: DataFrame, keys:
     """Put ``rows`` in place of all target rows with one of ``keys`` (``key`` and its partition); a key
     without rows goes. Only the partitions of these keys are rewritten, and one that is left without
     rows is overwritten by an empty file, since a dynamic overwrite leaves it alone."""
-    cond = _partition_filter(keys, partition_column)
+    cond = partition_filter(keys, partition_column)
     if cond is None:
         return
     kept = target.where(cond).join(keys.select(key), key, "left_anti")
