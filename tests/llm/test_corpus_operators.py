@@ -70,12 +70,20 @@ def test_near_links_miss_no_pair(spark):
         for b in points:
             if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 4:
                 component[max(root(a), root(b))] = min(root(a), root(b))
-    links = simhash.near_links(spark.createDataFrame([(p,) for p in points], "fingerprint long"), 4).collect()
-    found = {p: p for p in points}
-    component, expected = found, {p: root(p) for p in points}
-    for a, b in links:
-        component[max(root(a), root(b))] = min(root(a), root(b))
-    assert {p: root(p) for p in points} == expected
+    expected = {p: root(p) for p in points}
+    for parts in (None, simhash.blocks(4, 2), simhash.blocks(4, 3)):
+        links = simhash.near_links(spark.createDataFrame([(p,) for p in points], "fingerprint long"), 4, parts).collect()
+        component = {p: p for p in points}
+        for a, b in links:
+            component[max(root(a), root(b))] = min(root(a), root(b))
+        assert {p: root(p) for p in points} == expected
+
+
+def test_more_fingerprints_are_compared_in_longer_blocks():
+    few, many = simhash.best_blocks(4, 10_000), simhash.best_blocks(4, 10**9)
+    assert min(b.width for b in many) > max(b.width for b in few)
+    for max_bits in range(18):
+        simhash.best_blocks(max_bits, 10**6)
 
 
 def test_simhash_groups(spark):

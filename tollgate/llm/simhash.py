@@ -5,12 +5,17 @@ of ``max_bits // 2 + 1`` blocks. The anchors of a block are the words of a cover
 bits form a Hamming code, the others are free, so every value lies within one bit of exactly one
 anchor, its home. Each distinct fingerprint is sent to all anchors within that radius plus the one
 bit that a partner may differ in, and each anchor compares the fingerprints at home there with all
-that were sent to it. No pair within ``max_bits`` is missed."""
+that were sent to it. No pair within ``max_bits`` is missed.
+
+The number of anchors of a block is fixed, so with more fingerprints each would hold more. The
+fingerprint is then cut into more blocks, and two or three of them together serve as one: they are
+longer, have more anchors, and some choice of them still differs in one bit at most. Each fingerprint
+is sent to more anchors, but compared with fewer others."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -27,6 +32,8 @@ BITS = 64
 SEED = 42
 # Pairs compared at once; bounds the memory of a task.
 COMPARED_AT_ONCE = 2_000_000
+# What it costs to send a fingerprint to an anchor, in comparisons of two fingerprints.
+SENDING_COST = 50
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -60,12 +67,13 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_word
 
 
 class Block:
-    """One block of the fingerprint and the covering code over it."""
+    """Some bits of the fingerprint, from one or more ``ranges``, and the covering code over them."""
 
-    def __init__(self, number: int, shift: int, width: int):
-        self.number, self.shift, self.width = number, shift, width
-        check_bits = 4 if width >= 15 else 3
-        if width < 2**check_bits - 1:
+    def __init__(self, number: int, ranges: Sequence[tuple[int, int]]):
+        self.number, self.ranges = number, ranges
+        self.width = width = sum(end - start for start, end in ranges)
+        check_bits = min(5, (width + 1).bit_length() - 1)
+        if check_bits < 3:
             raise ValueError("blocks need at least 7 bits: choose fewer differing bits")
         column = [i + 1 if i + 1 < 2**check_bits else 0 for i in range(width)]
         near = [0] + [1 << i for i in range(width)] + [1 << i | 1 << j for i in range(width) for j in range(i)]
@@ -81,9 +89,17 @@ class Block:
             found ^= c * (value >> i & 1)
         return found
 
+    def value(self, prints: np.ndarray) -> np.ndarray:
+        """The block's bits of each fingerprint as one number."""
+        value, at = np.zeros(len(prints), np.uint64), 0
+        for start, end in self.ranges:
+            value |= (prints >> np.uint64(start) & np.uint64((1 << end - start) - 1)) << np.uint64(at)
+            at += end - start
+        return value
+
     def anchors(self, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
         """(positions in ``prints``, anchors, whether they are the homes) for all anchors near them."""
-        value = prints >> np.uint64(self.shift) & np.uint64((1 << self.width) - 1)
+        value = self.value(prints)
         syndrome = np.zeros(len(value), np.int64)
         for i, c in enumerate(self.column):
             syndrome ^= c * (value >> np.uint64(i) & np.uint64(1)).astype(np.int64)
@@ -93,10 +109,25 @@ class Block:
                 yield at, value[at] ^ flip, k == 0
 
 
-def blocks(max_bits: int) -> list[Block]:
-    n = max_bits // 2 + 1
+def blocks(max_bits: int, together: int = 1) -> list[Block]:
+    """All choices of ``together`` blocks out of as many as it takes for one choice to differ in one bit
+    at most: were the best choice to differ in two, all would add up to more than ``max_bits``."""
+    n = max_bits // 2 + 1 if together == 1 else max_bits + together - 1
     edges = [BITS * i // n for i in range(n + 1)]
-    return [Block(i, a, b - a) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+    cut = list(zip(edges, edges[1:]))
+    return [Block(i, chosen) for i, chosen in enumerate(combinations(cut, together))]
+
+
+def best_blocks(max_bits: int, points: int) -> list[Block]:
+    """The blocks that make ``points`` distinct fingerprints cheapest to compare."""
+
+    def cost(parts: list[Block]) -> float:
+        sent = [sum(map(len, p.flips)) / len(p.flips) for p in parts]
+        met = sum(s * points * len(p.flips) / 2.0**p.width for s, p in zip(sent, parts))
+        return SENDING_COST * sum(sent) + met
+
+    long_enough = [1] + [t for t in (2, 3) if BITS // (max_bits + t - 1) * t >= 7]
+    return min((blocks(max_bits, together) for together in long_enough), key=cost)
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,10 +169,10 @@ def links_at_anchors(anchor: np.ndarray, home: np.ndarray, prints: np.ndarray, m
     return forest(np.concatenate(found_a), np.concatenate(found_b))
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int, parts: Sequence[Block] | None = None) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints (column ``fingerprint``) that connect all
     those within ``max_bits`` bits of each other, directly or through others."""
-    parts = blocks(max_bits)
+    parts = parts or best_blocks(max_bits, prints.count())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
