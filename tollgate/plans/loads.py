@@ -37,7 +37,7 @@ from tollgate.tables.buckets import BucketedTable
 from tollgate.tables.compaction import compact_partitions
 from tollgate.tables.curves import LEAST_FILES, ROWS_PER_FILE, bytes_in_reach, curve_clustered_write, file_count
 from tollgate.tables.locations import fresh_location, single_writer, staged
-from tollgate.tables.merge import earliest_file_rows, merge_insert_only, replace_keys
+from tollgate.tables.merge import earliest_file_rows, merge_insert_only, partition_filter, replace_keys
 from tollgate.tables.writers import (
     aligned,
     create_table_as,
@@ -161,7 +161,10 @@ class MergedTripTable:
             reissued = self.stamp(raw.where(F.col("filename") == filename))
             touched = target.where(F.col("filename") == filename).unionByName(reissued).select("unique_row_id", self.partition).distinct()
             with staged(touched, "reissued-trips") as keys:
-                current = self.stamp(raw).join(keys.select("unique_row_id"), "unique_row_id", "left_semi")
+                # Only rows of the partitions concerned are fingerprinted.
+                touched_partitions = partition_filter(keys, self.partition)
+                near = self.stamp(raw).where(F.lit(False) if touched_partitions is None else touched_partitions)
+                current = near.join(keys.select("unique_row_id"), "unique_row_id", "left_semi")
                 with staged(current, "reissued-rows") as rows:
                     decided = earliest_file_rows(rows, "unique_row_id", file_month())
                     replace_keys(self.spark, self.path, target, keys, decided, "unique_row_id", self.partition)
