@@ -9,19 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.fingerprints import fingerprint_bytes, fingerprint_hex, printed
 from tollgate.functions.temporal import month_label_from_filename, service_from_filename
 from tollgate.operators.aggregates import approx_quantiles
 from tollgate.operators.filters import filter_between, filter_time_window
-from tollgate.operators.joins import Lookup, inner_join_dimension, left_join_dimension, sized_broadcast
+from tollgate.operators.joins import Lookup, inner_join_dimension, left_join_dimension
 from tollgate.operators.ordering import top_k
 from tollgate.operators.quality import check_freshness
 from tollgate.session import prepare_session
 from tollgate.sources.files import read_table
-from tollgate.tables.locations import stored
 
 # The seven fields of the hexadecimal yellow-trip fingerprint, in concatenation order.
 HEX_FINGERPRINT_FIELDS = [
@@ -207,13 +206,13 @@ def cross_file_duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFram
     """Yellow trips re-sent in a later monthly file: per fingerprint and later file, the first
     file holding it and the number of copies in the later file.
 
-    One aggregate finds the few fingerprints whose first and last file differ; only their rows
-    are then counted per file."""
-    yellow = hex_fingerprint(_tables(spark, tables_dir, "yellow_trips")).select("unique_row_id", "filename")
-    span = yellow.groupBy("unique_row_id").agg(F.min("filename").alias("first_filename"), F.max("filename").alias("last_filename"))
-    resent = stored(span.where("first_filename < last_filename").drop("last_filename"), "resent-trips")
-    return (yellow.join(sized_broadcast(resent), "unique_row_id").where(F.col("filename") > F.col("first_filename"))
-            .groupBy("unique_row_id", "first_filename", "filename").agg(F.count(F.lit(1)).alias("copies")))
+    Rows are counted per fingerprint and file before the shuffle, so the window that finds the first
+    file sees at most one row per file, however often a trip is repeated."""
+    yellow = hex_fingerprint(_tables(spark, tables_dir, "yellow_trips"))
+    copies = yellow.groupBy("unique_row_id", "filename").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min("filename").over(Window.partitionBy("unique_row_id"))
+    return (copies.select("unique_row_id", first.alias("first_filename"), "filename", "copies")
+            .where(F.col("filename") > F.col("first_filename")))
 
 
 def fhv_base_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,8 +221,6 @@ def fhv_base_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFram
 
     Trips are counted per spelling first (reduced map-side), so the window that finds keys
     with several spellings runs over one row per spelling."""
-    from pyspark.sql import Window
-
     fhv = _tables(spark, tables_dir, "fhv_trips").where(F.col("dispatching_base_num").isNotNull())
     per_spelling = fhv.groupBy("dispatching_base_num").agg(F.count(F.lit(1)).alias("trips"))
     keyed = per_spelling.withColumn("base_key", F.upper(F.trim(F.col("dispatching_base_num"))))
