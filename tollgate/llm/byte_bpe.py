@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding with a given table of merge ranks.
 
-A text is split by a pattern and every piece is merged on its own. A segment tree over the byte
+A text is split by a pattern and every piece is merged on its own. Nearly all pieces are words, for which a plain
+list of pair ranks is quickest. For long pieces a segment tree over the byte
 positions of a piece holds the rank of the pair that starts there; its root is the leftmost pair
 of the lowest rank. A merge updates the merged position and its two live neighbours, each in
 logarithmic time, so a piece of any length costs n log n."""
@@ -24,15 +25,32 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pieces whose ids a worker remembers; it forgets all of them when there are more. Longer pieces are rare.
 REMEMBERED_PIECES, LONGEST_REMEMBERED = 250_000, 64
-LONG_PIECE, LONG_TEXT = 1 << 12, 1 << 20
+SHORT_PIECE, LONG_PIECE, LONG_TEXT = 1 << 7, 1 << 12, 1 << 20
 NO_PAIR = 1 << 62
 
 
+def merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """As :func:`merge_piece`, in a time that grows with the square of the length."""
+    rank_of = ranks.get
+    starts = list(range(len(piece) + 1))  # of the tokens, and the end
+    pairs = [rank_of(piece[i:i + 2], NO_PAIR) for i in range(len(piece) - 1)]
+    while pairs and (least := min(pairs)) != NO_PAIR:
+        i = pairs.index(least)
+        del starts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank_of(piece[starts[i]:starts[i + 2]], NO_PAIR)
+        if i:
+            pairs[i - 1] = rank_of(piece[starts[i - 1]:starts[i + 1]], NO_PAIR)
+    return [ranks[piece[a:b]] for a, b in zip(starts, starts[1:])]
+
+
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> Sequence[int]:
     """The ids of one piece: merge the leftmost pair of the lowest rank until no pair has one."""
     whole = ranks.get(piece)
     if whole is not None:
         return [whole]
+    if len(piece) <= SHORT_PIECE:
+        return merge_short(piece, ranks)
     n = size = len(piece)
     after = range(1, n + 1)  # where the token that starts at a position ends
     before = range(-1, n - 1)  # where the token to its left starts
@@ -89,7 +107,7 @@ class Codec:
             self.ranks = ranks
 
         def __missing__(self, piece: str) -> bytes:
-            ids = np.array(merge_piece(piece.encode(), self.ranks), np.int32).tobytes()
+            ids = array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
             if len(piece) <= LONGEST_REMEMBERED:
                 self[piece] = ids
             return ids
