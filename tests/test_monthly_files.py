@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of
-from tollgate.plans import trip_reports
-from tollgate.plans.loads import MergedTripTable, partition_scan_savings
+from tollgate.plans import loads, trip_reports
+from tollgate.plans.loads import MergedTripTable, merge_yellow_csv_files, partition_scan_savings
 from tollgate.sources.files import read_table
+from tollgate.sources.schemas import MONTHLY_CSV_SCHEMAS
 from tollgate.tables.locations import TargetBusy, fresh_location, single_writer
 
 MARCH = "yellow_tripdata_2024-03.csv"
@@ -82,3 +83,23 @@ def test_forecast_follows_zone_and_weekday_and_ignores_the_future(spark):
     assert rows[3, today]["actual_trips"] == 0
     none = trip_reports.forecast_zone_demand(frame.limit(0), zones, start, today, end)
     assert none.agg(F.sum("forecast_trips")).first()[0] == 0.0
+
+
+def test_months_before_a_broken_file_are_merged(spark, tmp_path):
+    header = ",".join(MONTHLY_CSV_SCHEMAS["yellow"].names)
+    trip = "1,2024-0{0}-05 10:00:00,2024-0{0}-05 10:09:00,1,2.5,1,N,7,8,1,9.0,0,0.5,0,0,1,10.5,0"  # made up for the test
+    for month in (1, 2, 3):
+        line = trip.format(month).replace("2.5", "far") if month == 2 else trip.format(month)
+        (tmp_path / f"yellow_tripdata_2024-0{month}.csv").write_text(f"{header}\n{line}\n")
+    target = str(tmp_path / "merged")
+    with pytest.raises(Exception, match="MALFORMED|CAST|parse"):
+        merge_yellow_csv_files(spark, str(tmp_path), [(2024, m) for m in (1, 2, 3)], target)
+    assert [r["filename"] for r in MergedTripTable(spark, target).table().collect()] == ["yellow_tripdata_2024-01.csv"]
+
+
+def test_a_file_read_by_one_task_is_merged_by_many(spark, monkeypatch):
+    monkeypatch.setattr(loads, "STAGED_ROWS_PER_FILE", 100)
+    table, files = MergedTripTable(spark, fresh_location(spark, "yellow_merged")), []
+    monkeypatch.setattr(table, "insert_new", lambda stamped: files.append(len(stamped.inputFiles())))
+    table.load_file(read_table(spark, data_dir("sf0.001"), "yellow_trips").limit(1000).coalesce(1))
+    assert files == [10]
