@@ -15,7 +15,7 @@ from tollgate.operators.filters import filter_after_high_water
 from tollgate.plans.loads import MergedTripTable, backfill, file_rows, monthly_filenames
 from tollgate.sources.files import read_table
 from tollgate.tables.locations import work_root
-from tollgate.tables.merge import incremental_upsert, merge_insert_only
+from tollgate.tables.merge import earliest_file_rows, incremental_upsert, merge_insert_only
 from tollgate.tables.writers import partitioned_clustered_write, table_exists
 
 
@@ -120,3 +120,10 @@ def test_partition_column_that_starts_with_underscores(spark, tmp_path):
     assert not table_exists(spark, path)
     spark.range(3).select("id", F.lit("a").alias("__month")).write.partitionBy("__month").parquet(path)
     assert table_exists(spark, path)
+
+
+def test_earliest_files_are_found_without_shuffling_rows(spark):
+    batch = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("a", 2, "z"), ("b", 2, "x"), ("b", 2, "x")], "key string, file int, trip string")
+    with earliest_file_rows(batch, "key", F.col("file")) as rows:
+        assert sorted(map(tuple, rows.collect())) == [("a", 1, "x"), ("a", 1, "y"), ("b", 2, "x"), ("b", 2, "x")]
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
