@@ -27,3 +27,14 @@ def test_training_rows_exclude_scored_steps(spark, small_dir):
     totals = [r[0] for r in used.groupBy("label").agg(F.sum("weight")).select("sum(weight)").collect()]
     assert len(totals) == 2 and abs(totals[0] - totals[1]) < 1e-6 * totals[0]
     assert "isFraud" not in fraud_model.NUMERIC_FEATURES and "isFlaggedFraud" not in fraud_model.NUMERIC_FEATURES
+
+
+def test_training_rows_are_dealt_out_to_partitions_of_bounded_size(spark):
+    raw = spark.range(0, 4000, 1, 1).selectExpr(
+        "id % 700 AS step", "'TRANSFER' AS type", "CAST(id AS double) AS amount", "concat('C', id) AS nameOrig", "0D AS oldbalanceOrg",
+        "0D AS newbalanceOrig", "concat('M', id) AS nameDest", "0D AS oldbalanceDest", "0D AS newbalanceDest", "id % 50 = 0 AS isFraud",
+        "0 AS isFlaggedFraud")
+    used = fraud_model.training_rows(transaction_features(raw), partition_rows=100)
+    sizes = [r["count"] for r in used.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == raw.where("step <= 600").count()
+    assert max(sizes) <= 100

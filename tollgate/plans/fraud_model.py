@@ -9,6 +9,8 @@ DataFrame job; the labels of scored rows are used only to report evaluation metr
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -30,6 +32,9 @@ NUMERIC_FEATURES = [
 
 TRAIN_UNTIL_STEP = 600
 
+# Boosting keeps the training rows in memory, at about 400 bytes each, and every pass reads a partition in one task.
+PARTITION_ROWS = 250_000
+
 
 def model_features(features: DataFrame) -> DataFrame:
     """Transaction features plus derived balance errors, NULL amounts read as 0."""
@@ -62,9 +67,14 @@ def pipeline(seed: int = 7) -> Pipeline:
     ])
 
 
-def training_rows(features: DataFrame, until_step: int = TRAIN_UNTIL_STEP) -> DataFrame:
-    """The labelled transactions up to ``until_step``, with features and class weights."""
-    return class_weights(model_features(features).where((F.col("step") <= until_step) & F.col("isFraud").isNotNull()))
+def training_rows(features: DataFrame, until_step: int = TRAIN_UNTIL_STEP, partition_rows: int = PARTITION_ROWS) -> DataFrame:
+    """The labelled transactions up to ``until_step``, with features and class weights. When there are more than
+    ``partition_rows``, they are dealt out evenly to partitions of at most about that many, so that more data
+    means more tasks instead of larger ones."""
+    labelled = model_features(features).where((F.col("step") <= until_step) & F.col("isFraud").isNotNull())
+    partitions = math.ceil(labelled.count() / partition_rows)
+    rows = class_weights(labelled)
+    return rows.repartition(max(partitions, rows.sparkSession.sparkContext.defaultParallelism)) if partitions > 1 else rows
 
 
 def train(features: DataFrame, until_step: int = TRAIN_UNTIL_STEP) -> PipelineModel:
