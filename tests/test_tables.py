@@ -14,7 +14,7 @@ from tests.conftest import assert_same_rows, rows_of
 from tollgate.operators.filters import filter_after_high_water
 from tollgate.plans.loads import MergedTripTable, backfill, file_rows, monthly_filenames
 from tollgate.sources.files import read_table
-from tollgate.tables.locations import work_root
+from tollgate.tables.locations import staged, work_root
 from tollgate.tables.merge import earliest_file_rows, incremental_upsert, merge_insert_only
 from tollgate.tables.writers import partitioned_clustered_write, table_exists
 
@@ -127,3 +127,9 @@ def test_earliest_files_are_found_without_shuffling_rows(spark):
     with earliest_file_rows(batch, "key", F.col("file")) as rows:
         assert sorted(map(tuple, rows.collect())) == [("a", 1, "x"), ("a", 1, "y"), ("b", 2, "x"), ("b", 2, "x")]
         assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_staged_by_one_task_can_be_read_by_many(spark):
+    with staged(spark.range(0, 1000, 1, 1), "rows", rows_per_file=100) as rows:
+        assert len(rows.inputFiles()) == 10
+        assert sorted(r[0] for r in rows.collect()) == list(range(1000))
