@@ -14,6 +14,8 @@ def keep_state_in_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     # Upload what changed instead of whole state files after every micro-batch.
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # Counting the stored keys would cost another lookup for every key that is written.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_seconds: float | None = None) -> None:
